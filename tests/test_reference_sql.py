@@ -1,0 +1,56 @@
+"""Every job with a SQL statement of its result matches DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from examlake.jobs import ingest, national_reports, state_reports
+
+from .compare import assert_same_rows, duckdb_result
+
+# (job, reference SQL, whether row order is part of the result)
+CASES = [
+    (state_reports.state_partition_rows, state_reports.STATE_PARTITION_ROWS_SQL, False),
+    (state_reports.state_summary, state_reports.STATE_SUMMARY_SQL, False),
+    (state_reports.school_report, state_reports.SCHOOL_REPORT_SQL, True),
+    (state_reports.income_report, state_reports.INCOME_REPORT_SQL, True),
+    (state_reports.internet_report, state_reports.INTERNET_REPORT_SQL, True),
+    (state_reports.top_municipalities, state_reports.TOP_MUNICIPALITIES_SQL, True),
+    (state_reports.state_vs_national, state_reports.STATE_VS_NATIONAL_SQL, False),
+    (state_reports.state_ranking, state_reports.STATE_RANKING_SQL, True),
+    (state_reports.state_position, state_reports.STATE_POSITION_SQL, False),
+    (state_reports.list_states, state_reports.LIST_STATES_SQL, True),
+    (state_reports.mean_by_state, state_reports.MEAN_BY_STATE_SQL, False),
+    (national_reports.national_summary, national_reports.NATIONAL_SUMMARY_SQL, False),
+    (national_reports.summary_by_state, national_reports.SUMMARY_BY_STATE_SQL, False),
+    (national_reports.school_gap_by_state, national_reports.SCHOOL_GAP_BY_STATE_SQL, False),
+    (national_reports.internet_gap_by_state, national_reports.INTERNET_GAP_BY_STATE_SQL, False),
+    (national_reports.income_curve_by_state, national_reports.INCOME_CURVE_BY_STATE_SQL, False),
+    (national_reports.municipality_means, national_reports.MUNICIPALITY_MEANS_SQL, False),
+    (national_reports.top_municipalities_by_state, national_reports.TOP_MUNICIPALITIES_BY_STATE_SQL, False),
+    (national_reports.municipality_spread_by_state, national_reports.MUNICIPALITY_SPREAD_BY_STATE_SQL, False),
+    (national_reports.national_deviation_by_state, national_reports.NATIONAL_DEVIATION_BY_STATE_SQL, False),
+    (national_reports.subject_means_by_state, national_reports.SUBJECT_MEANS_BY_STATE_SQL, False),
+    (national_reports.subject_means_by_school, national_reports.SUBJECT_MEANS_BY_SCHOOL_SQL, False),
+    (national_reports.state_ranking_by_subject, national_reports.STATE_RANKING_BY_SUBJECT_SQL, False),
+    (national_reports.income_school_matrix, national_reports.INCOME_SCHOOL_MATRIX_SQL, False),
+    (national_reports.parent_schooling_report, national_reports.PARENT_SCHOOLING_REPORT_SQL, False),
+    (national_reports.score_histogram_by_state, national_reports.SCORE_HISTOGRAM_BY_STATE_SQL, False),
+    (national_reports.school_income_rollup, national_reports.SCHOOL_INCOME_ROLLUP_SQL, False),
+    (national_reports.municipality_count_by_state, national_reports.MUNICIPALITY_COUNT_BY_STATE_SQL, False),
+    (national_reports.share_above_threshold_by_state, national_reports.SHARE_ABOVE_THRESHOLD_BY_STATE_SQL, False),
+    (national_reports.zero_essay_share_by_state, national_reports.ZERO_ESSAY_SHARE_BY_STATE_SQL, False),
+    (national_reports.region_summary, national_reports.REGION_SUMMARY_SQL, False),
+    (national_reports.national_category_means, national_reports.NATIONAL_CATEGORY_MEANS_SQL, False),
+    (national_reports.published_mean_check, national_reports.PUBLISHED_MEAN_CHECK_SQL, False),
+    (ingest.typed_entries, ingest.TYPED_ENTRIES_SQL, False),
+    (ingest.curate_entries, ingest.CURATE_ENTRIES_SQL, False),
+    (ingest.ingest_funnel, ingest.INGEST_FUNNEL_SQL, False),
+    (ingest.funnel_by_state, ingest.FUNNEL_BY_STATE_SQL, False),
+    (ingest.funnel_by_file, ingest.FUNNEL_BY_FILE_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, mid_dir, job, sql, ordered):
+    assert_same_rows(job(spark, mid_dir), duckdb_result(mid_dir, sql), ordered=ordered)
