@@ -1,0 +1,35 @@
+"""Joins against small reference lists.
+
+A reference list (states, municipalities, the delivery manifest) is broadcast
+only after its size has been checked; above the bound the join falls back to
+a shuffle join, which adaptive execution can still split when a key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference list, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is within ``max_rows``, else unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_reference(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to a reference list, broadcasting the list when small enough."""
+    return big.join(sized_broadcast(small, max_rows), on=on, how=how)

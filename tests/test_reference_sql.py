@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from examlake.jobs import ingest, national_reports, state_reports
+from examlake.jobs import audits, ingest, national_reports, state_reports
 
 from .compare import assert_same_rows, duckdb_result
 
@@ -48,6 +48,16 @@ CASES = [
     (ingest.ingest_funnel, ingest.INGEST_FUNNEL_SQL, False),
     (ingest.funnel_by_state, ingest.FUNNEL_BY_STATE_SQL, False),
     (ingest.funnel_by_file, ingest.FUNNEL_BY_FILE_SQL, False),
+    (audits.attendance_by_state, audits.ATTENDANCE_BY_STATE_SQL, False),
+    (audits.essay_status_by_state, audits.ESSAY_STATUS_BY_STATE_SQL, False),
+    (audits.latest_entry_per_candidate, audits.LATEST_ENTRY_PER_CANDIDATE_SQL, False),
+    (audits.duplicate_registrations, audits.DUPLICATE_REGISTRATIONS_SQL, False),
+    (audits.correction_impact, audits.CORRECTION_IMPACT_SQL, False),
+    (audits.delivery_reconciliation, audits.DELIVERY_RECONCILIATION_SQL, False),
+    (audits.file_layout_check, audits.FILE_LAYOUT_CHECK_SQL, False),
+    (audits.municipality_name_mismatch, audits.MUNICIPALITY_NAME_MISMATCH_SQL, False),
+    (audits.municipality_code_report, audits.MUNICIPALITY_CODE_REPORT_SQL, True),
+    (audits.unknown_state_entries, audits.UNKNOWN_STATE_ENTRIES_SQL, False),
 ]
 
 
