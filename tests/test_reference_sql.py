@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from examlake.jobs import audits, ingest, national_reports, state_reports
+from examlake.jobs import audits, distributions, ingest, national_reports, state_reports
 
 from .compare import assert_same_rows, duckdb_result
 
@@ -58,6 +58,14 @@ CASES = [
     (audits.municipality_name_mismatch, audits.MUNICIPALITY_NAME_MISMATCH_SQL, False),
     (audits.municipality_code_report, audits.MUNICIPALITY_CODE_REPORT_SQL, True),
     (audits.unknown_state_entries, audits.UNKNOWN_STATE_ENTRIES_SQL, False),
+    (distributions.exact_quartiles_by_state, distributions.EXACT_QUARTILES_BY_STATE_SQL, False),
+    (distributions.median_by_income, distributions.MEDIAN_BY_INCOME_SQL, False),
+    (distributions.gini_by_state, distributions.GINI_BY_STATE_SQL, False),
+    (
+        distributions.income_score_correlation_by_state,
+        distributions.INCOME_SCORE_CORRELATION_BY_STATE_SQL,
+        False,
+    ),
 ]
 
 
