@@ -317,18 +317,22 @@ def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) ->
     return df if include_deleted else df.where(~F.col("deleted"))
 
 
-def upsert_latest(spark: SparkSession, raw: DataFrame, path: str) -> int:
-    """Merge raw deliveries into the keyed table at ``path``; returns the new snapshot number.
+def upsert_latest(spark: SparkSession, raw: DataFrame, path: str, number: int | None = None) -> int:
+    """Merge raw deliveries into the keyed table at ``path``; returns the snapshot number.
 
     The merged table is written as a new snapshot folder and then recorded in
     the snapshot log; readers take the newest logged snapshot, so a merge that
     fails part-way leaves the previous snapshot in force, and the next merge
-    rewrites the unlogged folder from scratch.
+    rewrites the unlogged folder from scratch. With ``number`` (such as a
+    stream's batch id plus one) a merge whose snapshot is already logged is
+    skipped, which makes replaying the same batch harmless.
     """
     latest = _latest_snapshot(spark, path)
+    if number is not None and latest is not None and latest >= number:
+        return latest
     current = read_keyed(spark, path, include_deleted=True)
     merged = merge_latest(current, keyed_versions(raw))
-    number = (latest or 0) + 1
+    number = number if number is not None else (latest or 0) + 1
     merged.write.mode("overwrite").parquet(_snapshot_path(path, number))
     log_row = spark.createDataFrame([(number,)], "version bigint").withColumn("committed_at", F.current_timestamp())
     log_row.write.mode("append").parquet(_snapshot_log(path))

@@ -1 +1,27 @@
 """Structured Streaming jobs over delivery files as they land."""
+
+from .deliveries import (
+    deliveries_per_hour_stream,
+    delivery_stream,
+    first_seen_stream,
+    latest_upsert_stream,
+    publish_stream,
+    read_deliveries_per_hour,
+    read_first_seen,
+    read_state_counts,
+    read_stream_output,
+    state_counts_stream,
+)
+
+__all__ = [
+    "deliveries_per_hour_stream",
+    "delivery_stream",
+    "first_seen_stream",
+    "latest_upsert_stream",
+    "publish_stream",
+    "read_deliveries_per_hour",
+    "read_first_seen",
+    "read_state_counts",
+    "read_stream_output",
+    "state_counts_stream",
+]
