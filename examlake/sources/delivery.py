@@ -8,13 +8,15 @@ no shuffle and keeps every row.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import SOURCE_COLUMNS
-from ..functions.parsing import parse_as
+from ..functions.codes import RAW_TEXT_COLUMNS, SOURCE_COLUMNS
+from ..functions.parsing import parse_as, parse_integral
+from ..operators.joins import sized_broadcast
 
 # Charset name Spark's CSV reader accepts for Latin-1 files.
 LATIN1 = "ISO-8859-1"
@@ -87,3 +89,41 @@ def typed_entries(raw: DataFrame, keep=("NU_INSCRICAO", "file_id"), strict: bool
         *[F.col(k) for k in keep],
         *[parse_as(F.col(c), kind, name=c, strict=strict).alias(c) for c, kind in SOURCE_COLUMNS],
     )
+
+
+def _file_name(c):
+    return F.element_at(F.split(c, "/"), -1)
+
+
+def read_delivery_files(spark: SparkSession, deliveries, encoding: str = LATIN1) -> DataFrame:
+    """Delivered CSV files as raw rows shaped like the landing table.
+
+    ``deliveries`` lists ``(file_id, path, header, received_at)`` for every
+    file. Files are grouped by header layout and each layout is read in one
+    parallel scan by column name, so a file with other column order or extra
+    columns never shifts values; the layouts are then combined by name. A
+    layout lacking a required column fails, naming it. Each row gets its
+    file's id and reception time from the list, matched by file name.
+    """
+    layouts: dict[str, list[tuple[int, str, object]]] = defaultdict(list)
+    for file_id, path, header, received_at in deliveries:
+        layouts[header].append((file_id, path, received_at))
+    frames = []
+    for header, items in layouts.items():
+        scan = csv_scan(spark, [path for _, path, _ in items], encoding=encoding)
+        require_columns(scan, ["NU_INSCRICAO", *[c for c, _ in SOURCE_COLUMNS]], f"layout {header[:60]!r}")
+        names = spark.createDataFrame(
+            [(path.rstrip("/").split("/")[-1], file_id, received_at) for file_id, path, received_at in items],
+            "_file string, file_id bigint, received_at timestamp",
+        )
+        present = set(scan.columns)
+        rows = scan.select(
+            parse_integral(F.col("NU_INSCRICAO"), name="NU_INSCRICAO").alias("NU_INSCRICAO"),
+            *[
+                (F.col(c) if c in present else F.lit(None).cast("string")).alias(c)
+                for c in RAW_TEXT_COLUMNS
+            ],
+            _file_name(F.input_file_name()).alias("_file"),
+        )
+        frames.append(rows.join(sized_broadcast(names), "_file", "inner").drop("_file"))
+    return union_batches(frames)
