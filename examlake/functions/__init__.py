@@ -6,6 +6,7 @@ from .parsing import (
     is_bad_number,
     is_fractional_code,
     null_tokens_to_null,
+    number_or_null,
     parse_as,
     parse_double,
     parse_integral,
@@ -32,6 +33,7 @@ __all__ = [
     "label_ordinal",
     "mean_difference",
     "null_tokens_to_null",
+    "number_or_null",
     "overall_mean",
     "parse_as",
     "parse_double",

@@ -30,21 +30,30 @@ def clean_number_text(c: Column | str) -> Column:
     return F.when(~trimmed.isin(*NULL_TOKENS), trimmed)
 
 
+def number_or_null(c: Column | str) -> Column:
+    """The trimmed text as a double, null when it is not a number.
+
+    Every missing-value token is either not a number or a NaN spelling, so
+    this is null exactly when the typed value would be null; it never fails.
+    """
+    return F.nanvl(F.trim(_col(c)).try_cast("double"), F.lit(None).cast("double"))
+
+
 def parse_double(c: Column | str, name: str | None = None, strict: bool = True) -> Column:
     """Decimal number as written; null for missing tokens and NaN spellings.
 
     With ``strict`` any other text that is not a number fails the job, naming
     the field, whatever the session's ANSI setting; otherwise it becomes null.
-    The expression references each sub-expression once, so wide projections
-    of many parsed fields stay small enough for whole-stage code generation.
+    Each sub-expression is referenced once, so wide projections of many
+    parsed fields stay small inside the generated code.
     """
-    text = clean_number_text(c)
-    parsed = text.try_cast("double")
-    if strict:
-        field = name or (c if isinstance(c, str) else "a numeric field")
-        failure = F.raise_error(F.concat(F.lit(f"unparseable number in {field}: "), text))
-        parsed = F.coalesce(parsed, F.when(text.isNotNull(), failure).cast("double"))
-    return F.nanvl(parsed, F.lit(None).cast("double"))
+    if not strict:
+        return number_or_null(c)
+    trimmed = F.trim(_col(c))
+    field = name or (c if isinstance(c, str) else "a numeric field")
+    failure = F.raise_error(F.concat(F.lit(f"unparseable number in {field}: "), trimmed))
+    checked = F.coalesce(trimmed.try_cast("double"), F.when(~trimmed.isin(*NULL_TOKENS), failure).cast("double"))
+    return F.nanvl(checked, F.lit(None).cast("double"))
 
 
 def parse_integral(c: Column | str, name: str | None = None, strict: bool = True) -> Column:
@@ -59,13 +68,13 @@ def parse_integral(c: Column | str, name: str | None = None, strict: bool = True
 
 def is_bad_number(c: Column | str) -> Column:
     """True when non-missing text is not a number (never null)."""
-    text = clean_number_text(c)
-    return F.coalesce(text.isNotNull() & text.try_cast("double").isNull(), F.lit(False))
+    trimmed = F.trim(_col(c))
+    return F.coalesce(~trimmed.isin(*NULL_TOKENS) & trimmed.try_cast("double").isNull(), F.lit(False))
 
 
 def is_fractional_code(c: Column | str) -> Column:
     """True when the text is a number with a non-zero fraction (never null)."""
-    number = parse_double(c, strict=False)
+    number = number_or_null(c)
     return F.coalesce(number != F.rint(number), F.lit(False))
 
 

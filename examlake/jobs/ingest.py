@@ -27,20 +27,18 @@ def curate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, present at all four tests, and complete."""
-    return curation.ingest_funnel(_typed(entries(spark, data_dir)))
+    return curation.raw_funnel(entries(spark, data_dir))
 
 
 def funnel_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest funnel per delivered state value."""
-    typed = _typed(entries(spark, data_dir))
-    return curation.funnel_by(typed.withColumnRenamed("SG_UF_PROVA", "uf"), "uf")
+    return curation.raw_funnel_by(entries(spark, data_dir), F.col("SG_UF_PROVA").alias("uf"))
 
 
 def funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest funnel per delivery file, with the file's reception time."""
-    typed = _typed(entries(spark, data_dir), keep=("NU_INSCRICAO", "file_id", "received_at"))
-    return typed.groupBy("file_id").agg(
-        F.max("received_at").alias("received_at"), *curation.funnel_columns()
+    return entries(spark, data_dir).groupBy("file_id").agg(
+        F.max("received_at").alias("received_at"), *curation.text_funnel_columns()
     )
 
 

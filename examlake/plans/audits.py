@@ -40,7 +40,7 @@ from ..operators.joins import sized_broadcast
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
-from .curation import curate, curated_mean_or_null
+from .curation import curate_entries, curated_mean_or_null
 
 # Version order of a registration's rows: reception time, then delivery file.
 VERSION_ORDER = ("received_at", "file_id")
@@ -208,8 +208,7 @@ def municipality_code_report(
     Grouping by code makes spelling variants of a name one municipality. Only
     the final ``k`` codes are joined to the reference list.
     """
-    typed = typed_entries(raw, keep=("CO_MUNICIPIO_PROVA",))
-    curated = curate(typed, keep=("CO_MUNICIPIO_PROVA",))
+    curated = curate_entries(raw, keep=("CO_MUNICIPIO_PROVA",))
     rows = curated.where(F.col("uf") == F.lit(uf)).select(
         municipality_code().alias("co_municipio"), "media_geral"
     )

@@ -25,6 +25,7 @@ from ..functions.codes import (
     SCORE_COLUMNS,
 )
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
+from ..functions.parsing import number_or_null
 from ..functions.scores import overall_mean
 from ..operators.grouping import count_if
 from ..sources.delivery import typed_entries
@@ -43,6 +44,18 @@ def all_scores(scores=SCORE_COLUMNS) -> Column:
     return reduce(and_, [F.col(c).isNotNull() for c in scores])
 
 
+def present_in_text(presence=PRESENCE_COLUMNS) -> Column:
+    """On raw text: every attendance field reads as the number 1 (same rows as ``all_present``)."""
+    return F.coalesce(
+        reduce(and_, [number_or_null(F.col(c)) == F.lit(float(PRESENT)) for c in presence]), F.lit(False)
+    )
+
+
+def scores_in_text(scores=SCORE_COLUMNS) -> Column:
+    """On raw text: every score field reads as a number (same rows as ``all_scores``)."""
+    return reduce(and_, [number_or_null(F.col(c)).isNotNull() for c in scores])
+
+
 def filter_all_present(typed: DataFrame) -> DataFrame:
     """Candidates present at all four tests."""
     return typed.where(all_present())
@@ -77,19 +90,39 @@ def rename_columns(df: DataFrame, mapping=None) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping or RENAMES))
 
 
-def curate(typed: DataFrame, keep=()) -> DataFrame:
+def curate(typed: DataFrame, keep=(), filtered: bool = False) -> DataFrame:
     """Curated rows of typed deliveries, in the published column order.
 
     ``keep`` names extra columns of ``typed`` (such as ``file_id``) to carry
-    in front of the curated ones.
+    in front of the curated ones. ``filtered`` says the rows were already
+    kept by the equivalent raw-text predicates.
     """
-    kept = rename_columns(drop_coded_columns(derive(filter_complete_scores(filter_all_present(typed)))))
+    rows = typed if filtered else filter_complete_scores(filter_all_present(typed))
+    kept = rename_columns(drop_coded_columns(derive(rows)))
     return kept.select(*keep, *CURATED_COLUMNS)
 
 
 def curate_entries(raw: DataFrame, keep=()) -> DataFrame:
-    """Curated rows straight from raw text deliveries."""
-    return curate(typed_entries(raw, keep=tuple(keep)), keep=keep)
+    """Curated rows straight from raw text deliveries.
+
+    Rows are first kept by small predicates on the raw text, equivalent to
+    the typed ones, and only kept rows are parsed. Filtering first keeps the
+    generated code of the scan stage small (a filter placed after the parsing
+    would be pushed below it and repeat every parse) and skips parsing the
+    rows curation drops.
+    """
+    kept = raw.where(present_in_text() & scores_in_text())
+    return curate(typed_entries(kept, keep=tuple(keep)), keep=keep, filtered=True)
+
+
+def text_funnel_columns() -> list[Column]:
+    """The funnel counts computed on raw text (equal to :func:`funnel_columns`)."""
+    present = present_in_text()
+    return [
+        F.count(F.lit(1)).alias("rows_read"),
+        count_if(present, "rows_present"),
+        count_if(present & scores_in_text(), "rows_complete"),
+    ]
 
 
 def curated_mean_or_null() -> Column:
@@ -112,6 +145,16 @@ def ingest_funnel(typed: DataFrame) -> DataFrame:
     return typed.agg(*funnel_columns())
 
 
+def raw_funnel(raw: DataFrame) -> DataFrame:
+    """The ingest funnel read straight from raw text (no parsing needed)."""
+    return raw.agg(*text_funnel_columns())
+
+
+def raw_funnel_by(raw: DataFrame, *keys) -> DataFrame:
+    """The ingest funnel per group of raw columns (null keys form their own group)."""
+    return raw.groupBy(*keys).agg(*text_funnel_columns())
+
+
 def funnel_by(typed: DataFrame, *keys: str) -> DataFrame:
     """The ingest funnel per group of ``keys`` (null keys form their own group)."""
     return typed.groupBy(*keys).agg(*funnel_columns())

@@ -14,10 +14,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -48,27 +45,21 @@ def linear_model_rows(published: DataFrame) -> DataFrame:
     )
 
 
-def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _solve(stats: dict[str, float], n: int) -> list[float]:
     size = len(LINEAR_TERMS)
-    for stats in batches:
-        for _, row in stats.iterrows():
-            xtx = np.array([[row[f"xx_{i}_{j}" if i <= j else f"xx_{j}_{i}"] for j in range(size)] for i in range(size)])
-            xty = np.array([row[f"xy_{i}"] for i in range(size)])
-            n = int(row["n"])
-            if n == 0:
-                beta = np.full(size, np.nan)
-            else:
-                beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-            yield pd.DataFrame(
-                {"term": list(LINEAR_TERMS), "coeficiente": [float(b) for b in beta], "n": [n] * size}
-            )
+    if n == 0:
+        return [float("nan")] * size
+    xtx = np.array([[stats[f"xx_{min(i, j)}_{max(i, j)}"] for j in range(size)] for i in range(size)])
+    xty = np.array([stats[f"xy_{i}"] for i in range(size)])
+    return [float(b) for b in np.linalg.lstsq(xtx, xty, rcond=None)[0]]
 
 
 def score_linear_model(published: DataFrame) -> DataFrame:
     """OLS coefficients of the overall score on income order, private school and internet.
 
     The normal equations X'X b = X'y are built by a single aggregation (a
-    partial aggregate in every task) and solved from that one row.
+    partial aggregate in every task); only the resulting 4 x 4 system, a
+    fixed-size row whatever the data size, is solved on the driver.
     """
     rows = linear_model_rows(published)
     xs = ["x0", "x1", "x2", "x3"]
@@ -78,9 +69,12 @@ def score_linear_model(published: DataFrame) -> DataFrame:
             aggs.append(F.sum(F.col(xs[i]) * F.col(xs[j])).alias(f"xx_{i}_{j}"))
     for i in range(len(xs)):
         aggs.append(F.sum(F.col(xs[i]) * F.col("y")).alias(f"xy_{i}"))
-    stats = rows.agg(*aggs).na.fill(0.0)
-    solved = stats.mapInPandas(_solve, "term string, coeficiente double, n bigint")
-    return solved.coalesce(1)
+    stats = rows.agg(*aggs).na.fill(0.0).first().asDict()
+    n = int(stats["n"])
+    beta = _solve(stats, n)
+    return published.sparkSession.createDataFrame(
+        [(term, b, n) for term, b in zip(LINEAR_TERMS, beta)], "term string, coeficiente double, n bigint"
+    )
 
 
 # --- classification -----------------------------------------------------------

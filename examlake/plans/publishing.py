@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.codes import CURATED_COLUMNS, CURATED_DDL
-from ..operators.grouping import count_if
+from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
 from ..operators.joins import sized_broadcast
-from ..sources.delivery import typed_entries
+from ..sources.delivery import require_columns, typed_entries
 from .audits import quarantine_bad_entries
-from .curation import all_present, all_scores, curate, derive, drop_coded_columns, rename_columns
+from .curation import (
+    all_present,
+    all_scores,
+    curate_entries,
+    derive,
+    drop_coded_columns,
+    rename_columns,
+    text_funnel_columns,
+)
 
 PARTITION_COLUMN = "uf"
 
@@ -129,15 +136,10 @@ def publish_exam_table(
     the rows that cannot be used as delivered are also written apart, with
     their reasons.
     """
-    typed = typed_entries(raw)
+    require_columns(raw, SOURCE_COLUMN_NAMES, "delivery")
     funnel = Observation("ingest_funnel")
-    observed = typed.observe(
-        funnel,
-        F.count(F.lit(1)).alias("rows_read"),
-        count_if(all_present(), "rows_present"),
-        count_if(all_present() & all_scores(), "rows_complete"),
-    )
-    curated = curate(observed)
+    observed = raw.observe(funnel, *text_funnel_columns())
+    curated = curate_entries(observed)
     ensure_database(spark, database)
     write_partitioned(rebalance_by_state(curated), path, mode="overwrite", overwrite="static")
     counts = funnel.get
@@ -224,7 +226,7 @@ def incremental_publish(
                 break
             ids = spark.createDataFrame([(i,) for i in batch], "file_id bigint")
             rows = raw.join(sized_broadcast(ids), "file_id", "left_semi")
-            curated = curate(typed_entries(rows), keep=("file_id",))
+            curated = curate_entries(rows, keep=("file_id",))
             write_partitioned(
                 rebalance_by_state(curated), path, mode="overwrite", overwrite="dynamic", by=(PARTITION_COLUMN, "file_id")
             )
