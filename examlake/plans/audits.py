@@ -229,29 +229,21 @@ def _listed(c: Column, codes) -> Column:
     return c.isin(*list(codes))
 
 
-def problem_reasons(states: DataFrame) -> tuple[DataFrame, Column]:
-    """The state list prepared for a row-level join, and the reasons expression.
+def row_reasons() -> Column:
+    """Why a raw row cannot be used as delivered, apart from its state code.
 
-    The reasons array lists, once each and sorted, why a raw row cannot be
-    used as delivered; it is empty for a clean row.
+    An array listing, once each and sorted, ``bad_number``,
+    ``score_out_of_range`` and ``unlisted_code``; empty for a clean row.
     """
     numeric = ["NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS, *SCORE_COLUMNS]
     integral = ["NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS]
     bad_number = reduce(or_, [is_bad_number(F.col(c)) for c in numeric]) | reduce(
         or_, [is_fractional_code(F.col(c)) for c in integral]
     )
+    scores = [parse_double(F.col(c), strict=False) for c in SCORE_COLUMNS]
     out_of_range = reduce(
-        or_,
-        [
-            F.coalesce(
-                (parse_double(F.col(c), strict=False) < F.lit(0.0))
-                | (parse_double(F.col(c), strict=False) > F.lit(1000.0)),
-                F.lit(False),
-            )
-            for c in SCORE_COLUMNS
-        ],
+        or_, [F.coalesce((v < F.lit(0.0)) | (v > F.lit(1000.0)), F.lit(False)) for v in scores]
     )
-    unknown_state = F.col("_known_uf").isNull()
     income = parse_text(F.col("Q006"))
     internet = parse_text(F.col("Q025"))
     school = parse_integral(F.col("TP_ESCOLA"), strict=False)
@@ -264,27 +256,31 @@ def problem_reasons(states: DataFrame) -> tuple[DataFrame, Column]:
         flag = parse_integral(F.col(column), strict=False)
         unlisted_parts.append(flag.isNotNull() & ~_listed(flag, [ABSENT, PRESENT, ELIMINATED]))
     unlisted = F.coalesce(reduce(or_, unlisted_parts), F.lit(False))
-    reasons = F.array_compact(
+    return F.array_compact(
         F.array(
             F.when(bad_number, F.lit("bad_number")),
             F.when(out_of_range, F.lit("score_out_of_range")),
-            F.when(unknown_state, F.lit("unknown_state")),
             F.when(unlisted, F.lit("unlisted_code")),
         )
     )
-    known = states.select(F.col("uf").alias("_known_uf")).distinct()
-    return known, reasons
 
 
 def with_problems(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Raw rows with a ``reasons`` column (empty for clean rows).
 
-    The state list is broadcast after a size check, so the hot states of the
-    raw table are matched inside the scan tasks without a shuffle.
+    The row-level reasons are computed once, in a projection below the join
+    to the state list; the state list is broadcast after a size check, so the
+    hot states of the raw table are matched inside the scan tasks without a
+    shuffle, and only the small state reason is merged in after the join.
     """
-    known, reasons = problem_reasons(states)
-    joined = raw.join(sized_broadcast(known), F.col("SG_UF_PROVA") == F.col("_known_uf"), "left")
-    return joined.withColumn("reasons", reasons).drop("_known_uf")
+    known = states.select(F.col("uf").alias("_known_uf")).distinct()
+    checked = raw.withColumn("_row_reasons", row_reasons())
+    joined = checked.join(sized_broadcast(known), F.col("SG_UF_PROVA") == F.col("_known_uf"), "left")
+    state = F.when(F.col("_known_uf").isNull(), F.array(F.lit("unknown_state"))).otherwise(
+        F.array().cast("array<string>")
+    )
+    reasons = F.array_sort(F.concat(F.col("_row_reasons"), state))
+    return joined.withColumn("reasons", reasons).drop("_known_uf", "_row_reasons")
 
 
 def quarantine_bad_entries(raw: DataFrame, states: DataFrame) -> DataFrame:

@@ -27,9 +27,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's cores when it has fewer
+    scan splits than cores.
+
+    Parsing delivered text is CPU-bound, and a small table stored in a couple
+    of large row groups would be parsed by a couple of tasks. A large table
+    has far more splits than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered rows, every source field as text."""
-    return read_table(spark, data_dir, ENTRIES)
+    return spread_small_input(read_table(spark, data_dir, ENTRIES))
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
