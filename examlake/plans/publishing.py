@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
 from ..operators.joins import sized_broadcast
@@ -53,16 +52,27 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
-def _table_location(spark: SparkSession, table: str) -> str | None:
+def _table_detail(spark: SparkSession, table: str, field: str) -> str | None:
     if not spark.catalog.tableExists(table):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
-    for row in rows:
-        if row[0] == "Location":
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect():
+        if row[0] == field:
             return row[1]
     return None
 
 
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    return _table_detail(spark, table, "Location")
+
+
+def sync_partitions(spark: SparkSession, table: str) -> None:
+    """Bring the catalog's partition list in line with the folders, when the
+    catalog tracks partitions, and drop cached file listings."""
+    if _table_detail(spark, table, "Partition Provider") == "Catalog":
+        spark.sql(f"MSCK REPAIR TABLE {_quote(table)} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 def _same_location(a: str, b: str) -> bool:
     return a.rstrip("/").removeprefix("file:") == b.rstrip("/").removeprefix("file:")
 
@@ -87,11 +97,7 @@ def register_table(
             f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet "
             f"PARTITIONED BY ({partition}) LOCATION '{path}'"
         )
-    try:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(name)} SYNC PARTITIONS")
-    except AnalysisException:
-        pass
-    spark.catalog.refreshTable(name)
+    sync_partitions(spark, name)
     return name
 
 
@@ -165,11 +171,7 @@ def refresh_state_partitions(spark: SparkSession, new_rows: DataFrame, path: str
     """
     write_partitioned(rebalance_by_state(new_rows.select(*CURATED_COLUMNS)), path, mode="overwrite", overwrite="dynamic")
     if table:
-        try:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(table)} SYNC PARTITIONS")
-        except AnalysisException:
-            pass
-        spark.catalog.refreshTable(table)
+        sync_partitions(spark, table)
 
 
 # --- incremental publishing ----------------------------------------------------
@@ -182,12 +184,18 @@ def _ledger_path(path: str) -> str:
     return f"{path.rstrip('/')}/{LEDGER}"
 
 
+LEDGER_DDL = "file_id bigint, committed_at timestamp"
+
+
+def _ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
+    """Create an empty Parquet table at ``path`` unless one is there (appending nothing)."""
+    spark.createDataFrame([], ddl).write.mode("append").parquet(path)
+
+
 def committed_files(spark: SparkSession, path: str) -> DataFrame:
     """File ids recorded as fully published at ``path`` (empty at first)."""
-    try:
-        return spark.read.schema("file_id bigint, committed_at timestamp").parquet(_ledger_path(path)).select("file_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_id bigint")
+    _ensure_table(spark, _ledger_path(path), LEDGER_DDL)
+    return spark.read.schema(LEDGER_DDL).parquet(_ledger_path(path)).select("file_id")
 
 
 def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -296,12 +304,13 @@ def _snapshot_log(path: str) -> str:
     return f"{path.rstrip('/')}/{SNAPSHOT_LOG}"
 
 
+SNAPSHOT_LOG_DDL = "version bigint, committed_at timestamp"
+
+
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     """Number of the newest committed snapshot, read from the snapshot log."""
-    try:
-        log = spark.read.schema("version bigint, committed_at timestamp").parquet(_snapshot_log(path))
-    except AnalysisException:
-        return None
+    _ensure_table(spark, _snapshot_log(path), SNAPSHOT_LOG_DDL)
+    log = spark.read.schema(SNAPSHOT_LOG_DDL).parquet(_snapshot_log(path))
     row = log.agg(F.max("version").alias("v")).first()
     return None if row is None or row.v is None else int(row.v)
 
