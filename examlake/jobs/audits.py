@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.codes import DEFAULT_STATE, RAW_COLUMNS, SOURCE_COLUMN_NAMES
 from ..plans import audits as plan
 from ..sources.tables import entries, files, municipalities, states
-from .ingest import CURATE_ENTRIES_SQL, _bigint, _double
+from .ingest import CURATE_ENTRIES_SQL, bigint_sql, double_sql
 
 
 def attendance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,13 @@ SELECT SG_UF_PROVA AS uf,
 FROM exam_entries GROUP BY ALL
 """
 
+# Exact ties on (received_at, file_id) are broken by the other columns, largest
+# first with nulls lowest, as the job does.
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS if c not in ("NU_INSCRICAO", "received_at", "file_id"))
+
 LATEST_ENTRY_PER_CANDIDATE_SQL = f"""
-SELECT DISTINCT {_RAW} FROM exam_entries
-QUALIFY rank() OVER (PARTITION BY NU_INSCRICAO ORDER BY received_at DESC, file_id DESC) = 1
+SELECT {_RAW} FROM exam_entries
+QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO ORDER BY received_at DESC, file_id DESC, {_TIE_BREAK}) = 1
 """
 
 DUPLICATE_REGISTRATIONS_SQL = f"""
@@ -119,14 +123,16 @@ _CURATED_MEAN = (
 CORRECTION_IMPACT_SQL = f"""
 WITH v AS (
   SELECT NU_INSCRICAO, received_at, file_id, SG_UF_PROVA AS uf,
-         {_bigint('TP_PRESENCA_CN')} AS cn_p, {_bigint('TP_PRESENCA_CH')} AS ch_p,
-         {_bigint('TP_PRESENCA_LC')} AS lc_p, {_bigint('TP_PRESENCA_MT')} AS mt_p,
-         {_double('NU_NOTA_CN')} AS cn, {_double('NU_NOTA_CH')} AS ch, {_double('NU_NOTA_LC')} AS lc,
-         {_double('NU_NOTA_MT')} AS mt, {_double('NU_NOTA_REDACAO')} AS red
+         {bigint_sql('TP_PRESENCA_CN')} AS cn_p, {bigint_sql('TP_PRESENCA_CH')} AS ch_p,
+         {bigint_sql('TP_PRESENCA_LC')} AS lc_p, {bigint_sql('TP_PRESENCA_MT')} AS mt_p,
+         {double_sql('NU_NOTA_CN')} AS cn, {double_sql('NU_NOTA_CH')} AS ch, {double_sql('NU_NOTA_LC')} AS lc,
+         {double_sql('NU_NOTA_MT')} AS mt, {double_sql('NU_NOTA_REDACAO')} AS red
   FROM exam_entries),
 m AS (SELECT NU_INSCRICAO, received_at, file_id, uf, {_CURATED_MEAN} AS media FROM v),
-f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO ORDER BY received_at, file_id) = 1),
-l AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO ORDER BY received_at DESC, file_id DESC) = 1)
+f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO
+        ORDER BY received_at, file_id, media ASC NULLS FIRST, uf ASC NULLS FIRST) = 1),
+l AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO
+        ORDER BY received_at DESC, file_id DESC, media DESC NULLS LAST, uf DESC NULLS LAST) = 1)
 SELECT l.NU_INSCRICAO AS inscricao, l.uf, f.media AS media_antes, l.media AS media_depois,
        l.media - f.media AS delta
 FROM f JOIN l USING (NU_INSCRICAO) WHERE f.file_id <> l.file_id
