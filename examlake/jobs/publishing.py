@@ -12,18 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import publishing as plan
 from ..plans.curation import curate_entries
-from .ingest import (
-    COMPLETE_SQL,
-    INCOME_LABEL_SQL,
-    INCOME_ORDER_SQL,
-    MEAN_SQL,
-    PRESENT_SQL,
-    CURATE_ENTRIES_SQL,
-    TYPED_ENTRIES_SQL,
-)
 from ..session import work_dir
 from ..sources.published import read_published
 from ..sources.tables import entries, files, states
+from .audits import LATEST_ENTRY_PER_CANDIDATE_SQL
+from .ingest import CURATE_ENTRIES_SQL
 
 DEFAULT_DATABASE = "exam_db"
 DEFAULT_TABLE = "exam_microdata"
@@ -88,37 +81,8 @@ INCREMENTAL_PUBLISH_SQL = CURATE_ENTRIES_SQL.replace(
     "SELECT NU_ANO AS ano,", "SELECT file_id, NU_ANO AS ano,"
 )
 
-_CURATED_ORDER = ", ".join(
-    f"{c} DESC NULLS LAST"
-    for c in (
-        "ano", "municipio", "uf", "nota_ciencias_natureza", "nota_ciencias_humanas", "nota_linguagens",
-        "nota_matematica", "nota_redacao", "media_geral", "faixa_renda", "faixa_renda_ordem",
-        "tipo_escola", "internet", "escolaridade_pai", "escolaridade_mae",
-    )
-)
-
-# Each registration's latest version (exact ties broken by the other fields,
-# largest first, a failing version before a passing one, as the job does),
-# kept only when that version passes curation.
-UPSERT_LATEST_ENTRIES_SQL = f"""
-WITH typed AS ({TYPED_ENTRIES_SQL.replace("SELECT NU_INSCRICAO, file_id,", "SELECT NU_INSCRICAO, file_id, received_at,")}),
-v AS (
-  SELECT NU_INSCRICAO AS inscricao, received_at, file_id, {PRESENT_SQL} AND {COMPLETE_SQL} AS passes,
-         NU_ANO AS ano, NO_MUNICIPIO_PROVA AS municipio, SG_UF_PROVA AS uf,
-         NU_NOTA_CN AS nota_ciencias_natureza, NU_NOTA_CH AS nota_ciencias_humanas,
-         NU_NOTA_LC AS nota_linguagens, NU_NOTA_MT AS nota_matematica, NU_NOTA_REDACAO AS nota_redacao,
-         {MEAN_SQL} AS media_geral,
-         {INCOME_LABEL_SQL} AS faixa_renda,
-         CAST({INCOME_ORDER_SQL} AS BIGINT) AS faixa_renda_ordem,
-         CASE TP_ESCOLA WHEN 2 THEN 'Publica' WHEN 3 THEN 'Privada' ELSE 'Nao respondeu' END AS tipo_escola,
-         CASE Q025 WHEN 'A' THEN 'Sim' WHEN 'B' THEN 'Nao' ELSE 'Nao respondeu' END AS internet,
-         Q001 AS escolaridade_pai, Q002 AS escolaridade_mae
-  FROM typed),
-latest AS (
-  SELECT * FROM v QUALIFY row_number() OVER (
-    PARTITION BY inscricao ORDER BY received_at DESC, file_id DESC, passes ASC, {_CURATED_ORDER}) = 1)
-SELECT inscricao, ano, municipio, uf, nota_ciencias_natureza, nota_ciencias_humanas, nota_linguagens,
-       nota_matematica, nota_redacao, media_geral, faixa_renda, faixa_renda_ordem, tipo_escola, internet,
-       escolaridade_pai, escolaridade_mae
-FROM latest WHERE passes
-"""
+# Each registration's latest delivered row (exact ties broken as the job
+# does), kept only when it passes curation.
+UPSERT_LATEST_ENTRIES_SQL = CURATE_ENTRIES_SQL.replace(
+    "SELECT NU_ANO AS ano,", "SELECT NU_INSCRICAO AS inscricao, NU_ANO AS ano,"
+).replace(" FROM exam_entries)", f" FROM ({LATEST_ENTRY_PER_CANDIDATE_SQL}) AS latest)", 1)

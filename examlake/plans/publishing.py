@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
 from ..operators.joins import sized_broadcast
 from ..sources.delivery import require_columns, typed_entries
-from .audits import quarantine_bad_entries
+from .audits import latest_entry_per_candidate, quarantine_bad_entries
 from .curation import (
     all_present,
     all_scores,
@@ -259,19 +259,22 @@ KEYED_COLUMNS = ("inscricao", *KEYED_VERSION, "deleted", *CURATED_COLUMNS)
 def keyed_versions(raw: DataFrame) -> DataFrame:
     """Each registration's newest delivered version in keyed form.
 
-    Rows failing curation become tombstones (``deleted``), so an older
-    version merged later can never bring the registration back.
+    The newest raw row per registration is picked first (a partial-aggregated
+    ``max`` over the version order), so only one row per registration is
+    parsed and decoded. Rows failing curation become tombstones
+    (``deleted``), so an older version merged later can never bring the
+    registration back.
     """
-    typed = typed_entries(raw, keep=("NU_INSCRICAO", "received_at", "file_id"))
+    newest = latest_entry_per_candidate(raw)
+    typed = typed_entries(newest, keep=("NU_INSCRICAO", "received_at", "file_id"))
     passes = all_present() & all_scores()
     derived = rename_columns(drop_coded_columns(derive(typed.withColumn("_passes", passes))))
-    rows = derived.select(
+    return derived.select(
         F.col("NU_INSCRICAO").alias("inscricao"),
         *KEYED_VERSION,
         (~F.col("_passes")).alias("deleted"),
         *CURATED_COLUMNS,
     )
-    return latest_keyed(rows)
 
 
 def latest_keyed(rows: DataFrame) -> DataFrame:
@@ -284,11 +287,12 @@ def latest_keyed(rows: DataFrame) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge keyed updates into the keyed table: insert new keys, replace a key
-    only by a newer version, and keep tombstones for deleted keys."""
+    """Merge keyed updates (one row per registration) into the keyed table:
+    insert new keys, replace a key only by a newer version, and keep
+    tombstones for deleted keys."""
     updates = updates.select(*KEYED_COLUMNS)
     if current is None:
-        return latest_keyed(updates)
+        return updates
     return latest_keyed(current.select(*KEYED_COLUMNS).unionByName(updates))
 
 
