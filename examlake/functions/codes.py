@@ -54,6 +54,15 @@ NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "
 # Charset names accepted for a delivery file (trimmed, compared case-insensitively).
 ACCEPTED_ENCODINGS: tuple[str, ...] = ("iso-8859-1", "latin1", "latin-1")
 
+# Display names of report columns, for charts and tables shown to people.
+DISPLAY_NAMES: dict[str, str] = {
+    "tipo_escola": "Tipo",
+    "faixa_renda": "Renda",
+    "internet": "Internet",
+    "municipio": "Município",
+    "media_geral": "Média Geral",
+}
+
 # Default state of the per-state reports.
 DEFAULT_STATE = "SE"
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.codes import DEFAULT_STATE, RAW_COLUMNS, SOURCE_COLUMN_NAMES
+from ..functions.codes import DEFAULT_STATE, INCOME_BANDS, RAW_COLUMNS, SOURCE_COLUMN_NAMES
 from ..plans import audits as plan
 from ..sources.tables import entries, files, municipalities, states
-from .ingest import CURATE_ENTRIES_SQL, bigint_sql, double_sql
+from .ingest import CURATE_ENTRIES_SQL, bigint_sql, double_sql, text_sql
 
 
 def attendance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,21 @@ def unknown_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.unknown_state_entries(entries(spark, data_dir), states(spark, data_dir))
 
 
+def income_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every delivered income code decodes, with row counts."""
+    return plan.income_codes(entries(spark, data_dir))
+
+
+def school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every delivered school type code decodes, with row counts."""
+    return plan.school_codes(entries(spark, data_dir))
+
+
+def internet_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every delivered home internet code decodes, with row counts."""
+    return plan.internet_codes(entries(spark, data_dir))
+
+
 _RAW = ", ".join(RAW_COLUMNS)
 
 ATTENDANCE_BY_STATE_SQL = " UNION ALL ".join(
@@ -188,3 +203,25 @@ FROM exam_entries
 WHERE SG_UF_PROVA IS NULL OR SG_UF_PROVA NOT IN (SELECT uf FROM federation_units)
 GROUP BY SG_UF_PROVA
 """
+
+_INCOME_CODES = ", ".join(f"('{code}', '{label}', {i})" for i, (code, label) in enumerate(INCOME_BANDS))
+
+INCOME_CODES_SQL = f"""
+WITH t AS (SELECT {text_sql('Q006')} AS code FROM exam_entries),
+b AS (SELECT * FROM (VALUES {_INCOME_CODES}) AS b(code, label, ordem))
+SELECT t.code, coalesce(b.label, 'Nao respondeu') AS label, CAST(coalesce(b.ordem, 16) AS BIGINT) AS ordem,
+       count(*) AS n_rows
+FROM t LEFT JOIN b ON t.code = b.code GROUP BY 1, 2, 3
+"""
+
+SCHOOL_CODES_SQL = f"""
+SELECT code, CASE code WHEN 1 THEN 'Nao respondeu' WHEN 2 THEN 'Publica' WHEN 3 THEN 'Privada'
+                  ELSE 'Nao respondeu' END AS label, count(*) AS n_rows
+FROM (SELECT {bigint_sql('TP_ESCOLA')} AS code FROM exam_entries) AS t GROUP BY 1, 2
+"""
+
+INTERNET_CODES_SQL = f"""
+SELECT code, CASE code WHEN 'A' THEN 'Sim' WHEN 'B' THEN 'Nao' ELSE 'Nao respondeu' END AS label,
+       count(*) AS n_rows
+FROM (SELECT {text_sql('Q025')} AS code FROM exam_entries) AS t GROUP BY 1, 2
+"""

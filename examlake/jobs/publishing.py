@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import publishing as plan
 from ..plans.curation import curate_entries
 from ..session import work_dir
-from ..sources.published import read_published
+from ..sources.published import partition_scan, read_published
 from ..sources.tables import entries, files, states
 from .audits import LATEST_ENTRY_PER_CANDIDATE_SQL
 from .ingest import CURATE_ENTRIES_SQL
@@ -47,6 +47,15 @@ def publish_exam_table(
     return plan.read_registered(spark, result.table)
 
 
+def published_state_rows(
+    spark: SparkSession, data_dir: str, uf: str = "SE", path: str | None = None
+) -> DataFrame:
+    """Publish the deliveries, then read one state's rows from its partition only."""
+    target = path or work_dir(spark, "exam_table")
+    plan.publish_exam_table(spark, entries(spark, data_dir), target, DEFAULT_DATABASE, DEFAULT_TABLE)
+    return partition_scan(read_published(spark, target), uf)
+
+
 def refresh_state_partitions(spark: SparkSession, data_dir: str, path: str, table: str | None = None) -> DataFrame:
     """Republish, in the store at ``path``, only the states found in the deliveries.
 
@@ -86,3 +95,5 @@ INCREMENTAL_PUBLISH_SQL = CURATE_ENTRIES_SQL.replace(
 UPSERT_LATEST_ENTRIES_SQL = CURATE_ENTRIES_SQL.replace(
     "SELECT NU_ANO AS ano,", "SELECT NU_INSCRICAO AS inscricao, NU_ANO AS ano,"
 ).replace(" FROM exam_entries)", f" FROM ({LATEST_ENTRY_PER_CANDIDATE_SQL}) AS latest)", 1)
+
+PUBLISHED_STATE_ROWS_SQL = f"SELECT * FROM ({CURATE_ENTRIES_SQL}) AS c WHERE uf = 'SE'"

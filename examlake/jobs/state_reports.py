@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.codes import DEFAULT_STATE
+from ..functions.codes import DEFAULT_STATE, DISPLAY_NAMES
+from ..operators.grouping import alias_columns
 from ..plans import state_reports as plan
+from ..sources.published import column_scan
 from ..sources.tables import published
 
 
@@ -67,6 +69,21 @@ def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.list_states(published(spark, data_dir))
 
 
+def municipality_means_in_state(spark: SparkSession, data_dir: str, uf: str = DEFAULT_STATE) -> DataFrame:
+    """Candidates and mean overall score per municipality name of one state."""
+    return plan.municipality_means_in_state(published(spark, data_dir), uf)
+
+
+def national_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six columns the national comparison reads, for every row."""
+    return column_scan(published(spark, data_dir))
+
+
+def school_report_display(spark: SparkSession, data_dir: str, uf: str = DEFAULT_STATE) -> DataFrame:
+    """The school report with display column names."""
+    return alias_columns(plan.school_report(published(spark, data_dir), uf), DISPLAY_NAMES)
+
+
 def mean_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and mean overall score per state, no minimum size."""
     return plan.mean_by_state(published(spark, data_dir))
@@ -145,3 +162,19 @@ MEAN_BY_STATE_SQL = """
 SELECT uf, count(*) AS candidatos, avg(media_geral) AS media_geral
 FROM exam_published WHERE uf IS NOT NULL GROUP BY uf
 """
+
+MUNICIPALITY_MEANS_IN_STATE_SQL = """
+SELECT municipio, count(*) AS candidatos, avg(media_geral) AS media_geral
+FROM exam_published WHERE uf = 'SE' AND municipio IS NOT NULL GROUP BY municipio
+"""
+
+NATIONAL_COLUMNS_SQL = """
+SELECT uf, media_geral, tipo_escola, faixa_renda, faixa_renda_ordem, internet FROM exam_published
+"""
+
+SCHOOL_REPORT_DISPLAY_SQL = """
+SELECT tipo_escola AS "Tipo", avg(media_geral) AS "Média Geral"
+FROM exam_published
+WHERE uf = 'SE' AND tipo_escola IN ('Publica', 'Privada')
+GROUP BY tipo_escola ORDER BY tipo_escola
+"""

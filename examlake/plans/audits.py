@@ -35,6 +35,7 @@ from ..functions.parsing import (
     parse_integral,
     parse_text,
 )
+from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
 from ..operators.joins import sized_broadcast
 from ..operators.ranking import top_k
@@ -302,3 +303,34 @@ def unknown_state_entries(raw: DataFrame, states: DataFrame) -> DataFrame:
     return unknown.groupBy(F.col("SG_UF_PROVA").alias("uf_delivered")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("NU_INSCRICAO").alias("registrations")
     )
+
+
+def decoding_report(raw: DataFrame, code: Column, label: Column, ordinal: Column | None = None) -> DataFrame:
+    """Rows per delivered code with the label (and ordinal) it decodes to.
+
+    Shows how every delivered spelling of a code, including null, unlisted
+    and lower-case ones, is decoded by curation.
+    """
+    keys = [code.alias("code"), label.alias("label")]
+    if ordinal is not None:
+        keys.append(ordinal.alias("ordem"))
+    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def income_codes(raw: DataFrame) -> DataFrame:
+    """Delivered household income codes, their band label and band position."""
+    code = parse_text(F.col("Q006"))
+    label = decode_income(code)
+    return decoding_report(raw, code, label, label_ordinal(label))
+
+
+def school_codes(raw: DataFrame) -> DataFrame:
+    """Delivered school type codes (as parsed numbers) and their labels."""
+    code = parse_integral(F.col("TP_ESCOLA"), name="TP_ESCOLA")
+    return decoding_report(raw, code, decode_school(code))
+
+
+def internet_codes(raw: DataFrame) -> DataFrame:
+    """Delivered home internet codes and their labels."""
+    code = parse_text(F.col("Q025"))
+    return decoding_report(raw, code, decode_internet(code))

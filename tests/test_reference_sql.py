@@ -21,6 +21,12 @@ CASES = [
     (state_reports.state_position, state_reports.STATE_POSITION_SQL, False),
     (state_reports.list_states, state_reports.LIST_STATES_SQL, True),
     (state_reports.mean_by_state, state_reports.MEAN_BY_STATE_SQL, False),
+    (state_reports.municipality_means_in_state, state_reports.MUNICIPALITY_MEANS_IN_STATE_SQL, False),
+    (state_reports.national_columns, state_reports.NATIONAL_COLUMNS_SQL, False),
+    (state_reports.school_report_display, state_reports.SCHOOL_REPORT_DISPLAY_SQL, True),
+    (audits.income_codes, audits.INCOME_CODES_SQL, False),
+    (audits.school_codes, audits.SCHOOL_CODES_SQL, False),
+    (audits.internet_codes, audits.INTERNET_CODES_SQL, False),
     (national_reports.national_summary, national_reports.NATIONAL_SUMMARY_SQL, False),
     (national_reports.summary_by_state, national_reports.SUMMARY_BY_STATE_SQL, False),
     (national_reports.school_gap_by_state, national_reports.SCHOOL_GAP_BY_STATE_SQL, False),
