@@ -1,9 +1,12 @@
-"""One-pass summaries for profiling very large tables: distinct counts,
-heavy groups and Bernoulli samples."""
+"""Summaries for profiling very large tables: distinct counts, heavy groups
+and Bernoulli samples, each computed without gathering a group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,22 +27,17 @@ def approximate_distinct(
 def heavy_groups(df: DataFrame, keys, share: float, name: str = "candidatos_aprox") -> DataFrame:
     """Groups of ``keys`` (all non-null) holding at least ``share`` of all rows.
 
-    One scan computes both the group counts and the table total, as two
-    grouping sets of one aggregation; counts are partial-aggregated in every
-    task, so a hot group costs one row per task. The total is then attached
-    to the group counts, whose number does not grow with the rows.
+    Group counts are partial-aggregated in every task, so a hot group costs
+    one row per task. The table total enters the filter as a scalar
+    subquery, a count that reads no column data, so no step gathers the
+    groups in one task.
     """
     keys = list(keys)
-    level = F.grouping_id(*keys).alias("_level")
-    counted = df.groupingSets([keys, []], *keys).agg(F.count(F.lit(1)).alias(name), level)
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("_level") > F.lit(0), F.col(name))).over(everything)
-    with_total = counted.withColumn("_total", total)
-    non_null = [F.col(k).isNotNull() for k in keys]
-    keep = (F.col("_level") == F.lit(0)) & (F.col(name) >= F.lit(float(share)) * F.col("_total"))
-    for cond in non_null:
-        keep = keep & cond
-    return with_total.where(keep).select(*keys, name)
+    total = df.select(F.count(F.lit(1)).alias("n")).scalar()
+    counts = df.where(reduce(and_, [F.col(k).isNotNull() for k in keys])).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(name)
+    )
+    return counts.where(F.col(name) >= F.lit(float(share)) * total)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
-from ..operators.joins import sized_broadcast
 from ..sources.delivery import require_columns, typed_entries
 from .audits import latest_entry_per_candidate, quarantine_bad_entries
 from .curation import (
@@ -232,9 +231,11 @@ def incremental_publish(
             batch = [r.file_id for r in pending.orderBy("received_at", "file_id").limit(files_per_batch).collect()]
             if not batch:
                 break
-            ids = spark.createDataFrame([(i,) for i in batch], "file_id bigint")
-            rows = raw.join(sized_broadcast(ids), "file_id", "left_semi")
+            # The batch's ids are a short literal list, pushed into the scan so
+            # that row groups of other files are skipped by their statistics.
+            rows = raw.where(F.col("file_id").isin(*batch))
             curated = curate_entries(rows, keep=("file_id",))
+            ids = spark.createDataFrame([(i,) for i in batch], "file_id bigint")
             write_partitioned(
                 rebalance_by_state(curated), path, mode="overwrite", overwrite="dynamic", by=(PARTITION_COLUMN, "file_id")
             )
