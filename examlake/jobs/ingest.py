@@ -42,7 +42,7 @@ def funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- SQL statements of the results ------------------------------------------
 
 TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
 

@@ -8,7 +8,7 @@ from examlake.jobs import audits, distributions, ingest, national_reports, state
 
 from .compare import assert_same_rows, duckdb_result
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL statement of its result, whether row order is part of the result)
 CASES = [
     (state_reports.state_partition_rows, state_reports.STATE_PARTITION_ROWS_SQL, False),
     (state_reports.state_summary, state_reports.STATE_SUMMARY_SQL, False),
