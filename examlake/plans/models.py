@@ -4,7 +4,7 @@
   sufficient statistics: one aggregation computes the cross-products of the
   design matrix, and only that 4 x 4 system is solved.
 * A logistic classifier of scores reaching 600, trained with Spark ML and
-  scored on a held-out share of the rows.
+  scored on a held-out share of the rows; the model is saved for reuse.
 * Score profiles found by k-means (Spark ML) and described by size and state.
 * A Poisson bootstrap of the private-minus-public gap per state: each row
   gets an independent Poisson(1) weight per replicate, and the weighted sums
@@ -15,9 +15,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_SCORES, HAS_INTERNET, INCOME_NOT_ANSWERED_ORDINAL, NO_INTERNET, PRIVATE, PUBLIC
 from ..operators.joins import sized_broadcast
+from ..session import work_dir
 
 LINEAR_TERMS = ("intercept", "renda_ordem", "escola_privada", "internet_sim")
 
@@ -82,8 +83,24 @@ def score_linear_model(published: DataFrame) -> DataFrame:
 CLASSIFIER_CATEGORIES = ("uf", "tipo_escola", "internet", "escolaridade_pai", "escolaridade_mae")
 
 
+def _saved(model, loader, path: str):
+    """``model`` written to ``path`` and loaded back.
+
+    The loaded model carries no training summary, so scoring with it never
+    ships the training session to the executors, and the model stays on
+    shared storage for later scoring.
+    """
+    model.write().overwrite().save(path)
+    return loader.load(path)
+
+
 def high_score_classifier(
-    published: DataFrame, threshold: float = 600.0, test_fraction: float = 0.2, seed: int = 42, max_iter: int = 30
+    published: DataFrame,
+    threshold: float = 600.0,
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    max_iter: int = 30,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Train a logistic classifier of ``media_geral >= threshold`` and report held-out quality.
 
@@ -108,7 +125,8 @@ def high_score_classifier(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
         ]
     )
-    model = pipeline.fit(train)
+    path = model_path or work_dir(published.sparkSession, "score_classifier")
+    model = _saved(pipeline.fit(train), PipelineModel, path)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     quality = scored.agg(
@@ -141,7 +159,9 @@ def high_score_classifier(
 PROFILE_CENTER_NAMES = ("centro_cn", "centro_ch", "centro_lc", "centro_mt", "centro_redacao")
 
 
-def kmeans_score_profiles(published: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20) -> DataFrame:
+def kmeans_score_profiles(
+    published: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20, model_path: str | None = None
+) -> DataFrame:
     """Candidate profiles from k-means on the five test scores.
 
     Profiles are numbered by the mean of their centre, lowest first. One row
@@ -150,7 +170,9 @@ def kmeans_score_profiles(published: DataFrame, k: int = 5, seed: int = 42, max_
     """
     rows = published.select("uf", *CURATED_SCORES)
     features = VectorAssembler(inputCols=list(CURATED_SCORES), outputCol="features").transform(rows)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    path = model_path or work_dir(published.sparkSession, "score_profiles")
+    model = _saved(fitted, KMeansModel, path)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     order = sorted(range(len(centers)), key=lambda i: (sum(centers[i]) / len(centers[i]), i))
     spark = published.sparkSession

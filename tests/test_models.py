@@ -84,3 +84,12 @@ def test_dashboard_agrees_with_single_reports(spark, mid_dir):
     vs = state_reports.state_vs_national(spark, mid_dir, "SP").first()
     assert math.isclose(national["media_nacional"], vs.media_nacional, rel_tol=1e-9)
     assert len(section("school")) == 2 and len(section("internet")) == 2
+
+
+def test_models_run_after_an_observed_write(spark, small_dir, scratch):
+    from examlake.jobs import publishing
+
+    publishing.publish_exam_table(spark, small_dir, path=f"{scratch}/published").count()
+    metrics = {r.metric for r in models.high_score_classifier(spark, small_dir).collect()}
+    assert metrics == {"rows_train", "rows_test", "accuracy", "majority_baseline", "auc"}
+    assert models.kmeans_score_profiles(spark, small_dir, k=3).count() > 0
