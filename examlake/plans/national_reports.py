@@ -220,29 +220,24 @@ def school_income_rollup(published: DataFrame) -> DataFrame:
     """Counts and means at three levels: state by school type, state, and nation.
 
     The raw rows are aggregated once per (state, school type), null state
-    included; the state and national levels are sums over that small table.
+    included; every row of that small table is then exploded into the levels
+    it belongs to and summed, so the table is scanned once.
     """
     base = published.groupBy("uf", "tipo_escola").agg(
-        F.count(F.lit(1)).alias("candidatos"), F.sum("media_geral").alias("_soma")
-    )
-    pairs = base.where(F.col("uf").isNotNull()).select(
-        F.lit("uf_escola").alias("level"), "uf", "tipo_escola", "candidatos", "_soma"
+        F.count(F.lit(1)).alias("_n"), F.sum("media_geral").alias("_soma")
     )
-    states = (
-        base.where(F.col("uf").isNotNull())
-        .groupBy("uf")
-        .agg(F.sum("candidatos").alias("candidatos"), F.sum("_soma").alias("_soma"))
-        .select(F.lit("uf").alias("level"), "uf", F.lit(None).cast("string").alias("tipo_escola"), "candidatos", "_soma")
+    known = F.col("uf").isNotNull()
+    none = F.lit(None).cast("string")
+    levels = F.array(
+        F.when(known, F.struct(F.lit("uf_escola").alias("level"), F.col("uf").alias("uf"), F.col("tipo_escola").alias("tipo_escola"))),
+        F.when(known, F.struct(F.lit("uf").alias("level"), F.col("uf").alias("uf"), none.alias("tipo_escola"))),
+        F.struct(F.lit("total").alias("level"), none.alias("uf"), none.alias("tipo_escola")),
     )
-    total = base.agg(F.sum("candidatos").alias("candidatos"), F.sum("_soma").alias("_soma")).select(
-        F.lit("total").alias("level"),
-        F.lit(None).cast("string").alias("uf"),
-        F.lit(None).cast("string").alias("tipo_escola"),
-        F.coalesce(F.col("candidatos"), F.lit(0).cast("bigint")).alias("candidatos"),
-        "_soma",
+    exploded = base.select("_n", "_soma", F.explode(levels).alias("_k")).where(F.col("_k").isNotNull())
+    summed = exploded.groupBy("_k.level", "_k.uf", "_k.tipo_escola").agg(
+        F.sum("_n").alias("candidatos"), F.sum("_soma").alias("_soma")
     )
-    levels = pairs.unionByName(states).unionByName(total)
-    return levels.select(
+    return summed.select(
         "level", "uf", "tipo_escola", "candidatos", (F.col("_soma") / F.col("candidatos")).alias("media_geral")
     )
 
@@ -292,29 +287,34 @@ def region_summary(published: DataFrame, states: DataFrame) -> DataFrame:
 def national_category_means(published: DataFrame) -> DataFrame:
     """National school, income and internet reports stacked in one result.
 
-    The raw rows are aggregated once per (school, internet, income band); the
-    three dimensions are re-aggregated from that cube of at most a few
-    hundred rows.
+    The raw rows are aggregated once per (school, internet, income band); each
+    row of that cube of at most a few hundred rows is exploded into the
+    dimensions it counts in and summed, so the table is scanned once.
     """
     cube = published.groupBy("tipo_escola", "internet", "faixa_renda", "faixa_renda_ordem").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("media_geral").alias("_soma")
     )
-
-    def dimension(name: str, label: Column, ordem: Column, keep: Column) -> DataFrame:
-        return (
-            cube.where(keep)
-            .groupBy(F.lit(name).alias("dimension"), label.alias("label"), ordem.alias("ordem"))
-            .agg(F.sum("_n").alias("candidatos"), F.sum("_soma").alias("_soma"))
-        )
-
     none = F.lit(None).cast("bigint")
-    parts = [
-        dimension("tipo_escola", F.col("tipo_escola"), none, F.col("tipo_escola").isin(PUBLIC, PRIVATE)),
-        dimension("internet", F.col("internet"), none, F.col("internet").isin(HAS_INTERNET, NO_INTERNET)),
-        dimension("faixa_renda", F.col("faixa_renda"), F.col("faixa_renda_ordem"), F.lit(True)),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.select(
+    dimensions = F.array(
+        F.when(
+            F.col("tipo_escola").isin(PUBLIC, PRIVATE),
+            F.struct(F.lit("tipo_escola").alias("dimension"), F.col("tipo_escola").alias("label"), none.alias("ordem")),
+        ),
+        F.when(
+            F.col("internet").isin(HAS_INTERNET, NO_INTERNET),
+            F.struct(F.lit("internet").alias("dimension"), F.col("internet").alias("label"), none.alias("ordem")),
+        ),
+        F.struct(
+            F.lit("faixa_renda").alias("dimension"),
+            F.col("faixa_renda").alias("label"),
+            F.col("faixa_renda_ordem").alias("ordem"),
+        ),
+    )
+    exploded = cube.select("_n", "_soma", F.explode(dimensions).alias("_d")).where(F.col("_d").isNotNull())
+    summed = exploded.groupBy("_d.dimension", "_d.label", "_d.ordem").agg(
+        F.sum("_n").alias("candidatos"), F.sum("_soma").alias("_soma")
+    )
+    return summed.select(
         "dimension", "label", "ordem", "candidatos", (F.col("_soma") / F.col("candidatos")).alias("media_geral")
     )
 
