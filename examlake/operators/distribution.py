@@ -40,8 +40,8 @@ def running_counts(df: DataFrame, groups, value: str, partitions: int | None = N
     """Distinct (groups, value) pairs with their count and rank position.
 
     Columns: the groups, ``value``, ``_c`` (rows with this value), ``_before``
-    (rows of the group with a smaller value) and ``_n`` (rows of the group).
-    Null values are left out.
+    (rows of the group with a smaller value), ``_n`` (rows of the group) and
+    ``_p`` (the range partition that ranked the pair). Null values are left out.
     """
     groups = list(groups)
     spark = df.sparkSession
@@ -65,7 +65,7 @@ def running_counts(df: DataFrame, groups, value: str, partitions: int | None = N
     local = ordered.withColumn("_local", F.coalesce(F.sum("_c").over(inside), F.lit(0).cast("bigint")))
     joined = local.join(sized_broadcast(offsets), ["_p", *groups], "inner")
     return joined.select(
-        *groups, value, "_c", (F.col("_offset") + F.col("_local")).alias("_before"), "_n"
+        *groups, value, "_c", (F.col("_offset") + F.col("_local")).alias("_before"), "_n", "_p"
     )
 
 

@@ -37,14 +37,14 @@ def _skewed(spark):
 def test_running_counts_split_a_hot_group(spark):
     rows, df = _skewed(spark)
     ranked = running_counts(df, ["g"], "v", partitions=16)
-    hot_parts = ranked.where("g = 'HOT'").select(F.spark_partition_id()).distinct().count()
+    hot_parts = ranked.where("g = 'HOT'").select("_p").distinct().count()
     got = {(r.g, r.v): (r._c, r._before, r._n) for r in ranked.collect()}
     for (g, v), (c, before, n) in got.items():
         group = [x for k, x in rows if k == g]
         assert c == sum(1 for x in group if x == v)
         assert before == sum(1 for x in group if x < v)
         assert n == len(group)
-    assert hot_parts >= 1
+    assert hot_parts >= 4  # the hot group's values are ranked by several tasks
 
 
 def test_quantiles_and_gini_match_brute_force(spark):
