@@ -28,7 +28,9 @@ REPORTS = {
     name: getattr(module, name)
     for module in (state_reports, national_reports, distributions, audits, ingest, models)
     for name, member in inspect.getmembers(module, inspect.isfunction)
-    if member.__module__ == module.__name__ and not name.startswith("_")
+    if member.__module__ == module.__name__
+    and not name.startswith("_")
+    and next(iter(inspect.signature(member).parameters), None) == "spark"
 }
 
 

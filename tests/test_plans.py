@@ -58,3 +58,26 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark, small_dir):
     df.collect()
     plan = _plan(df)
     assert plan.count("HashAggregate") >= 2 and "partial_" in plan
+
+
+def test_delivered_csv_scan_prunes_extra_columns(spark, scratch):
+    import datetime as dt
+    import os
+
+    from examlake.plans.curation import curate_entries
+    from examlake.sources.delivery import read_delivery_files
+
+    # A made-up delivery with an extra answer-sheet column that nothing reads.
+    header = (
+        "NU_INSCRICAO;TX_RESPOSTAS_CN;NU_ANO;TP_ESCOLA;NO_MUNICIPIO_PROVA;SG_UF_PROVA;TP_PRESENCA_CN;"
+        "TP_PRESENCA_CH;TP_PRESENCA_LC;TP_PRESENCA_MT;NU_NOTA_CN;NU_NOTA_CH;NU_NOTA_LC;NU_NOTA_MT;"
+        "NU_NOTA_REDACAO;Q001;Q002;Q006;Q025"
+    )
+    path = os.path.join(scratch, "lote_9.csv")
+    with open(path, "wb") as handle:
+        handle.write((header + "\n1;ABCDE;2023;2;Aracaju;SE;1;1;1;1;500;500;500;500;500;B;B;C;A\n").encode("iso-8859-1"))
+    raw = read_delivery_files(spark, [(9, "file://" + path, header, dt.datetime(2024, 1, 1))])
+    curated = curate_entries(raw)
+    text = _formatted(curated)
+    assert "TX_RESPOSTAS_CN" not in text.split("ReadSchema:")[1].split("\n")[0]
+    assert curated.count() == 1
