@@ -19,6 +19,7 @@ from ..functions.codes import (
     ACCEPTED_ENCODINGS,
     ELIMINATED,
     INCOME_BANDS,
+    NULL_TOKENS,
     INTERNET_ACCESS,
     PRESENCE_COLUMNS,
     PRESENT,
@@ -29,8 +30,6 @@ from ..functions.codes import (
     TESTS,
 )
 from ..functions.parsing import (
-    is_bad_number,
-    is_fractional_code,
     parse_double,
     parse_integral,
     parse_text,
@@ -230,52 +229,73 @@ def _listed(c: Column, codes) -> Column:
     return c.isin(*list(codes))
 
 
-def row_reasons() -> Column:
-    """Why a raw row cannot be used as delivered, apart from its state code.
+NUMERIC_FIELDS = ("NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS, *SCORE_COLUMNS)
+INTEGRAL_FIELDS = ("NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS)
 
-    An array listing, once each and sorted, ``bad_number``,
-    ``score_out_of_range`` and ``unlisted_code``; empty for a clean row.
+
+def with_row_reasons(raw: DataFrame) -> DataFrame:
+    """``raw`` plus ``_row_reasons``: why a row cannot be used as delivered,
+    apart from its state code.
+
+    The array lists, once each and sorted, ``bad_number``,
+    ``score_out_of_range`` and ``unlisted_code``; it is empty for a clean row.
+    Each numeric field is trimmed and read as a number once, in a projection
+    of its own, and every check reads those columns.
     """
-    numeric = ["NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS, *SCORE_COLUMNS]
-    integral = ["NU_ANO", "TP_ESCOLA", *PRESENCE_COLUMNS]
-    bad_number = reduce(or_, [is_bad_number(F.col(c)) for c in numeric]) | reduce(
-        or_, [is_fractional_code(F.col(c)) for c in integral]
+    parsed = raw.select(
+        "*",
+        *[F.trim(F.col(c)).alias(f"_t_{c}") for c in NUMERIC_FIELDS],
+        *[F.trim(F.col(c)).try_cast("double").alias(f"_d_{c}") for c in NUMERIC_FIELDS],
     )
-    scores = [parse_double(F.col(c), strict=False) for c in SCORE_COLUMNS]
-    out_of_range = reduce(
-        or_, [F.coalesce((v < F.lit(0.0)) | (v > F.lit(1000.0)), F.lit(False)) for v in scores]
+
+    def number(c: str) -> Column:
+        return F.nanvl(F.col(f"_d_{c}"), F.lit(None).cast("double"))
+
+    def whole(c: str) -> Column:
+        return F.when(number(c) == F.rint(number(c)), number(c).cast("bigint"))
+
+    not_a_number = [
+        ~F.col(f"_t_{c}").isin(*NULL_TOKENS) & F.col(f"_d_{c}").isNull() for c in NUMERIC_FIELDS
+    ]
+    fractional = [number(c) != F.rint(number(c)) for c in INTEGRAL_FIELDS]
+    bad_number = F.coalesce(reduce(or_, not_a_number + fractional), F.lit(False))
+    out_of_range = F.coalesce(
+        reduce(or_, [(number(c) < F.lit(0.0)) | (number(c) > F.lit(1000.0)) for c in SCORE_COLUMNS]),
+        F.lit(False),
     )
     income = parse_text(F.col("Q006"))
     internet = parse_text(F.col("Q025"))
-    school = parse_integral(F.col("TP_ESCOLA"), strict=False)
+    school = whole("TP_ESCOLA")
     unlisted_parts = [
         income.isNotNull() & ~_listed(income, [c for c, _ in INCOME_BANDS]),
         internet.isNotNull() & ~_listed(internet, [c for c, _ in INTERNET_ACCESS]),
         school.isNotNull() & ~_listed(school, [c for c, _ in SCHOOL_TYPES]),
     ]
     for column in PRESENCE_COLUMNS:
-        flag = parse_integral(F.col(column), strict=False)
+        flag = whole(column)
         unlisted_parts.append(flag.isNotNull() & ~_listed(flag, [ABSENT, PRESENT, ELIMINATED]))
     unlisted = F.coalesce(reduce(or_, unlisted_parts), F.lit(False))
-    return F.array_compact(
+    reasons = F.array_compact(
         F.array(
             F.when(bad_number, F.lit("bad_number")),
             F.when(out_of_range, F.lit("score_out_of_range")),
             F.when(unlisted, F.lit("unlisted_code")),
         )
     )
+    temporary = [f"_t_{c}" for c in NUMERIC_FIELDS] + [f"_d_{c}" for c in NUMERIC_FIELDS]
+    return parsed.withColumn("_row_reasons", reasons).drop(*temporary)
 
 
 def with_problems(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Raw rows with a ``reasons`` column (empty for clean rows).
 
-    The row-level reasons are computed once, in a projection below the join
+    The row-level reasons are computed once, in projections below the join
     to the state list; the state list is broadcast after a size check, so the
     hot states of the raw table are matched inside the scan tasks without a
     shuffle, and only the small state reason is merged in after the join.
     """
     known = states.select(F.col("uf").alias("_known_uf")).distinct()
-    checked = raw.withColumn("_row_reasons", row_reasons())
+    checked = with_row_reasons(raw)
     joined = checked.join(sized_broadcast(known), F.col("SG_UF_PROVA") == F.col("_known_uf"), "left")
     state = F.when(F.col("_known_uf").isNull(), F.array(F.lit("unknown_state"))).otherwise(
         F.array().cast("array<string>")
