@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from examlake.jobs import audits, distributions, ingest, national_reports, state_reports
 
 from .compare import assert_same_rows, duckdb_result
+from .conftest import data_root
 
 # (job, SQL statement of its result, whether row order is part of the result)
 CASES = [
@@ -75,6 +78,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, mid_dir, job, sql, ordered):
-    assert_same_rows(job(spark, mid_dir), duckdb_result(mid_dir, sql), ordered=ordered)
+def test_job_matches_sql(spark, folder, job, sql, ordered):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same_rows(job(spark, data_dir), duckdb_result(data_dir, sql), ordered=ordered)
