@@ -324,12 +324,32 @@ def _snapshot_path(path: str, number: int) -> str:
     return f"{path.rstrip('/')}/v={number:08d}"
 
 
-def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) -> DataFrame | None:
-    """The newest committed snapshot of the keyed table at ``path``, or None."""
+def write_snapshot(df: DataFrame, path: str, number: int) -> None:
+    """Write ``df`` as snapshot ``number`` of the table at ``path``, then log it.
+
+    Readers take the newest logged snapshot, so they never see a snapshot
+    that is still being written; rewriting an unlogged or replayed snapshot
+    number replaces it whole.
+    """
+    df.write.mode("overwrite").parquet(_snapshot_path(path, number))
+    spark = df.sparkSession
+    log_row = spark.createDataFrame([(number,)], "version bigint").withColumn("committed_at", F.current_timestamp())
+    log_row.write.mode("append").parquet(_snapshot_log(path))
+
+
+def read_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+    """The newest logged snapshot of the table at ``path``, or None."""
     number = _latest_snapshot(spark, path)
     if number is None:
         return None
-    df = spark.read.schema(KEYED_DDL).parquet(_snapshot_path(path, number))
+    return spark.read.schema(ddl).parquet(_snapshot_path(path, number))
+
+
+def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) -> DataFrame | None:
+    """The newest committed snapshot of the keyed table at ``path``, or None."""
+    df = read_snapshot(spark, path, KEYED_DDL)
+    if df is None:
+        return None
     return df if include_deleted else df.where(~F.col("deleted"))
 
 
@@ -349,9 +369,7 @@ def upsert_latest(spark: SparkSession, raw: DataFrame, path: str, number: int |
     current = read_keyed(spark, path, include_deleted=True)
     merged = merge_latest(current, keyed_versions(raw))
     number = number if number is not None else (latest or 0) + 1
-    merged.write.mode("overwrite").parquet(_snapshot_path(path, number))
-    log_row = spark.createDataFrame([(number,)], "version bigint").withColumn("committed_at", F.current_timestamp())
-    log_row.write.mode("append").parquet(_snapshot_log(path))
+    write_snapshot(merged, path, number)
     return number
 
 
