@@ -1,9 +1,11 @@
 """Curation of raw deliveries and the ingest funnel.
 
 Curation keeps candidates present at all four tests with all five scores,
-derives the rounded overall mean and decodes the questionnaire answers. It is
-one filter and one projection over the typed rows: no shuffle, so it runs at
-scan speed and can be fused into any downstream job.
+derives the rounded overall mean and decodes the questionnaire answers. From
+raw text it is one filter on small text predicates followed by one parsing
+and decoding projection of the kept rows: no shuffle, so it runs at scan
+speed and fuses into any downstream job. The funnel counts come from the
+same text predicates, without parsing.
 """
 
 from __future__ import annotations
