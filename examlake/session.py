@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on. Adaptive execution re-plans
 # shuffles at run time (coalescing small partitions, splitting skewed ones);
-# timestamps are read and written in UTC.
+# timestamps are read and written in UTC; checkpoint files are removed once
+# the data they hold is no longer referenced.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
