@@ -36,7 +36,7 @@ from ..functions.parsing import (
 )
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
-from ..operators.joins import sized_broadcast
+from ..operators.joins import BROADCAST_MAX_ROWS, sized_broadcast
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
@@ -107,14 +107,30 @@ def earliest_entry_per_candidate(raw: DataFrame) -> DataFrame:
     return earliest.select(*RAW_COLUMNS)
 
 
-def duplicate_registrations(raw: DataFrame) -> DataFrame:
+def duplicate_registrations(raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Registrations delivered more than once, with rows, versions and files.
 
-    Identical lines are collapsed first (a partial aggregate on every column,
-    null equal to null), then each registration's distinct versions are
-    counted; both steps reduce inside the scan tasks before shuffling.
+    Rows are first counted per registration, a partial aggregate that
+    shuffles one small row per registration and task. When the repeated
+    registrations are few enough to broadcast (their number is checked), only
+    their rows are taken further, matched inside the scan tasks; otherwise
+    every row is. Identical lines are then collapsed (a partial aggregate on
+    every column, null equal to null) and each registration's distinct
+    versions counted; no step gathers a hot registration's rows in one task.
     """
-    distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        raw.groupBy("NU_INSCRICAO")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(1))
+        .select("NU_INSCRICAO")
+        .cache()
+    )
+    if repeated.count() <= max_broadcast_rows:
+        rows = raw.join(F.broadcast(repeated), "NU_INSCRICAO", "left_semi")
+    else:
+        repeated.unpersist()
+        rows = raw
+    distinct_rows = rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy("NU_INSCRICAO").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("versions"),
