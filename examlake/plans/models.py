@@ -84,13 +84,13 @@ CLASSIFIER_CATEGORIES = ("uf", "tipo_escola", "internet", "escolaridade_pai", "e
 
 
 def _saved(model, loader, path: str):
-    """``model`` written to ``path`` and loaded back.
+    """``model`` written to ``path`` (which must not exist yet) and loaded back.
 
     The loaded model carries no training summary, so scoring with it never
     ships the training session to the executors, and the model stays on
     shared storage for later scoring.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return loader.load(path)
 
 
