@@ -137,9 +137,9 @@ def publish_exam_table(
     """The batch job: read deliveries by name, curate, publish, register.
 
     The funnel counts are observed during the single write pass, so no extra
-    scan is needed to audit the run. With ``quarantine_path`` and ``states``
-    the rows that cannot be used as delivered are also written apart, with
-    their reasons.
+    scan is needed to audit the run. With ``quarantine_path`` (a folder that
+    must not exist yet) and ``states`` the rows that cannot be used as
+    delivered are also written apart, with their reasons.
     """
     require_columns(raw, SOURCE_COLUMN_NAMES, "delivery")
     funnel = Observation("ingest_funnel")
@@ -150,7 +150,7 @@ def publish_exam_table(
     counts = funnel.get
     name = register_table(spark, database, table, path)
     if quarantine_path is not None and states is not None:
-        quarantine_bad_entries(raw, states).write.mode("overwrite").parquet(quarantine_path)
+        quarantine_bad_entries(raw, states).write.mode("errorifexists").parquet(quarantine_path)
     return PublishResult(
         path=path,
         table=name,

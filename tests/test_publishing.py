@@ -97,3 +97,15 @@ def test_upsert_keeps_latest_version_in_any_merge_order(spark, scratch):
         got = sorted((r.inscricao, r.nota_matematica) for r in publishing.keyed_table(spark, path).collect())
         expected = expected or got
         assert got == expected == [(1, 800.0), (3, 500.0)]
+
+
+def test_publish_writes_quarantine_apart(spark, scratch):
+    states = spark.createDataFrame([("SE", "Nordeste")], "uf string, regiao string")
+    raw = raw_frame(spark, [raw_row(1), raw_row(2, SG_UF_PROVA="ZZ"), raw_row(3, NU_NOTA_CN="abc", TP_PRESENCA_CN="0")])
+    quarantine = os.path.join(scratch, "quarantine")
+    result = publishing.publish_exam_table(
+        spark, raw, os.path.join(scratch, "store"), "test_db", "with_quarantine", quarantine_path=quarantine, states=states
+    )
+    assert result.rows_complete == 2
+    got = {r.NU_INSCRICAO: r.reasons for r in spark.read.parquet(quarantine).collect()}
+    assert got == {2: ["unknown_state"], 3: ["bad_number"]}
