@@ -68,6 +68,11 @@ def quarantine_bad_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.quarantine_bad_entries(entries(spark, data_dir), states(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per delivery file and reason, with the file's rows."""
+    return plan.quarantine_summary(entries(spark, data_dir), states(spark, data_dir))
+
+
 def unknown_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per delivered state value that is not a listed state."""
     return plan.unknown_state_entries(entries(spark, data_dir), states(spark, data_dir))

@@ -52,6 +52,16 @@ def stratified_sample_by_state(spark: SparkSession, data_dir: str, fraction: flo
     """Equal-fraction sample of every state's rows."""
     return plan.stratified_sample_by_state(published(spark, data_dir), fraction, seed)
 
+def score_percentiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each state's candidates at or below every score reached."""
+    return plan.score_percentiles_by_state(published(spark, data_dir))
+
+
+def municipality_gap_by_income(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
+    """Income gradient of the overall score inside each municipality."""
+    return plan.municipality_gap_by_income(published(spark, data_dir), min_count)
+
+
 
 EXACT_QUARTILES_BY_STATE_SQL = """
 WITH r AS (
@@ -93,3 +103,34 @@ SELECT uf, count(*) AS n,
 FROM exam_published WHERE uf IS NOT NULL AND faixa_renda_ordem < 16
 GROUP BY uf
 """
+
+SCORE_PERCENTILES_BY_STATE_SQL = """
+WITH c AS (
+  SELECT uf, media_geral, count(*) AS candidatos_com_nota
+  FROM exam_published WHERE uf IS NOT NULL AND media_geral IS NOT NULL
+  GROUP BY uf, media_geral),
+r AS (
+  SELECT uf, media_geral, candidatos_com_nota,
+         sum(candidatos_com_nota) OVER (PARTITION BY uf ORDER BY media_geral
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ate_a_nota,
+         sum(candidatos_com_nota) OVER (PARTITION BY uf) AS candidatos
+  FROM c)
+SELECT uf, media_geral, candidatos_com_nota, ate_a_nota, candidatos,
+       100.0 * ate_a_nota / candidatos AS percentil
+FROM r
+"""
+
+MUNICIPALITY_GAP_BY_INCOME_SQL = """
+WITH g AS (
+  SELECT uf, municipio, count(*) AS candidatos,
+         covar_pop(faixa_renda_ordem, media_geral) AS cxy,
+         var_pop(faixa_renda_ordem) AS vx, var_pop(media_geral) AS vy,
+         corr(faixa_renda_ordem, media_geral) AS r
+  FROM exam_published
+  WHERE uf IS NOT NULL AND municipio IS NOT NULL AND faixa_renda_ordem < 16
+  GROUP BY uf, municipio)
+SELECT uf, municipio, candidatos,
+       CASE WHEN vx > 0 THEN cxy / vx END AS pontos_por_faixa,
+       CASE WHEN vx > 0 AND vy > 0 THEN r END AS correlacao
+FROM g WHERE candidatos >= 50
+"""

@@ -114,15 +114,18 @@ def pearson(df: DataFrame, groups, x: str, y: str, name: str = "correlacao", cou
     """Pearson correlation of ``x`` and ``y`` per group (population form).
 
     Null when a group has fewer than two rows or either variable is constant.
+    The coefficient is formed from the covariance and variances only where
+    both variances are positive, so a constant group never divides by zero.
     """
     agg = df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.corr(x, y).alias("_r"),
+        F.covar_pop(x, y).alias("_cxy"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
     )
     valid = (F.col(count_name) >= F.lit(2)) & (F.col("_vx") > F.lit(0.0)) & (F.col("_vy") > F.lit(0.0))
-    return agg.select(*groups, count_name, F.when(valid, F.col("_r")).alias(name))
+    r = F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))
+    return agg.select(*groups, count_name, F.when(valid, r).alias(name))
 
 
 def approximate_quantiles(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import (
@@ -370,3 +370,37 @@ def internet_codes(raw: DataFrame) -> DataFrame:
     """Delivered home internet codes and their labels."""
     code = parse_text(F.col("Q025"))
     return decoding_report(raw, code, decode_internet(code))
+
+
+def quarantine_summary(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """Per delivery file and reason, how many raw rows are set aside.
+
+    Columns: ``file_id``, ``motivo`` (one reason), ``linhas`` (rows of the file
+    with that reason), ``linhas_arquivo`` (rows received from the file) and
+    ``percentual`` (``linhas`` as a percentage of ``linhas_arquivo``). A row
+    with several reasons counts under each. Files without a problem row are
+    left out.
+
+    Every row is counted once in the scan tasks (the first element of its
+    exploded reasons, or its single empty explosion) so the file totals come
+    from the same pass; only (file, reason) partial counts are shuffled, and
+    the per-file total is a window over those few rows.
+    """
+    flagged = with_problems(raw, states)
+    exploded = flagged.select("file_id", F.posexplode_outer("reasons").alias("_pos", "motivo"))
+    first = F.when(F.col("_pos").isNull() | (F.col("_pos") == F.lit(0)), F.lit(1)).otherwise(F.lit(0))
+    per_reason = exploded.groupBy("file_id", "motivo").agg(
+        F.count(F.lit(1)).alias("linhas"), F.sum(first).alias("_rows")
+    )
+    in_file = Window.partitionBy("file_id")
+    return (
+        per_reason.withColumn("linhas_arquivo", F.sum("_rows").over(in_file))
+        .where(F.col("motivo").isNotNull())
+        .select(
+            "file_id",
+            "motivo",
+            "linhas",
+            "linhas_arquivo",
+            (F.lit(100.0) * F.col("linhas") / F.col("linhas_arquivo")).alias("percentual"),
+        )
+    )

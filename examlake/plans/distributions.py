@@ -70,3 +70,55 @@ def stratified_sample_by_state(published: DataFrame, fraction: float = 0.01, see
     """The same fraction of every state's rows, drawn row by row."""
     rows = non_null_keys(published, ["uf"]).select(*CURATED_COLUMNS)
     return sketches.bernoulli_sample(rows, fraction, seed)
+
+
+def score_percentiles_by_state(published: DataFrame) -> DataFrame:
+    """For every state and every overall score its candidates reached: how many
+    candidates hold that score, how many scored at or below it, and that share
+    of the state in percent (the cumulative distribution, for report cards).
+
+    Ranks come from the range-partitioned running counts, so a state holding a
+    third of all rows is ranked by many tasks.
+    """
+    rows = non_null_keys(published.select("uf", "media_geral"), ["uf"])
+    ranked = distribution.running_counts(rows, ["uf"], "media_geral")
+    at_or_below = F.col("_before") + F.col("_c")
+    return ranked.select(
+        "uf",
+        "media_geral",
+        F.col("_c").alias("candidatos_com_nota"),
+        at_or_below.alias("ate_a_nota"),
+        F.col("_n").alias("candidatos"),
+        (F.lit(100.0) * at_or_below / F.col("_n")).alias("percentil"),
+    )
+
+
+def municipality_gap_by_income(published: DataFrame, min_count: int = 50) -> DataFrame:
+    """Income gradient of the overall score inside each municipality.
+
+    Among candidates who stated an income, per (state, municipality name): the
+    least-squares slope of the overall score on the income band position
+    (points per band), the Pearson correlation, and the candidate count; only
+    municipalities with at least ``min_count`` such candidates. The slope is
+    null when every candidate sits in one band; the correlation also when all
+    scores are equal. All moments are partial aggregates, so a municipality
+    holding a third of the rows is combined inside the scan tasks.
+    """
+    rows = non_null_keys(
+        published.select("uf", "municipio", "faixa_renda_ordem", "media_geral"), ["uf", "municipio"]
+    ).where(F.col("faixa_renda_ordem") < F.lit(INCOME_NOT_ANSWERED_ORDINAL))
+    agg = rows.groupBy("uf", "municipio").agg(
+        F.count(F.lit(1)).alias("candidatos"),
+        F.covar_pop("faixa_renda_ordem", "media_geral").alias("_cxy"),
+        F.var_pop("faixa_renda_ordem").alias("_vx"),
+        F.var_pop("media_geral").alias("_vy"),
+    )
+    spread_x = F.col("_vx") > F.lit(0.0)
+    correlation = F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))
+    return agg.where(F.col("candidatos") >= F.lit(min_count)).select(
+        "uf",
+        "municipio",
+        "candidatos",
+        F.when(spread_x, F.col("_cxy") / F.col("_vx")).alias("pontos_por_faixa"),
+        F.when(spread_x & (F.col("_vy") > F.lit(0.0)), correlation).alias("correlacao"),
+    )

@@ -75,6 +75,8 @@ CASES = [
         distributions.INCOME_SCORE_CORRELATION_BY_STATE_SQL,
         False,
     ),
+    (distributions.score_percentiles_by_state, distributions.SCORE_PERCENTILES_BY_STATE_SQL, False),
+    (distributions.municipality_gap_by_income, distributions.MUNICIPALITY_GAP_BY_INCOME_SQL, False),
 ]
 
 
