@@ -27,6 +27,11 @@ def school_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.school_gap_by_state(published(spark, data_dir))
 
 
+def municipality_gap_by_school(spark: SparkSession, data_dir: str, min_each: int = 10) -> DataFrame:
+    """Private-minus-public gap inside each municipality."""
+    return plan.municipality_gap_by_school(published(spark, data_dir), min_each)
+
+
 def internet_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """With versus without home internet means and gap per state."""
     return plan.internet_gap_by_state(published(spark, data_dir))
@@ -147,6 +152,21 @@ WHERE uf IS NOT NULL AND tipo_escola IN ('Publica', 'Privada')
 GROUP BY uf
 """
 
+MUNICIPALITY_GAP_BY_SCHOOL_SQL = """
+SELECT * FROM (
+  SELECT uf, municipio,
+         count(*) FILTER (WHERE tipo_escola = 'Publica') AS n_publica,
+         avg(media_geral) FILTER (WHERE tipo_escola = 'Publica') AS media_publica,
+         count(*) FILTER (WHERE tipo_escola = 'Privada') AS n_privada,
+         avg(media_geral) FILTER (WHERE tipo_escola = 'Privada') AS media_privada,
+         avg(media_geral) FILTER (WHERE tipo_escola = 'Privada')
+           - avg(media_geral) FILTER (WHERE tipo_escola = 'Publica') AS gap
+  FROM exam_published
+  WHERE uf IS NOT NULL AND municipio IS NOT NULL AND tipo_escola IN ('Publica', 'Privada')
+  GROUP BY uf, municipio)
+WHERE n_publica >= 10 AND n_privada >= 10
+"""
+
 INTERNET_GAP_BY_STATE_SQL = """
 SELECT uf,
        count(*) FILTER (WHERE internet = 'Sim') AS n_sim,

@@ -70,6 +70,27 @@ def school_gap_by_state(published: DataFrame) -> DataFrame:
     return agg.withColumn("gap", F.col("media_privada") - F.col("media_publica"))
 
 
+def municipality_gap_by_school(published: DataFrame, min_each: int = 10) -> DataFrame:
+    """Public and private means per (state, municipality name) and the
+    private-minus-public gap, for municipalities with at least ``min_each``
+    candidates of each school type.
+
+    One partial aggregate per municipality; the size filter runs on those
+    aggregated rows, so a municipality holding a third of the rows is combined
+    inside the scan tasks.
+    """
+    rows = non_null_keys(published, ["uf", "municipio"]).where(F.col("tipo_escola").isin(PUBLIC, PRIVATE))
+    public, private = F.col("tipo_escola") == F.lit(PUBLIC), F.col("tipo_escola") == F.lit(PRIVATE)
+    agg = rows.groupBy("uf", "municipio").agg(
+        count_if(public, "n_publica"),
+        _mean_where(public).alias("media_publica"),
+        count_if(private, "n_privada"),
+        _mean_where(private).alias("media_privada"),
+    )
+    enough = (F.col("n_publica") >= F.lit(min_each)) & (F.col("n_privada") >= F.lit(min_each))
+    return agg.where(enough).withColumn("gap", F.col("media_privada") - F.col("media_publica"))
+
+
 def internet_gap_by_state(published: DataFrame) -> DataFrame:
     """Means with and without home internet per state and their gap."""
     rows = _by_state(published).where(F.col("internet").isin(HAS_INTERNET, NO_INTERNET))

@@ -1,4 +1,4 @@
-"""Quarantine summary, score percentiles and the income gradient per municipality.
+"""Quarantine summary, score percentiles, and the income and school gaps per municipality.
 
 Every registration number, place name and score below is made up for the tests.
 """
@@ -12,6 +12,7 @@ import pytest
 
 from examlake.jobs import audits as audit_jobs
 from examlake.plans import audits, distributions
+from examlake.plans.national_reports import municipality_gap_by_school
 
 from .conftest import data_root
 from .rows import raw_frame, raw_row
@@ -94,3 +95,13 @@ def test_correlation_of_a_one_candidate_state_is_null(spark):
     got = {r.uf: r.correlacao for r in distributions.income_score_correlation_by_state(df).collect()}
     assert got["AC"] is None
     assert got["SE"] == pytest.approx(1.0)
+
+
+def test_municipality_school_gap_needs_enough_of_both_types(spark):
+    schema = "uf string, municipio string, tipo_escola string, media_geral double"
+    rows = [("SE", "Ambas", "Publica", 500.0)] * 10 + [("SE", "Ambas", "Privada", 620.0)] * 10
+    rows += [("SE", "Ambas", "Nao Respondeu", 900.0)] * 5  # other school types are left out
+    rows += [("SE", "Poucas privadas", "Publica", 500.0)] * 30 + [("SE", "Poucas privadas", "Privada", 700.0)] * 9
+    rows += [(None, "Sem estado", "Publica", 500.0)] * 20 + [(None, "Sem estado", "Privada", 500.0)] * 20
+    got = municipality_gap_by_school(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.municipio, r.n_publica, r.n_privada, r.gap) for r in got] == [("Ambas", 10, 10, 120.0)]

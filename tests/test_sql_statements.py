@@ -33,6 +33,7 @@ CASES = [
     (national_reports.national_summary, national_reports.NATIONAL_SUMMARY_SQL, False),
     (national_reports.summary_by_state, national_reports.SUMMARY_BY_STATE_SQL, False),
     (national_reports.school_gap_by_state, national_reports.SCHOOL_GAP_BY_STATE_SQL, False),
+    (national_reports.municipality_gap_by_school, national_reports.MUNICIPALITY_GAP_BY_SCHOOL_SQL, False),
     (national_reports.internet_gap_by_state, national_reports.INTERNET_GAP_BY_STATE_SQL, False),
     (national_reports.income_curve_by_state, national_reports.INCOME_CURVE_BY_STATE_SQL, False),
     (national_reports.municipality_means, national_reports.MUNICIPALITY_MEANS_SQL, False),
