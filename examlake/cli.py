@@ -36,7 +36,7 @@ REPORTS = {
 
 def _parameters(args: argparse.Namespace) -> dict:
     params = {}
-    for key in ("uf", "k", "min_count", "threshold", "fraction", "seed"):
+    for key in ("uf", "k", "min_count", "min_each", "threshold", "fraction", "seed"):
         value = getattr(args, key, None)
         if value is not None:
             params[key] = value
@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--uf")
     rep.add_argument("--k", type=int)
     rep.add_argument("--min-count", dest="min_count", type=int)
+    rep.add_argument("--min-each", dest="min_each", type=int, help="smallest group on each side of a gap")
     rep.add_argument("--threshold", type=float)
     rep.add_argument("--fraction", type=float)
     rep.add_argument("--seed", type=int)

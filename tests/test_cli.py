@@ -17,3 +17,12 @@ def test_report_command_writes_parquet(spark, small_dir, scratch):
 def test_every_listed_report_takes_a_session_and_a_folder():
     assert "state_ranking" in cli.REPORTS and "gini_by_state" in cli.REPORTS
     assert not [name for name in cli.REPORTS if name.endswith("_sql")]
+
+
+def test_min_each_reaches_the_school_gap_report(spark, small_dir, scratch):
+    out = os.path.join(scratch, "school_gap")
+    args = ["report", "municipality_gap_by_school", "--data-dir", small_dir, "--min-each", "1", "--out", out]
+    assert cli.main(args) == 0
+    rows = spark.read.parquet(out).collect()
+    assert rows and min(min(r.n_publica, r.n_privada) for r in rows) >= 1
+    assert len(rows) >= cli.REPORTS["municipality_gap_by_school"](spark, small_dir).count()
