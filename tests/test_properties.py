@@ -25,6 +25,9 @@ PLANS = [
     national_reports.parent_schooling_report,
     distributions.exact_quartiles_by_state,
     distributions.gini_by_state,
+    distributions.score_percentiles_by_state,
+    distributions.municipality_gap_by_income,
+    national_reports.municipality_gap_by_school,
 ]
 
 
@@ -59,3 +62,25 @@ def test_quartiles_match_nearest_rank(spark, rows):
         for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             assert getattr(got[uf], name) == values[max(math.ceil(p * len(values)), 1) - 1]
     assert None not in got
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["SE", "SP", "se", None]), st.sampled_from([0.0, 450.5, 450.5, 600.0, 999.99])),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_score_percentiles_match_counting(spark, rows):
+    df = spark.createDataFrame([(u, "M", 1, v) for u, v in rows], "uf string, municipio string, faixa_renda_ordem int, media_geral double")
+    got = {(r.uf, r.media_geral): r for r in distributions.score_percentiles_by_state(df).collect()}
+    expected = {(u, v) for u, v in rows if u is not None}
+    assert set(got) == expected
+    for uf, value in expected:
+        values = [v for u, v in rows if u == uf]
+        r = got[(uf, value)]
+        assert r.candidatos == len(values)
+        assert r.candidatos_com_nota == values.count(value)
+        assert r.ate_a_nota == sum(1 for v in values if v <= value)
+        assert r.percentil == pytest.approx(100.0 * r.ate_a_nota / len(values))
