@@ -70,7 +70,7 @@ def quarantine_bad_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per delivery file and reason, with the file's rows."""
-    return plan.quarantine_summary(entries(spark, data_dir), states(spark, data_dir))
+    return plan.quarantine_summary(entries(spark, data_dir), states(spark, data_dir), files(spark, data_dir))
 
 
 def unknown_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:

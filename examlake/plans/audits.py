@@ -36,7 +36,7 @@ from ..functions.parsing import (
 )
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
-from ..operators.joins import BROADCAST_MAX_ROWS, sized_broadcast
+from ..operators.joins import BROADCAST_MAX_ROWS, join_reference, sized_broadcast
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
@@ -372,10 +372,11 @@ def internet_codes(raw: DataFrame) -> DataFrame:
     return decoding_report(raw, code, decode_internet(code))
 
 
-def quarantine_summary(raw: DataFrame, states: DataFrame) -> DataFrame:
+def quarantine_summary(raw: DataFrame, states: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivery file and reason, how many raw rows are set aside.
 
-    Columns: ``file_id``, ``motivo`` (one reason), ``linhas`` (rows of the file
+    Columns: ``file_id``, ``file_name`` (from the manifest ``files``; null for
+    a file the manifest lacks), ``motivo`` (one reason), ``linhas`` (rows of the file
     with that reason), ``linhas_arquivo`` (rows received from the file) and
     ``percentual`` (``linhas`` as a percentage of ``linhas_arquivo``). A row
     with several reasons counts under each. Files without a problem row are
@@ -384,7 +385,8 @@ def quarantine_summary(raw: DataFrame, states: DataFrame) -> DataFrame:
     Every row is counted once in the scan tasks (the first element of its
     exploded reasons, or its single empty explosion) so the file totals come
     from the same pass; only (file, reason) partial counts are shuffled, and
-    the per-file total is a window over those few rows.
+    the per-file total is a window over those few rows. The manifest is
+    joined to that result, one row per file and reason.
     """
     flagged = with_problems(raw, states)
     exploded = flagged.select("file_id", F.posexplode_outer("reasons").alias("_pos", "motivo"))
@@ -393,11 +395,14 @@ def quarantine_summary(raw: DataFrame, states: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("linhas"), F.sum(first).alias("_rows")
     )
     in_file = Window.partitionBy("file_id")
+    summary = per_reason.withColumn("linhas_arquivo", F.sum("_rows").over(in_file)).where(
+        F.col("motivo").isNotNull()
+    )
     return (
-        per_reason.withColumn("linhas_arquivo", F.sum("_rows").over(in_file))
-        .where(F.col("motivo").isNotNull())
+        join_reference(summary, files.select("file_id", "file_name"), "file_id", "left")
         .select(
             "file_id",
+            "file_name",
             "motivo",
             "linhas",
             "linhas_arquivo",

@@ -31,15 +31,17 @@ def test_quarantine_summary_counts_each_reason_per_file(spark):
         raw_row(6, file_id=2),
         raw_row(7, file_id=3, Q006="Z"),
     ]
+    # File 3 is missing from the manifest, so it has no name.
+    manifest = spark.createDataFrame([(1, "entrega_1.csv"), (2, "entrega_2.csv")], "file_id bigint, file_name string")
     got = {
-        (r.file_id, r.motivo): (r.linhas, r.linhas_arquivo, r.percentual)
-        for r in audits.quarantine_summary(raw_frame(spark, rows), states).collect()
+        (r.file_id, r.motivo): (r.file_name, r.linhas, r.linhas_arquivo, r.percentual)
+        for r in audits.quarantine_summary(raw_frame(spark, rows), states, manifest).collect()
     }
     assert got == {
-        (1, "bad_number"): (1, 4, 25.0),
-        (1, "score_out_of_range"): (1, 4, 25.0),
-        (1, "unknown_state"): (1, 4, 25.0),
-        (3, "unlisted_code"): (1, 1, 100.0),
+        (1, "bad_number"): ("entrega_1.csv", 1, 4, 25.0),
+        (1, "score_out_of_range"): ("entrega_1.csv", 1, 4, 25.0),
+        (1, "unknown_state"): ("entrega_1.csv", 1, 4, 25.0),
+        (3, "unlisted_code"): (None, 1, 1, 100.0),
     }
 
 
@@ -49,8 +51,12 @@ def test_quarantine_summary_matches_row_level_reasons(spark, folder):
     bad = audit_jobs.quarantine_bad_entries(spark, data_dir).collect()
     per_reason = Counter((r.file_id, reason) for r in bad for reason in r.reasons)
     per_file = Counter(r.file_id for r in spark.read.parquet(os.path.join(data_dir, "exam_entries.parquet")).select("file_id").collect())
-    got = {(r.file_id, r.motivo): (r.linhas, r.linhas_arquivo) for r in audit_jobs.quarantine_summary(spark, data_dir).collect()}
-    assert got == {key: (n, per_file[key[0]]) for key, n in per_reason.items()}
+    names = {r.file_id: r.file_name for r in spark.read.parquet(os.path.join(data_dir, "exam_files.parquet")).collect()}
+    got = {
+        (r.file_id, r.motivo): (r.file_name, r.linhas, r.linhas_arquivo)
+        for r in audit_jobs.quarantine_summary(spark, data_dir).collect()
+    }
+    assert got == {key: (names.get(key[0]), n, per_file[key[0]]) for key, n in per_reason.items()}
 
 
 def test_score_percentiles_with_ties_and_a_hot_state(spark):
