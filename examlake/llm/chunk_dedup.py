@@ -18,7 +18,6 @@ stay. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ SMALLEST, LARGEST = 512, 16_384  # bytes of a chunk; the last one may be smaller
 REMEMBERED = 200_000  # digests of chunks that a task has already sent to the store
 
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-RECIPES = "doc_id long, n_chars long, text_sha256 string, recipe binary, chunks array<struct<id: binary, bytes: binary>>"
+RECIPE = "text_sha256 string, recipe binary, chunks array<struct<id: binary, bytes: binary>>"
 
 
 class DifferentChunks(RuntimeError):
@@ -64,31 +63,30 @@ def cut_points(data: bytes) -> list[int]:
 
 def chunk_recipes(docs: DataFrame) -> DataFrame:
     """Per row its recipe, the SHA-256 of its stripped text, and the chunks that its task meets for the first time."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sent: set[bytes] = set()
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                data = text.encode("utf-8", "replace").translate(None, WHITE_SPACE)
-                recipe, new, start = [], [], 0
-                for end in cut_points(data):
-                    chunk = data[start:end]
-                    start = end
-                    digest = hashlib.sha256(chunk).digest()[:16]
-                    recipe.append(digest)
-                    if digest not in sent:
-                        sent.add(digest)
-                        new.append({"id": digest, "bytes": chunk})
-                rows.append((len(text), hashlib.sha256(data).hexdigest(), b"".join(recipe), new))
-                if len(sent) > REMEMBERED:
-                    sent.clear()
-            out = pd.DataFrame(rows, columns=["n_chars", "text_sha256", "recipe", "chunks"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, RECIPES)
+    sent: set[bytes] = set()  # each task has its own copy
+
+    @F.pandas_udf(RECIPE)
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            data = text.encode("utf-8", "replace").translate(None, WHITE_SPACE)
+            recipe, new, start = [], [], 0
+            for end in cut_points(data):
+                chunk = data[start:end]
+                start = end
+                digest = hashlib.sha256(chunk).digest()[:16]
+                recipe.append(digest)
+                if digest not in sent:
+                    sent.add(digest)
+                    new.append({"id": digest, "bytes": chunk})
+            rows.append((hashlib.sha256(data).hexdigest(), b"".join(recipe), new))
+            if len(sent) > REMEMBERED:
+                sent.clear()
+        return pd.DataFrame(rows, columns=["text_sha256", "recipe", "chunks"])
+
+    text = F.coalesce("text", F.lit(""))
+    cut_rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n_chars"), cut(text).alias("cut"))
+    return cut_rows.select("doc_id", "n_chars", "cut.*")
 
 
 def verify_chunks(recipes: DataFrame) -> None:

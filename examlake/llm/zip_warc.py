@@ -46,7 +46,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_name(page_id: int | None) -> str:
+def record_name(page_id: str | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
@@ -55,7 +55,7 @@ def named_page(name: str) -> int | None:
     return int(number) if number else None
 
 
-def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
+def write_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, revisit: bool) -> bytes:
     """One WARC record; a revisit keeps the headers of the response but no payload."""
     target = "".join(c for c in url or "" if c >= " ")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -97,7 +97,7 @@ class PackageWriter:
         self.package = zipfile.ZipFile(self.file, "w", zipfile.ZIP_STORED)
         self.records = self.package.open(RECORDS, "w", force_zip64=True)
 
-    def append(self, page_id: int | None, record: bytes) -> None:
+    def append(self, page_id: str | None, record: bytes) -> None:
         packer = zlib.compressobj(1, zlib.DEFLATED, 31)
         data = packer.compress(record) + packer.flush()
         self.records.write(data)
@@ -187,9 +187,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, done = None, []
         for batch in batches:
-            numbers = batch[["page_id", "original"]].astype("Int64")
-            for page_id, original, url, html in zip(numbers["page_id"], numbers["original"], batch["url"], batch["html"]):
-                page_id, original = (None if pd.isna(x) else int(x) for x in (page_id, original))
+            for page_id, original, url, html in zip(batch["page_id"], batch["original"], batch["url"], batch["html"]):
                 if writer is None:
                     writer = PackageWriter(new_name(folder, "pages", ".zip"))
                 writer.append(page_id, write_record(page_id, url, html.encode("utf-8", "replace"), original, page_id != original))
@@ -202,7 +200,9 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
             done.append(writer)
         yield pd.DataFrame({"path": [x.path for x in done], "n_records": [len(x.index) for x in done]})
 
-    return stored(with_originals(pages).mapInPandas(write, MANIFEST), f"{folder}/manifest")
+    # Ids travel as text: pandas would turn a column with nulls into inexact floats.
+    rows = with_originals(pages).withColumns({name: F.col(name).cast("string") for name in ("page_id", "original")})
+    return stored(rows.mapInPandas(write, MANIFEST), f"{folder}/manifest")
 
 
 def read_packages(manifest: DataFrame) -> DataFrame:
