@@ -14,10 +14,11 @@ Steps:
 
 1. Rows with equal words are one text; only one of them goes on.
 2. Signatures are cut into bands, and texts that agree in a band share a bucket.
-3. In each bucket every text is paired with a few leaders, so pairs grow with the
-   rows and not with the square of a bucket. One leader is the text that meets
-   the most others in all its buckets, the hub of its copies; the others are drawn by
-   hashes that differ from band to band.
+3. In each bucket every text is paired with a leader, so pairs grow with the rows and
+   not with the square of a bucket. The leader is the text that meets the most others
+   in all its buckets, the hub of its copies. Buckets that still hold several classes
+   go on with more leaders, drawn by hashes that differ from band to band and
+   turn to turn, until a turn links nothing more.
 4. Pairs whose signatures are clearly apart go; for the rest the similarity is
    computed from the texts themselves and must reach the threshold.
 5. Linked texts form classes, named by their smallest member.
@@ -153,23 +154,28 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
 def candidate_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of every text and the leaders of its buckets, where their classes differ.
 
-    ``shared``: ``band``, ``node``, ``class`` and ``met``, how many texts the node meets in all its buckets.
+    ``shared``: ``band``, ``node``, ``class``, ``sketch`` and ``met``, how many texts the node meets
+    in all its buckets. The first turn pairs with the hubs only, later ones with drawn leaders too.
     """
     def draw(i: int):
         return F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "band", "node").alias("order"), "node", "class", "sketch"))
 
-    hub = F.max(F.struct("met", "node", "class", "sketch"))
-    leaders = shared.groupBy("band").agg(hub.alias("hub"), *(draw(i).alias(f"drawn_{i}") for i in range(LEADERS)))
-    each = F.array(*(F.struct(f"{name}.node", f"{name}.class", f"{name}.sketch") for name in ["hub", *(f"drawn_{i}" for i in range(LEADERS))]))
-    open_buckets = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high").select("band")
-    met = shared.join(leaders.join(open_buckets, "band").select("band", F.explode(each).alias("leader")), "band").filter("class != leader.class")
-    sides = (F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    leaders = {"hub": F.max(F.struct("met", "node", "class", "sketch"))} | {f"drawn_{i}": draw(i) for i in range(LEADERS if turn else 0)}
+    spread = (F.min("class").alias("low"), F.max("class").alias("high"))
+    chosen = shared.groupBy("band").agg(*(leader.alias(name) for name, leader in leaders.items()), *spread).filter("low != high")
+    each = F.array(*(F.struct(f"{name}.node", f"{name}.class", f"{name}.sketch") for name in leaders))
+    met = shared.join(chosen.select("band", F.explode(each).alias("leader")), "band").filter("class != leader.class")
+    pairs = met.select(
+        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
+        F.least("class", "leader.class").alias("class_a"), F.greatest("class", "leader.class").alias("class_b"),
+        F.col("sketch").alias("one"), F.col("leader.sketch").alias("other"),
+    )
 
     @F.pandas_udf("double")
     def agreement(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([float((np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")).mean()) for a, b in zip(one, other)], dtype=float)
 
-    return met.filter(agreement("sketch", "leader.sketch") >= CLEARLY_APART).select(*sides).distinct()
+    return pairs.dropDuplicates(["a", "b"]).filter(agreement("one", "other") >= CLEARLY_APART).drop("one", "other")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -195,24 +201,28 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([similarity(a, b) for a, b in zip(one, other)], dtype=float)
 
-    classes = partners.select("node", F.col("node").alias("class"))
-    links, tested = None, None
+    members = partners.select("node", "met", "sketch", F.col("node").alias("class"))
+    tested = None
     for turn in itertools.count():
-        members = shared.select("band", "node").join(partners.select("node", "met", "sketch"), "node").join(classes, "node")
-        pairs = candidate_pairs(members, turn)
+        # A third of the buckets links most copies; the later turns look at all of them.
+        buckets = shared.select("band", "node") if turn else shared.select("band", "node").filter(F.pmod("band", F.lit(3)) == 0)
+        pairs = candidate_pairs(buckets.join(members, "node"), turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"{folder}/pairs-{turn}")
-        tested = pairs if tested is None else tested.union(pairs)
-        if pairs.isEmpty():
-            break
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-        found = stored(both.filter(compare("one", "other") >= threshold).select("a", "b"), f"{folder}/links-{turn}")
+        similar = both.filter(compare("one", "other") >= threshold)
+        # Only classes are linked further on, so each turn's links are fewer.
+        found = stored(similar.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), f"{folder}/links-{turn}")
         if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        linked = connected(links, f"{folder}/classes-{turn}")
-        classes = partners.select("node").join(linked, "node", "left").select("node", F.coalesce("class", "node").alias("class"))
+            if turn:
+                break
+            continue
+        merged = connected(found, f"{folder}/classes-{turn}").toDF("class", "into")
+        members = members.join(merged, "class", "left").select("node", "met", "sketch", F.coalesce("into", "class").alias("class"))
+        members = stored(members, f"{folder}/members-{turn}")
+    classes = members.select("node", "class")
 
     named = rows.drop("bands", "sketch").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key"))
