@@ -43,6 +43,7 @@ ANCHOR = 24  # bytes of the pieces that bring fragments together
 HALF_ANCHOR = 16  # and of those in each half of a string
 SHALLOW = 24  # depth of the multikey quicksort
 BUCKETS_PER_PARTITION = 4
+NO_ID = -(2**63)  # stands for a null document id, before all others
 
 FIELDS = [("anchor", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("key", "<i4"), ("first", "<u4"), ("count", "u1"), ("repeat", "u1")]
 FRAGMENT = np.dtype(FIELDS)
@@ -291,13 +292,14 @@ def _sort_bucket(group: pd.DataFrame) -> pd.DataFrame:
 # The operator
 
 def _ordered_texts(docs: DataFrame) -> DataFrame:
-    """``doc`` (null ids lowest), ``key`` and ``text`` of every row."""
-    lowest = F.lit(-(2**63)).cast("long")
+    """``doc`` (``NO_ID`` for null), ``key`` and ``text`` of every row.
+
+    Both joins with the texts take exactly these columns, so Spark moves the texts once.
+    """
     return keyed_texts(docs).select(
-        F.coalesce("doc_id", lowest).alias("doc"),
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
         F.col("text_key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("key"),
         "text",
-        F.col("doc_id").isNull().alias("no_id"),
     )
 
 
@@ -339,7 +341,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     joined = _ordered_texts(docs).join(repeated_runs(docs), ["doc", "key"], "left")
-    return joined.select(F.when(~F.col("no_id"), F.col("doc")).alias("doc_id"), cut("text", "runs").alias("cut")).select("doc_id", "cut.*")
+    return joined.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), cut("text", "runs").alias("cut")).select("doc_id", "cut.*")
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
