@@ -2,9 +2,6 @@
 
 from .decoding import decode, decode_income, decode_internet, decode_school, label_ordinal
 from .parsing import (
-    clean_number_text,
-    is_bad_number,
-    is_fractional_code,
     null_tokens_to_null,
     number_or_null,
     parse_as,
@@ -22,14 +19,11 @@ from .scores import (
 )
 
 __all__ = [
-    "clean_number_text",
     "decode",
     "decode_income",
     "decode_internet",
     "decode_school",
     "flag_selected",
-    "is_bad_number",
-    "is_fractional_code",
     "label_ordinal",
     "mean_difference",
     "null_tokens_to_null",

@@ -18,64 +18,58 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters around a value that do not belong to it.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed_text(c: Column | str) -> Column:
+    """The text without white space on either side."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def null_tokens_to_null(c: Column | str) -> Column:
     """The text unchanged, or null when, trimmed, it is empty or a null token."""
     c = _col(c)
-    return F.when(~F.trim(c).isin(*NULL_TOKENS), c)
+    return F.when(~trimmed_text(c).isin(*NULL_TOKENS), c)
 
 
-def clean_number_text(c: Column | str) -> Column:
-    """Trimmed text of a numeric field, null for missing-value tokens."""
-    trimmed = F.trim(_col(c))
-    return F.when(~trimmed.isin(*NULL_TOKENS), trimmed)
+def _number(trimmed: Column) -> Column:
+    """Text as a double, null when it is not written as a number.
 
+    Casts also take ``500d``, ``NaN`` and ``Infinity``. A number as delivered
+    ends in a digit or a point, which sort before all letters.
+    """
+    return F.when(F.substring(trimmed, -1, 1) <= F.lit("9"), trimmed.try_cast("double"))
 
-def number_or_null(c: Column | str) -> Column:
-    """The trimmed text as a double, null when it is not a number.
 
-    Every missing-value token is either not a number or a NaN spelling, so
-    this is null exactly when the typed value would be null; it never fails.
-    """
-    return F.nanvl(F.trim(_col(c)).try_cast("double"), F.lit(None).cast("double"))
+def number_or_null(c: Column | str) -> Column:
+    """The trimmed text as a double, null when it is not a number; it never fails."""
+    return _number(trimmed_text(c))
 
 
 def parse_double(c: Column | str, name: str | None = None, strict: bool = True) -> Column:
-    """Decimal number as written; null for missing tokens and NaN spellings.
+    """Decimal number as written; null for missing tokens.
 
     With ``strict`` any other text that is not a number fails the job, naming
     the field, whatever the session's ANSI setting; otherwise it becomes null.
-    Each sub-expression is referenced once, so wide projections of many
-    parsed fields stay small inside the generated code.
     """
     if not strict:
         return number_or_null(c)
-    trimmed = F.trim(_col(c))
+    trimmed = trimmed_text(c)
     field = name or (c if isinstance(c, str) else "a numeric field")
     failure = F.raise_error(F.concat(F.lit(f"unparseable number in {field}: "), trimmed))
-    checked = F.coalesce(trimmed.try_cast("double"), F.when(~trimmed.isin(*NULL_TOKENS), failure).cast("double"))
-    return F.nanvl(checked, F.lit(None).cast("double"))
+    return F.coalesce(_number(trimmed), F.when(~trimmed.isin(*NULL_TOKENS), failure).cast("double"))
 
 
 def parse_integral(c: Column | str, name: str | None = None, strict: bool = True) -> Column:
     """Whole number as ``bigint``: ``'1.0'`` is 1, ``'1.5'`` is null.
 
     Text is read as a decimal number first, so integral codes written with a
-    fractional zero are accepted; a non-zero fraction gives null.
+    fractional zero are accepted; a non-zero fraction or a number beyond
+    ``bigint`` gives null.
     """
     number = parse_double(c, name=name, strict=strict)
-    return F.when(number == F.rint(number), number.cast("bigint"))
-
-
-def is_bad_number(c: Column | str) -> Column:
-    """True when non-missing text is not a number (never null)."""
-    trimmed = F.trim(_col(c))
-    return F.coalesce(~trimmed.isin(*NULL_TOKENS) & trimmed.try_cast("double").isNull(), F.lit(False))
-
-
-def is_fractional_code(c: Column | str) -> Column:
-    """True when the text is a number with a non-zero fraction (never null)."""
-    number = number_or_null(c)
-    return F.coalesce(number != F.rint(number), F.lit(False))
+    return F.when(number == F.rint(number), number.try_cast("bigint"))
 
 
 def parse_text(c: Column | str) -> Column:

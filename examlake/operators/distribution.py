@@ -23,7 +23,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import sized_broadcast
 from ..session import shared_dir
 
 
@@ -63,7 +62,7 @@ def running_counts(df: DataFrame, groups, value: str, partitions: int | None = N
     )
     inside = Window.partitionBy("_p", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_local", F.coalesce(F.sum("_c").over(inside), F.lit(0).cast("bigint")))
-    joined = local.join(sized_broadcast(offsets), ["_p", *groups], "inner")
+    joined = local.join(offsets, ["_p", *groups], "inner")
     return joined.select(
         *groups, value, "_c", (F.col("_offset") + F.col("_local")).alias("_before"), "_n", "_p"
     )

@@ -40,10 +40,12 @@ def heavy_groups(df: DataFrame, keys, share: float, name: str = "candidatos_apro
     return counts.where(F.col(name) >= F.lit(float(share)) * total)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity) -> DataFrame:
     """Each row kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same rows; every group
-    is sampled at the same rate, so a state with n rows yields about n * f.
+    The draw is a hash of ``seed`` and the ``identity`` columns, so the same
+    seed gives the same rows on any cluster and with any split size; every
+    group is sampled at the same rate, so a state with n rows yields about n * f.
     """
-    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) * F.lit(2.0**-53)
+    return df.where(ticket < F.lit(float(fraction)))

@@ -29,14 +29,9 @@ from ..functions.codes import (
     SOURCE_COLUMN_NAMES,
     TESTS,
 )
-from ..functions.parsing import (
-    parse_double,
-    parse_integral,
-    parse_text,
-)
+from ..functions.parsing import number_or_null, parse_double, parse_integral, parse_text, trimmed_text
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
-from ..operators.joins import BROADCAST_MAX_ROWS, join_reference, sized_broadcast
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
@@ -107,30 +102,15 @@ def earliest_entry_per_candidate(raw: DataFrame) -> DataFrame:
     return earliest.select(*RAW_COLUMNS)
 
 
-def duplicate_registrations(raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def duplicate_registrations(raw: DataFrame) -> DataFrame:
     """Registrations delivered more than once, with rows, versions and files.
 
-    Rows are first counted per registration, a partial aggregate that
-    shuffles one small row per registration and task. When the repeated
-    registrations are few enough to broadcast (their number is checked), only
-    their rows are taken further, matched inside the scan tasks; otherwise
-    every row is. Identical lines are then collapsed (a partial aggregate on
-    every column, null equal to null) and each registration's distinct
-    versions counted; no step gathers a hot registration's rows in one task.
+    Rows travel as a hash of their columns: identical lines of a file collapse
+    in every task, then each registration's distinct versions are counted. No
+    step moves whole rows or gathers a hot registration's rows in one task.
     """
-    repeated = (
-        raw.groupBy("NU_INSCRICAO")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(1))
-        .select("NU_INSCRICAO")
-        .cache()
-    )
-    if repeated.count() <= max_broadcast_rows:
-        rows = raw.join(F.broadcast(repeated), "NU_INSCRICAO", "left_semi")
-    else:
-        repeated.unpersist()
-        rows = raw
-    distinct_rows = rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    line = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in RAW_COLUMNS])
+    distinct_rows = raw.groupBy("NU_INSCRICAO", "file_id", "received_at", line.alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy("NU_INSCRICAO").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("versions"),
@@ -148,10 +128,11 @@ def correction_impact(raw: DataFrame) -> DataFrame:
     aggregation; only registrations whose two rows come from different files
     are kept. A mean is null when that row would not pass curation.
     """
-    typed = typed_entries(raw, keep=("NU_INSCRICAO", "file_id", "received_at"))
+    delivered = raw.withColumn("_uf", F.col("SG_UF_PROVA"))
+    typed = typed_entries(delivered, keep=("NU_INSCRICAO", "file_id", "received_at", "_uf"))
     rows = typed.select(
         "NU_INSCRICAO", "received_at", "file_id",
-        curated_mean_or_null().alias("media"), F.col("SG_UF_PROVA").alias("uf"),
+        curated_mean_or_null().alias("media"), F.col("_uf").alias("uf"),
     )
     version = F.struct("received_at", "file_id", "media", "uf")
     both = rows.groupBy("NU_INSCRICAO").agg(F.min(version).alias("first"), F.max(version).alias("last"))
@@ -195,7 +176,7 @@ def file_layout_check(manifest: DataFrame, required=SOURCE_COLUMN_NAMES, encodin
 def municipality_code(c: Column | str = "CO_MUNICIPIO_PROVA") -> Column:
     """Municipality code when the trimmed text is a whole number, else null."""
     column = F.col(c) if isinstance(c, str) else c
-    return F.trim(column).try_cast("bigint")
+    return parse_integral(column, strict=False)
 
 
 def municipality_name_mismatch(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -260,15 +241,15 @@ def with_row_reasons(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.select(
         "*",
-        *[F.trim(F.col(c)).alias(f"_t_{c}") for c in NUMERIC_FIELDS],
-        *[F.trim(F.col(c)).try_cast("double").alias(f"_d_{c}") for c in NUMERIC_FIELDS],
+        *[trimmed_text(c).alias(f"_t_{c}") for c in NUMERIC_FIELDS],
+        *[number_or_null(c).alias(f"_d_{c}") for c in NUMERIC_FIELDS],
     )
 
     def number(c: str) -> Column:
-        return F.nanvl(F.col(f"_d_{c}"), F.lit(None).cast("double"))
+        return F.col(f"_d_{c}")
 
     def whole(c: str) -> Column:
-        return F.when(number(c) == F.rint(number(c)), number(c).cast("bigint"))
+        return F.when(number(c) == F.rint(number(c)), number(c).try_cast("bigint"))
 
     not_a_number = [
         ~F.col(f"_t_{c}").isin(*NULL_TOKENS) & F.col(f"_d_{c}").isNull() for c in NUMERIC_FIELDS
@@ -312,7 +293,7 @@ def with_problems(raw: DataFrame, states: DataFrame) -> DataFrame:
     """
     known = states.select(F.col("uf").alias("_known_uf")).distinct()
     checked = with_row_reasons(raw)
-    joined = checked.join(sized_broadcast(known), F.col("SG_UF_PROVA") == F.col("_known_uf"), "left")
+    joined = checked.join(known, F.col("SG_UF_PROVA") == F.col("_known_uf"), "left")
     state = F.when(F.col("_known_uf").isNull(), F.array(F.lit("unknown_state"))).otherwise(
         F.array().cast("array<string>")
     )
@@ -335,7 +316,7 @@ def clean_entries(raw: DataFrame, states: DataFrame) -> DataFrame:
 def unknown_state_entries(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Rows per delivered state value that is null or not a listed state."""
     known = states.select(F.col("uf").alias("SG_UF_PROVA")).distinct()
-    unknown = raw.join(sized_broadcast(known), "SG_UF_PROVA", "left_anti")
+    unknown = raw.join(known, "SG_UF_PROVA", "left_anti")
     return unknown.groupBy(F.col("SG_UF_PROVA").alias("uf_delivered")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("NU_INSCRICAO").alias("registrations")
     )
@@ -399,7 +380,7 @@ def quarantine_summary(raw: DataFrame, states: DataFrame, files: DataFrame) -> D
         F.col("motivo").isNotNull()
     )
     return (
-        join_reference(summary, files.select("file_id", "file_name"), "file_id", "left")
+        summary.join(files.select("file_id", "file_name"), "file_id", "left")
         .select(
             "file_id",
             "file_name",

@@ -27,7 +27,7 @@ from ..functions.codes import (
     SCORE_COLUMNS,
 )
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
-from ..functions.parsing import number_or_null
+from ..functions.parsing import parse_double
 from ..functions.scores import overall_mean
 from ..operators.grouping import count_if
 from ..sources.delivery import typed_entries
@@ -47,15 +47,18 @@ def all_scores(scores=SCORE_COLUMNS) -> Column:
 
 
 def present_in_text(presence=PRESENCE_COLUMNS) -> Column:
-    """On raw text: every attendance field reads as the number 1 (same rows as ``all_present``)."""
+    """On raw text: every attendance field reads as the number 1 (same rows as ``all_present``).
+
+    Text that is no number fails the job, naming the field.
+    """
     return F.coalesce(
-        reduce(and_, [number_or_null(F.col(c)) == F.lit(float(PRESENT)) for c in presence]), F.lit(False)
+        reduce(and_, [parse_double(F.col(c), name=c) == F.lit(float(PRESENT)) for c in presence]), F.lit(False)
     )
 
 
 def scores_in_text(scores=SCORE_COLUMNS) -> Column:
-    """On raw text: every score field reads as a number (same rows as ``all_scores``)."""
-    return reduce(and_, [number_or_null(F.col(c)).isNotNull() for c in scores])
+    """On raw text: every score field reads as a number (same rows as ``all_scores``); malformed text fails."""
+    return reduce(and_, [parse_double(F.col(c), name=c).isNotNull() for c in scores])
 
 
 def filter_all_present(typed: DataFrame) -> DataFrame:

@@ -67,9 +67,13 @@ def approx_heavy_municipalities(published: DataFrame, share: float = 0.01) -> Da
 
 
 def stratified_sample_by_state(published: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """The same fraction of every state's rows, drawn row by row."""
-    rows = non_null_keys(published, ["uf"]).select(*CURATED_COLUMNS)
-    return sketches.bernoulli_sample(rows, fraction, seed)
+    """The same fraction of every state's rows, drawn row by row.
+
+    ``published`` is read from files: a row is known by its file and its place there.
+    """
+    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    rows = non_null_keys(published, ["uf"])
+    return sketches.bernoulli_sample(rows, fraction, seed, place).select(*CURATED_COLUMNS)
 
 
 def score_percentiles_by_state(published: DataFrame) -> DataFrame:

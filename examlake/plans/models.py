@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_SCORES, HAS_INTERNET, INCOME_NOT_ANSWERED_ORDINAL, NO_INTERNET, PRIVATE, PUBLIC
-from ..operators.joins import sized_broadcast
 from ..session import work_dir
 
 LINEAR_TERMS = ("intercept", "renda_ordem", "escola_privada", "internet_sim")
@@ -182,7 +181,7 @@ def kmeans_score_profiles(
     )
     assigned = model.transform(features).groupBy("cluster", "uf").agg(F.count(F.lit(1)).alias("candidatos"))
     sizes = assigned.groupBy("cluster").agg(F.sum("candidatos").alias("tamanho_perfil"))
-    joined = assigned.join(sizes, "cluster").join(sized_broadcast(center_rows), "cluster")
+    joined = assigned.join(sizes, "cluster").join(center_rows, "cluster")
     return joined.select(
         "perfil",
         "tamanho_perfil",

@@ -8,6 +8,7 @@ no shuffle and keeps every row.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from functools import reduce
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import RAW_TEXT_COLUMNS, SOURCE_COLUMNS
 from ..functions.parsing import parse_as, parse_integral
-from ..operators.joins import sized_broadcast
 
 # Charset name Spark's CSV reader accepts for Latin-1 files.
 LATIN1 = "ISO-8859-1"
@@ -53,7 +53,8 @@ def csv_scan(spark: SparkSession, paths, encoding: str = LATIN1, sep: str = ";")
 
     Every field stays a string, so no value is lost to type inference; quoted
     fields with doubled quotes are read as one field. Spark splits large files
-    into parallel tasks by itself.
+    into parallel tasks by itself. A file whose header differs from the first
+    one's fails instead of being read by position.
     """
     return spark.read.csv(
         paths,
@@ -63,6 +64,7 @@ def csv_scan(spark: SparkSession, paths, encoding: str = LATIN1, sep: str = ";")
         quote='"',
         escape='"',
         inferSchema=False,
+        enforceSchema=False,
         mode="PERMISSIVE",
     )
 
@@ -91,8 +93,11 @@ def typed_entries(raw: DataFrame, keep=("NU_INSCRICAO", "file_id"), strict: bool
     )
 
 
-def _file_name(c):
-    return F.element_at(F.split(c, "/"), -1)
+def _scan_name(spark: SparkSession, path: str) -> str:
+    """``path`` spelt the way scans report it: qualified and percent-encoded."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:/", system.makeQualified(hadoop).toUri().toString())
 
 
 def read_delivery_files(spark: SparkSession, deliveries, encoding: str = LATIN1) -> DataFrame:
@@ -103,17 +108,18 @@ def read_delivery_files(spark: SparkSession, deliveries, encoding: str = LATIN1)
     parallel scan by column name, so a file with other column order or extra
     columns never shifts values; the layouts are then combined by name. A
     layout lacking a required column fails, naming it. Each row gets its
-    file's id and reception time from the list, matched by file name.
+    file's id and reception time from the list, matched by whole path.
     """
     layouts: dict[str, list[tuple[int, str, object]]] = defaultdict(list)
     for file_id, path, header, received_at in deliveries:
         layouts[header].append((file_id, path, received_at))
+    unlisted = F.raise_error(F.concat(F.lit("rows of a file that is not listed: "), "_file")).cast("bigint")
     frames = []
     for header, items in layouts.items():
         scan = csv_scan(spark, [path for _, path, _ in items], encoding=encoding)
         require_columns(scan, ["NU_INSCRICAO", *[c for c, _ in SOURCE_COLUMNS]], f"layout {header[:60]!r}")
         names = spark.createDataFrame(
-            [(path.rstrip("/").split("/")[-1], file_id, received_at) for file_id, path, received_at in items],
+            [(_scan_name(spark, path), file_id, received_at) for file_id, path, received_at in items],
             "_file string, file_id bigint, received_at timestamp",
         )
         present = set(scan.columns)
@@ -123,7 +129,7 @@ def read_delivery_files(spark: SparkSession, deliveries, encoding: str = LATIN1)
                 (F.col(c) if c in present else F.lit(None).cast("string")).alias(c)
                 for c in RAW_TEXT_COLUMNS
             ],
-            _file_name(F.input_file_name()).alias("_file"),
+            F.regexp_replace(F.input_file_name(), "^file:/+", "file:/").alias("_file"),
         )
-        frames.append(rows.join(sized_broadcast(names), "_file", "inner").drop("_file"))
+        frames.append(rows.join(names, "_file", "left").withColumn("file_id", F.coalesce("file_id", unlisted)).drop("_file"))
     return union_batches(frames)
