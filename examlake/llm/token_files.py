@@ -38,7 +38,7 @@ from examlake.sources.tables import read_table
 
 MARK = b"TOK1"
 SAMPLE = 256  # ones between two entries of the select structure
-CACHED_PIECES = 400_000  # pieces whose ids a task remembers at once
+CACHED_PIECES = 800_000  # pieces whose ids a task remembers at once
 READ_IDS = 4_000_000  # ids read from a shard at once
 
 MANIFEST = "part int, path string, n_docs long, n_tokens long"
@@ -173,13 +173,19 @@ class ShardReader:
         return [None] * self.n_null + [self.first_id + int(x) for x in self.ids.decode()]
 
 
+def unusual_space(text: str) -> bool:
+    """Whether there is other space than single blanks and line ends between visible characters."""
+    if text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")):
+        return True
+    return bool(text) and len(text.split()) != text.count(" ") + text.count("\n") + 1
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer, remembering the ids of repeated pieces.
 
-    A byte-level tokenizer that splits texts by its own pattern never joins a
-    blank between two visible characters to what stands before it. The text can
-    then be cut before each such blank and every piece encoded on its own, with
-    the same ids. Other tokenizers encode whole texts.
+    A byte-level tokenizer first splits texts by a fixed pattern, and never merges
+    across its cuts. The text can be cut at some of the same places and every piece
+    encoded on its own, with the same ids. Other tokenizers encode whole texts.
     """
 
     def __init__(self, definition: str, dtype: str):
@@ -196,23 +202,50 @@ class PieceEncoder:
             and not splitter.get("add_prefix_space")
             and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in parts.get("added_tokens", []))
         )
+        alone = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.by_piece &= len(alone) == 1
+        self.line_end = alone[0] if alone else None
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
+    def _encode_words(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces with at most a leading blank, from one text with a piece a line."""
+        lines = [x for x in pieces if x != "\n"]
+        ids = np.frombuffer(self._encode(["\n".join([*lines, ""])])[0], self.dtype)
+        ends = np.flatnonzero(ids == self.line_end)
+        starts = [0, *(ends[:-1] + 1).tolist()]
+        found = {x: ids[a:b].tobytes() for x, a, b in zip(lines, starts, ends.tolist())}
+        found["\n"] = ids[ends[-1] : ends[-1] + 1].tobytes() if len(ends) else self._encode(["\n"])[0]
+        return [found[x] for x in pieces]
+
     @staticmethod
     def pieces(text: str) -> list[str]:
-        """``text`` cut before every blank that stands between visible characters."""
-        words = text.split(" ")
-        out = [words[0]]
-        for word in words[1:]:
-            before = out[-1]
-            if word and before and not word[0].isspace() and not before[-1].isspace():
-                out.append(" " + word)
-            else:
-                out[-1] = before + " " + word
+        """``text`` cut where the tokenizer's pattern always cuts: before a blank and around
+        a line end between visible characters, and before a comma or point that ends a word."""
+        if unusual_space(text):
+            words = text.split(" ")
+            out = [words[0]]
+            for word in words[1:]:
+                before = out[-1]
+                if word and before and not word[0].isspace() and not before[-1].isspace():
+                    out.append(" " + word)
+                else:
+                    out[-1] = before + " " + word
+            return out
+        out = []
+        for number, line in enumerate(text.split("\n")):
+            if number:
+                out.append("\n")
+            blank = ""
+            for word in line.split(" "):
+                if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+                    out += (blank + word[:-1], word[-1])
+                else:
+                    out.append(blank + word)
+                blank = " "
         return out
 
     def encode(self, text: str) -> bytes:
@@ -224,7 +257,7 @@ class PieceEncoder:
             if len(self.known) + len(new) > CACHED_PIECES:
                 self.known.clear()
                 new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
+            self.known.update(zip(new, self._encode(new) if unusual_space(text) else self._encode_words(new)))
         return b"".join([self.known[x] for x in pieces])
 
 

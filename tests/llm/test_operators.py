@@ -51,8 +51,8 @@ def test_elias_fano_round_trip(values):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-@given(st.text(alphabet=" \n\tab'1.é漢<|>", max_size=60))
-@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=" \n\tab'1.,é漢<|>", max_size=60))
+@settings(max_examples=1500, deadline=None)
 def test_pieces_encode_like_the_whole_text(text):
     from tokenizers import Tokenizer
 
