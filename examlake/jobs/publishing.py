@@ -50,10 +50,15 @@ def publish_exam_table(
 def published_state_rows(
     spark: SparkSession, data_dir: str, uf: str = "SE", path: str | None = None
 ) -> DataFrame:
-    """Publish the deliveries, then read one state's rows from its partition only."""
-    target = path or work_dir(spark, "exam_table")
-    plan.publish_exam_table(spark, entries(spark, data_dir), target, DEFAULT_DATABASE, DEFAULT_TABLE)
-    return partition_scan(read_published(spark, target), uf)
+    """One state's rows of the store at ``path``, from its partition only.
+
+    Without ``path`` the deliveries are first written to a store of their own.
+    Catalog tables stay as they are.
+    """
+    if path is None:
+        path = work_dir(spark, "exam_table")
+        plan.write_partitioned(plan.rebalance_by_state(curate_entries(entries(spark, data_dir))), path)
+    return partition_scan(read_published(spark, path), uf)
 
 
 def refresh_state_partitions(spark: SparkSession, data_dir: str, path: str, table: str | None = None) -> DataFrame:
