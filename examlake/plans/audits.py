@@ -301,10 +301,14 @@ def with_problems(raw: DataFrame, states: DataFrame) -> DataFrame:
     return joined.withColumn("reasons", reasons).drop("_known_uf", "_row_reasons")
 
 
+def quarantined_rows(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """Raw rows that cannot be used as delivered, all fields, with their ``reasons``."""
+    return with_problems(raw, states).where(F.size("reasons") > F.lit(0))
+
+
 def quarantine_bad_entries(raw: DataFrame, states: DataFrame) -> DataFrame:
-    """Raw rows that cannot be used as delivered, with their reasons."""
-    flagged = with_problems(raw, states)
-    return flagged.where(F.size("reasons") > F.lit(0)).select("NU_INSCRICAO", "file_id", "reasons")
+    """Registration and file of the quarantined rows, with their reasons."""
+    return quarantined_rows(raw, states).select("NU_INSCRICAO", "file_id", "reasons")
 
 
 def clean_entries(raw: DataFrame, states: DataFrame) -> DataFrame:

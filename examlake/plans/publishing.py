@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
 from ..sources.delivery import require_columns, typed_entries
-from .audits import latest_entry_per_candidate, quarantine_bad_entries
+from .audits import latest_entry_per_candidate, quarantined_rows
 from .curation import (
     all_present,
     all_scores,
@@ -139,7 +139,7 @@ def publish_exam_table(
     The funnel counts are observed during the single write pass, so no extra
     scan is needed to audit the run. With ``quarantine_path`` (a folder that
     must not exist yet) and ``states`` the rows that cannot be used as
-    delivered are also written apart, with their reasons.
+    delivered are also written apart, with all their fields and their reasons.
     """
     require_columns(raw, SOURCE_COLUMN_NAMES, "delivery")
     funnel = Observation("ingest_funnel")
@@ -150,7 +150,7 @@ def publish_exam_table(
     counts = funnel.get
     name = register_table(spark, database, table, path)
     if quarantine_path is not None and states is not None:
-        quarantine_bad_entries(raw, states).write.mode("errorifexists").parquet(quarantine_path)
+        quarantined_rows(raw, states).write.mode("errorifexists").parquet(quarantine_path)
     return PublishResult(
         path=path,
         table=name,

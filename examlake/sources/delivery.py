@@ -100,6 +100,15 @@ def _scan_name(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:/", system.makeQualified(hadoop).toUri().toString())
 
 
+def read_csv_files(spark: SparkSession, paths, encoding: str = LATIN1) -> DataFrame:
+    """Delivered CSV files that no manifest lists, as raw rows; ids follow the order given.
+
+    The header of each file, read first, tells its layout.
+    """
+    headers = [";".join(csv_scan(spark, path, encoding=encoding).columns) for path in paths]
+    return read_delivery_files(spark, [(i, *file, None) for i, file in enumerate(zip(paths, headers), 1)], encoding)
+
+
 def read_delivery_files(spark: SparkSession, deliveries, encoding: str = LATIN1) -> DataFrame:
     """Delivered CSV files as raw rows shaped like the landing table.
 

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.codes import CURATED_COLUMNS
+from .published import read_published
+
+PUBLISHED_SETTING = "spark.examlake.published"
 ENTRIES = "exam_entries"
 FILES = "exam_files"
 PUBLISHED = "exam_published"
@@ -38,8 +42,15 @@ def files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated store, as the reports read it."""
-    return read_table(spark, data_dir, PUBLISHED)
+    """The curated store, as the reports read it.
+
+    The setting ``spark.examlake.published`` names another store: a path (with a
+    slash) or a catalog table.
+    """
+    store = spark.conf.get(PUBLISHED_SETTING, None)
+    if not store:
+        return read_table(spark, data_dir, PUBLISHED)
+    return read_published(spark, store) if "/" in store else spark.table(store).select(*CURATED_COLUMNS)
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
