@@ -6,15 +6,15 @@
 * A logistic classifier of scores reaching 600, trained with Spark ML and
   scored on a held-out share of the rows; the model is saved for reuse.
 * Score profiles found by k-means (Spark ML) and described by size and state.
-* A Poisson bootstrap of the private-minus-public gap per state: each row
-  gets an independent Poisson(1) weight per replicate, and the weighted sums
-  are partial-aggregated per (state, replicate), so the shuffle carries a few
-  rows per task whatever the number of candidates.
+* A Poisson bootstrap of the private-minus-public gap per state, over rows
+  counted by state, school type and score, so its work is bounded by the
+  number of different scores.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -194,52 +194,42 @@ def kmeans_score_profiles(
 
 # --- bootstrap ------------------------------------------------------------------
 
-# Cumulative Poisson(1) probabilities for 0..7 draws (e^-1 * sum 1/k!).
-_POISSON_ONE_CDF = tuple(
-    sum(np.exp(-1.0) / float(np.prod(range(1, j + 1))) for j in range(i + 1)) for i in range(8)
-)
-
-
-def _poisson_one(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform number by inverting its distribution."""
-    draw = F.when(u < F.lit(_POISSON_ONE_CDF[0]), F.lit(0))
-    for i in range(1, len(_POISSON_ONE_CDF)):
-        draw = draw.when(u < F.lit(_POISSON_ONE_CDF[i]), F.lit(i))
-    return draw.otherwise(F.lit(len(_POISSON_ONE_CDF)))
-
-
 def bootstrap_school_gap(
     published: DataFrame, replicates: int = 100, confidence: float = 0.95, seed: int = 42
 ) -> DataFrame:
     """Private-minus-public mean gap per state with a bootstrap confidence interval.
 
-    Replicate 0 is the full sample (weight 1 for every row); replicates 1..B
-    weight each row by an independent Poisson(1) draw. The interval is taken
-    from the percentiles of the B replicate gaps.
+    Rows are first counted per state, school type and score. A replicate weighs
+    every row by a Poisson(1) draw; the rows of a cell together then weigh one
+    Poisson(count) draw, so each cell is drawn once, however many rows it holds.
+    Draws depend on seed and cell alone and repeat on any cluster. Replicate 0 is
+    the full sample; the interval comes from the percentiles of the other gaps.
     """
-    rows = published.where(F.col("uf").isNotNull() & F.col("tipo_escola").isin(PUBLIC, PRIVATE)).select(
-        "uf", (F.col("tipo_escola") == F.lit(PRIVATE)).alias("privada"), "media_geral"
+    cells = (
+        published.where(F.col("uf").isNotNull() & F.col("tipo_escola").isin(PUBLIC, PRIVATE))
+        .groupBy("uf", (F.col("tipo_escola") == F.lit(PRIVATE)).alias("privada"), "media_geral")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    expanded = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replica"))
-    # The uniform draw is its own column so that it is drawn once per row and replicate.
-    drawn = expanded.withColumn("_u", F.rand(seed))
-    weight = F.when(F.col("replica") == F.lit(0), F.lit(1)).otherwise(_poisson_one(F.col("_u"))).cast("double")
-    weighted = drawn.withColumn("w", weight)
+
+    @F.pandas_udf("array<bigint>")
+    def draws(keys: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng([seed, key % 2**64]).poisson(n, replicates) for key, n in zip(keys, counts)], dtype=object)
+
+    drawn = draws(F.xxhash64("uf", "privada", "media_geral"), F.col("n"))
+    weighted = cells.select("uf", "privada", "media_geral", F.posexplode(F.concat(F.array("n"), drawn)).alias("replica", "w"))
     private, public = F.col("privada"), ~F.col("privada")
     per_replica = weighted.groupBy("uf", "replica").agg(
         F.sum(F.when(private, F.col("w") * F.col("media_geral"))).alias("sp"),
         F.sum(F.when(private, F.col("w"))).alias("wp"),
         F.sum(F.when(public, F.col("w") * F.col("media_geral"))).alias("sq"),
         F.sum(F.when(public, F.col("w"))).alias("wq"),
-        F.count_if(private).alias("np"),
-        F.count_if(public).alias("nq"),
     )
     gap = F.when((F.col("wp") > 0) & (F.col("wq") > 0), F.col("sp") / F.col("wp") - F.col("sq") / F.col("wq"))
     gaps = per_replica.withColumn("gap", gap)
     low, high = (1.0 - confidence) / 2.0, 1.0 - (1.0 - confidence) / 2.0
     return gaps.groupBy("uf").agg(
-        F.max(F.when(F.col("replica") == 0, F.col("np"))).alias("n_privada"),
-        F.max(F.when(F.col("replica") == 0, F.col("nq"))).alias("n_publica"),
+        F.coalesce(F.max(F.when(F.col("replica") == 0, F.col("wp"))), F.lit(0)).alias("n_privada"),
+        F.coalesce(F.max(F.when(F.col("replica") == 0, F.col("wq"))), F.lit(0)).alias("n_publica"),
         F.max(F.when(F.col("replica") == 0, F.col("gap"))).alias("gap"),
         F.percentile(F.when(F.col("replica") > 0, F.col("gap")), F.lit(low)).alias("ic_inferior"),
         F.percentile(F.when(F.col("replica") > 0, F.col("gap")), F.lit(high)).alias("ic_superior"),
