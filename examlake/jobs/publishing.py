@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.codes import DEFAULT_STATE
 from ..plans import publishing as plan
 from ..plans.curation import curate_entries
+from ..plans.state_reports import state_sheet
 from ..session import work_dir
 from ..sources.published import partition_scan, read_published
 from ..sources.tables import entries, files, states
@@ -61,6 +63,13 @@ def published_state_rows(
     return partition_scan(read_published(spark, path), uf)
 
 
+def report_published_table(
+    spark: SparkSession, data_dir: str, uf: str = DEFAULT_STATE, path: str | None = None, table: str = "exam_reported"
+) -> DataFrame:
+    """Publish the deliveries, then give all reports of one state from the published table."""
+    return state_sheet(publish_exam_table(spark, data_dir, path, table=table), uf)
+
+
 def refresh_state_partitions(spark: SparkSession, data_dir: str, path: str, table: str | None = None) -> DataFrame:
     """Republish, in the store at ``path``, only the states found in the deliveries.
 

@@ -287,16 +287,6 @@ def latest_keyed(rows: DataFrame) -> DataFrame:
     return best.select("inscricao", *[F.col(f"_v.{c}").alias(c) for c in (*KEYED_VERSION, *rest)])
 
 
-def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge keyed updates (one row per registration) into the keyed table:
-    insert new keys, replace a key only by a newer version, and keep
-    tombstones for deleted keys."""
-    updates = updates.select(*KEYED_COLUMNS)
-    if current is None:
-        return updates
-    return latest_keyed(current.select(*KEYED_COLUMNS).unionByName(updates))
-
-
 KEYED_DDL = (
     "inscricao bigint, received_at timestamp, file_id bigint, deleted boolean, " + CURATED_DDL
 )
@@ -309,7 +299,8 @@ def _snapshot_log(path: str) -> str:
     return f"{path.rstrip('/')}/{SNAPSHOT_LOG}"
 
 
-SNAPSHOT_LOG_DDL = "version bigint, committed_at timestamp"
+# ``since``: the folder holds the merges after this one; null for a complete table.
+SNAPSHOT_LOG_DDL = "version bigint, committed_at timestamp, since bigint"
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
@@ -324,7 +315,7 @@ def _snapshot_path(path: str, number: int) -> str:
     return f"{path.rstrip('/')}/v={number:08d}"
 
 
-def write_snapshot(df: DataFrame, path: str, number: int) -> None:
+def write_snapshot(df: DataFrame, path: str, number: int, since: int | None = None) -> None:
     """Write ``df`` as snapshot ``number`` of the table at ``path``, then log it.
 
     Readers take the newest logged snapshot, so they never see a snapshot
@@ -333,7 +324,7 @@ def write_snapshot(df: DataFrame, path: str, number: int) -> None:
     """
     df.write.mode("overwrite").parquet(_snapshot_path(path, number))
     spark = df.sparkSession
-    log_row = spark.createDataFrame([(number,)], "version bigint").withColumn("committed_at", F.current_timestamp())
+    log_row = spark.createDataFrame([(number, since)], "version bigint, since bigint").withColumn("committed_at", F.current_timestamp())
     log_row.write.mode("append").parquet(_snapshot_log(path))
 
 
@@ -345,31 +336,56 @@ def read_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     return spark.read.schema(ddl).parquet(_snapshot_path(path, number))
 
 
+def _merge_folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders that together hold the keyed table, newest first."""
+    _ensure_table(spark, _snapshot_log(path), SNAPSHOT_LOG_DDL)
+    log = spark.read.schema(SNAPSHOT_LOG_DDL).parquet(_snapshot_log(path)).select("version", "since").collect()
+    since = {row.version: row.since or 0 for row in log}
+    folders = []
+    number = max(since, default=0)
+    while number:
+        folders.append(number)
+        number = max((v for v in since if v <= since[number]), default=0)
+    return folders
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[int]) -> DataFrame:
+    return spark.read.schema(KEYED_DDL).parquet(*[_snapshot_path(path, number) for number in folders])
+
+
 def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) -> DataFrame | None:
-    """The newest committed snapshot of the keyed table at ``path``, or None."""
-    df = read_snapshot(spark, path, KEYED_DDL)
-    if df is None:
+    """The newest version of every registration in the keyed table at ``path``, or None."""
+    folders = _merge_folders(spark, path)
+    if not folders:
         return None
+    rows = _read_folders(spark, path, folders)
+    df = rows if len(folders) == 1 else latest_keyed(rows)
     return df if include_deleted else df.where(~F.col("deleted"))
 
 
 def upsert_latest(spark: SparkSession, raw: DataFrame, path: str, number: int | None = None) -> int:
-    """Merge raw deliveries into the keyed table at ``path``; returns the snapshot number.
-
-    The merged table is written as a new snapshot folder and then recorded in
-    the snapshot log; readers take the newest logged snapshot, so a merge that
-    fails part-way leaves the previous snapshot in force, and the next merge
-    rewrites the unlogged folder from scratch. With ``number`` (such as a
-    stream's batch id plus one) a merge whose snapshot is already logged is
-    skipped, which makes replaying the same batch harmless.
+    """Merge raw deliveries into the keyed table at ``path``; returns the merge's number.
+
+    Merge ``n`` writes a folder with the newest versions of its own batch and of
+    the merges since ``n`` with its lowest set bit cleared. Every second merge so
+    writes its batch alone, every fourth two batches and so on: after ``n`` merges
+    a version was written about log2(n) times, and a reader combines at most
+    log2(n) + 1 folders. A merge counts once it is in the log; one that fails
+    part-way changes nothing. With ``number`` (such as a stream's batch id plus
+    one) a merge that is already logged is skipped. Replaced folders stay on disk
+    for readers that still use them.
     """
-    latest = _latest_snapshot(spark, path)
-    if number is not None and latest is not None and latest >= number:
+    folders = _merge_folders(spark, path)
+    latest = folders[0] if folders else 0
+    if number is not None and latest >= number:
         return latest
-    current = read_keyed(spark, path, include_deleted=True)
-    merged = merge_latest(current, keyed_versions(raw))
-    number = number if number is not None else (latest or 0) + 1
-    write_snapshot(merged, path, number)
+    number = number if number is not None else latest + 1
+    since = number & (number - 1)
+    rows = keyed_versions(raw)
+    absorbed = [folder for folder in folders if folder > since]
+    if absorbed:
+        rows = latest_keyed(rows.unionByName(_read_folders(spark, path, absorbed)))
+    write_snapshot(rows, path, number, since)
     return number
 
 

@@ -8,6 +8,8 @@ small shuffle and a final aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,3 +118,31 @@ def state_position(published: DataFrame, uf: str = DEFAULT_STATE) -> DataFrame:
 def list_states(published: DataFrame) -> DataFrame:
     """Distinct non-null state codes, in byte order."""
     return published.select("uf").where(F.col("uf").isNotNull()).distinct().orderBy("uf")
+
+
+def state_sheet(published: DataFrame, uf: str = DEFAULT_STATE) -> DataFrame:
+    """All reports of one state in one table: ``report``, ``item``, ``ordem``, ``candidatos``, ``valor``."""
+    nothing = F.lit(None).cast("bigint")
+
+    def lines(report: str, rows: DataFrame, item, value: str = "media_geral", place=nothing, count=nothing) -> DataFrame:
+        return rows.select(
+            F.lit(report).alias("report"), item.alias("item"), place.cast("bigint").alias("ordem"),
+            count.cast("bigint").alias("candidatos"), F.col(value).alias("valor"),
+        )
+
+    def figures(report: str, row: DataFrame, names, count=nothing) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("item"), F.col(n).alias("valor")) for n in names]))
+        long = row.select(count.alias("n"), pairs.alias("p")).select("n", "p.*")
+        return lines(report, long, F.col("item"), "valor", count=F.col("n"))
+
+    best = rank_rows(top_municipalities(published, uf), "media_geral", tie_breakers=["municipio"])
+    parts = [
+        figures("summary", state_summary(published, uf), ("media_geral", "media_redacao", "media_matematica"), F.col("candidatos")),
+        lines("school", school_report(published, uf), F.col("tipo_escola")),
+        lines("income", income_report(published, uf), F.col("faixa_renda"), place=F.col("faixa_renda_ordem")),
+        lines("internet", internet_report(published, uf), F.col("internet")),
+        lines("municipalities", best, F.col("municipio"), place=F.col("posicao"), count=F.col("candidatos")),
+        figures("national", state_vs_national(published, uf), ("media_nacional", "media_uf", "diferenca")),
+        lines("ranking", state_ranking(published, uf), F.col("uf"), place=F.col("posicao")),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("exam_entries", "exam_files", "exam_published", "municipalities", "federation_units")
+TABLES = ("exam_entries", "exam_files", "exam_published", "exam_history", "municipalities", "federation_units")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

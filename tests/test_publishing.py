@@ -99,6 +99,17 @@ def test_upsert_keeps_latest_version_in_any_merge_order(spark, scratch):
         assert got == expected == [(1, 800.0), (3, 500.0)]
 
 
+def test_merges_write_in_proportion_to_their_batches(spark, scratch):
+    path = os.path.join(scratch, "keyed")
+    for n in range(1, 9):
+        publishing.upsert_latest(spark, raw_frame(spark, [raw_row(n, file_id=n), raw_row(0, file_id=n, hours=n)]), path)
+    written = [spark.read.parquet(f"{path}/v={n:08d}").count() for n in range(1, 9)]
+    assert written == [2, 3, 2, 5, 2, 3, 2, 9]  # registration 0 is in every batch
+    assert publishing.keyed_table(spark, path).count() == 9
+    assert publishing.upsert_latest(spark, raw_frame(spark, [raw_row(99)]), path, number=8) == 8
+    assert publishing.keyed_table(spark, path).count() == 9
+
+
 def test_publish_writes_quarantine_apart(spark, scratch):
     states = spark.createDataFrame([("SE", "Nordeste")], "uf string, regiao string")
     raw = raw_frame(spark, [raw_row(1), raw_row(2, SG_UF_PROVA="ZZ"), raw_row(3, NU_NOTA_CN="abc", TP_PRESENCA_CN="0")])

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from examlake.jobs import audits, distributions, ingest, national_reports, state_reports
+from examlake.jobs import audits, comparisons, distributions, ingest, national_reports, state_reports
 
 from .compare import assert_same_rows, duckdb_result
 from .conftest import data_root
@@ -77,6 +77,13 @@ CASES = [
         False,
     ),
     (distributions.score_percentiles_by_state, distributions.SCORE_PERCENTILES_BY_STATE_SQL, False),
+    (comparisons.adjusted_state_ranking, comparisons.ADJUSTED_STATE_RANKING_SQL, False),
+    (comparisons.state_trend_by_year, comparisons.STATE_TREND_BY_YEAR_SQL, False),
+    (comparisons.answer_drift_by_year, comparisons.ANSWER_DRIFT_BY_YEAR_SQL, False),
+    (comparisons.inequality_by_factor, comparisons.INEQUALITY_BY_FACTOR_SQL, False),
+    (comparisons.reidentification_risk, comparisons.REIDENTIFICATION_RISK_SQL, False),
+    (comparisons.overwrite_preview, comparisons.OVERWRITE_PREVIEW_SQL, False),
+    (comparisons.candidate_report_cards, comparisons.CANDIDATE_REPORT_CARDS_SQL, False),
     (distributions.municipality_gap_by_income, distributions.MUNICIPALITY_GAP_BY_INCOME_SQL, False),
 ]
 
