@@ -17,6 +17,7 @@ from ..plans.state_reports import state_sheet
 from ..session import work_dir
 from ..sources.published import partition_scan, read_published
 from ..sources.tables import entries, files, states
+from . import state_reports
 from .audits import LATEST_ENTRY_PER_CANDIDATE_SQL
 from .ingest import CURATE_ENTRIES_SQL
 
@@ -111,3 +112,21 @@ UPSERT_LATEST_ENTRIES_SQL = CURATE_ENTRIES_SQL.replace(
 ).replace(" FROM exam_entries)", f" FROM ({LATEST_ENTRY_PER_CANDIDATE_SQL}) AS latest)", 1)
 
 PUBLISHED_STATE_ROWS_SQL = f"SELECT * FROM ({CURATE_ENTRIES_SQL}) AS c WHERE uf = 'SE'"
+
+REPORT_PUBLISHED_TABLE_SQL = f"""
+WITH exam_published AS ({CURATE_ENTRIES_SQL}),
+summary AS ({state_reports.STATE_SUMMARY_SQL}),
+best AS ({state_reports.TOP_MUNICIPALITIES_SQL}),
+national AS ({state_reports.STATE_VS_NATIONAL_SQL})
+SELECT 'summary' AS report, 'media_geral' AS item, NULL::BIGINT AS ordem, candidatos, media_geral AS valor FROM summary
+UNION ALL SELECT 'summary', 'media_redacao', NULL, candidatos, media_redacao FROM summary
+UNION ALL SELECT 'summary', 'media_matematica', NULL, candidatos, media_matematica FROM summary
+UNION ALL SELECT 'school', tipo_escola, NULL, NULL, media_geral FROM ({state_reports.SCHOOL_REPORT_SQL})
+UNION ALL SELECT 'income', faixa_renda, faixa_renda_ordem, NULL, media_geral FROM ({state_reports.INCOME_REPORT_SQL})
+UNION ALL SELECT 'internet', internet, NULL, NULL, media_geral FROM ({state_reports.INTERNET_REPORT_SQL})
+UNION ALL SELECT 'municipalities', municipio, row_number() OVER (ORDER BY media_geral DESC, municipio), candidatos, media_geral FROM best
+UNION ALL SELECT 'national', 'media_nacional', NULL, NULL, media_nacional FROM national
+UNION ALL SELECT 'national', 'media_uf', NULL, NULL, media_uf FROM national
+UNION ALL SELECT 'national', 'diferenca', NULL, NULL, diferenca FROM national
+UNION ALL SELECT 'ranking', uf, posicao, NULL, media_geral FROM ({state_reports.STATE_RANKING_SQL})
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from examlake.jobs import audits, comparisons, distributions, ingest, national_reports, state_reports
+from examlake.jobs import audits, comparisons, distributions, ingest, national_reports, publishing, state_reports
 
 from .compare import assert_same_rows, duckdb_result
 from .conftest import data_root
@@ -77,6 +77,7 @@ CASES = [
         False,
     ),
     (distributions.score_percentiles_by_state, distributions.SCORE_PERCENTILES_BY_STATE_SQL, False),
+    (publishing.report_published_table, publishing.REPORT_PUBLISHED_TABLE_SQL, False),
     (comparisons.adjusted_state_ranking, comparisons.ADJUSTED_STATE_RANKING_SQL, False),
     (comparisons.state_trend_by_year, comparisons.STATE_TREND_BY_YEAR_SQL, False),
     (comparisons.answer_drift_by_year, comparisons.ANSWER_DRIFT_BY_YEAR_SQL, False),
