@@ -14,13 +14,13 @@ Steps:
 
 1. Rows with equal words are one text; only one of them goes on.
 2. Signatures are cut into bands, and texts that agree in a band share a bucket.
-3. In each bucket every text is paired with a leader, so pairs grow with the rows and
-   not with the square of a bucket. The leader is the text that meets the most others
-   in all its buckets, the hub of its copies. Buckets that still hold several classes
-   go on with more leaders, drawn by hashes that differ from band to band and
-   turn to turn, until a turn links nothing more.
-4. Pairs whose signatures are clearly apart go; for the rest the similarity is
+3. In each bucket every text is paired with the hub, the text that meets the most
+   others in all its buckets. This links most copies at little cost.
+   Pairs whose signatures are clearly apart go; for the rest the similarity is
    computed from the texts themselves and must reach the threshold.
+4. In buckets that still hold several classes, all texts of different classes are
+   compared, so no two similar texts that share a bucket stay apart. Large buckets are
+   cut into chunks, and each two chunks meet in a group of their own.
 5. Linked texts form classes, named by their smallest member.
 
 Texts with fewer than five words are one shingle. Texts without words are equal
@@ -49,8 +49,8 @@ BANDS, BAND_ROWS = 26, 5
 COORDINATES = BANDS * BAND_ROWS
 # Signatures of texts at the threshold agree less than this once in 10^7 times.
 CLEARLY_APART = 0.6
-LEADERS = 3  # drawn ones, besides the hub
-BLOCK = 1 << 16  # shingles whose darts are thrown at once
+CHUNK = 256  # texts of a bucket that meet another chunk at once
+BLOCK = 1 << 16  # shingles whose darts are thrown, or that are compared, at once
 
 # Chance that a unit of strip and rank holds at most 0, 1, 2, ... darts.
 DARTS_UP_TO = np.cumsum(np.exp(-1) / np.cumprod([1, 1, *range(2, 16)]))
@@ -151,20 +151,63 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
-def candidate_pairs(shared: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of every text and the leaders of its buckets, where their classes differ.
+def shared_weight(bags: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Summed smaller weights of every text of ``left`` with every text of ``right``, as positions in ``bags``."""
+    elements, counts = (np.concatenate(x) for x in zip(*bags))
+    owner = np.repeat(np.repeat(np.arange(len(bags)), [len(x) for x, _ in bags]), counts)
+    # The first, second, ... occurrence of a shingle are elements of their own.
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    elements = mix(np.repeat(elements, counts) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    both = np.zeros((len(left), len(right)))
+    parts = 1 + len(elements) // BLOCK
+    part = elements % np.uint64(parts)
+    for i in range(parts):
+        at = np.flatnonzero(part == i)
+        _, column, seen = np.unique(elements[at], return_inverse=True, return_counts=True)
+        repeated = seen > 1
+        at, column = at[repeated[column]], (np.cumsum(repeated) - 1)[column[repeated[column]]]
+        held = np.zeros((len(bags), repeated.sum()), np.float32)
+        held[owner[at], column] = 1
+        both += held[left] @ held[right].T
+    return both
+
+
+def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Classes ``a`` and ``b`` of all similar texts that share a bucket but not a class.
+
+    ``shared``: ``band``, ``node`` and ``class``; ``texts``: ``node`` and ``text``.
+    """
+    chunks = F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
+    still_open = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), chunks).filter("low != high")
+    dealt = shared.join(still_open.select("band", "chunks"), "band").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    met = met.select("band", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
+
+    def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        left, right = (np.flatnonzero(group["chunk"] == chunk) for chunk in key[1:])
+        numbers, names = pd.factorize(group["class"])
+        links = np.zeros((0, 2), int)
+        if len(left) and len(right) and len(names) > 1:
+            bags = [shingles(text) for text in group["text"]]
+            weight = np.array([counts.sum() for _, counts in bags])
+            both = shared_weight(bags, left, right)
+            similar = both / (weight[left][:, None] + weight[right] - both) >= threshold
+            a, b = np.nonzero(similar & (numbers[left][:, None] != numbers[right]))
+            links = np.unique(np.sort(np.stack([numbers[left[a]], numbers[right[b]]], 1), 1), axis=0)
+        return pd.DataFrame({"a": names[links[:, 0]], "b": names[links[:, 1]]})
+
+    return met.join(texts, "node").groupBy("band", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of every text and the hubs of its buckets, where their classes differ.
 
     ``shared``: ``band``, ``node``, ``class``, ``sketch`` and ``met``, how many texts the node meets
-    in all its buckets. The first turn pairs with the hubs only, later ones with drawn leaders too.
+    in all its buckets.
     """
-    def draw(i: int):
-        return F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "band", "node").alias("order"), "node", "class", "sketch"))
-
-    leaders = {"hub": F.max(F.struct("met", "node", "class", "sketch"))} | {f"drawn_{i}": draw(i) for i in range(LEADERS if turn else 0)}
     spread = (F.min("class").alias("low"), F.max("class").alias("high"))
-    chosen = shared.groupBy("band").agg(*(leader.alias(name) for name, leader in leaders.items()), *spread).filter("low != high")
-    each = F.array(*(F.struct(f"{name}.node", f"{name}.class", f"{name}.sketch") for name in leaders))
-    met = shared.join(chosen.select("band", F.explode(each).alias("leader")), "band").filter("class != leader.class")
+    hubs = shared.groupBy("band").agg(F.max(F.struct("met", "node", "class", "sketch")).alias("leader"), *spread).filter("low != high")
+    met = shared.join(hubs.select("band", "leader"), "band").filter("class != leader.class")
     pairs = met.select(
         F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
         F.least("class", "leader.class").alias("class_a"), F.greatest("class", "leader.class").alias("class_b"),
@@ -201,27 +244,24 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([similarity(a, b) for a, b in zip(one, other)], dtype=float)
 
+    def merged(members: DataFrame, found: DataFrame, step: str) -> DataFrame:
+        if found.isEmpty():
+            return members
+        classes = connected(found, f"{folder}/classes-{step}").toDF("class", "into")
+        members = members.join(classes, "class", "left").select("node", "met", "sketch", F.coalesce("into", "class").alias("class"))
+        return stored(members, f"{folder}/members-{step}")
+
     members = partners.select("node", "met", "sketch", F.col("node").alias("class"))
-    tested = None
-    for turn in itertools.count():
-        # A third of the buckets links most copies; the later turns look at all of them.
-        buckets = shared.select("band", "node") if turn else shared.select("band", "node").filter(F.pmod("band", F.lit(3)) == 0)
-        pairs = candidate_pairs(buckets.join(members, "node"), turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, f"{folder}/pairs-{turn}")
-        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
+    # A third of the buckets links most copies, so the rest makes fewer pairs.
+    for step, buckets in (("some", shared.filter(F.pmod("band", F.lit(3)) == 0)), ("all", shared)):
+        pairs = stored(hub_pairs(buckets.select("band", "node").join(members, "node")), f"{folder}/pairs-{step}")
         both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
         similar = both.filter(compare("one", "other") >= threshold)
-        # Only classes are linked further on, so each turn's links are fewer.
-        found = stored(similar.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), f"{folder}/links-{turn}")
-        if found.isEmpty():
-            if turn:
-                break
-            continue
-        merged = connected(found, f"{folder}/classes-{turn}").toDF("class", "into")
-        members = members.join(merged, "class", "left").select("node", "met", "sketch", F.coalesce("into", "class").alias("class"))
-        members = stored(members, f"{folder}/members-{turn}")
+        # Only classes are linked further on, so each step's links are fewer.
+        found = similar.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+        members = merged(members, stored(found, f"{folder}/links-{step}"), step)
+    rest = open_bucket_links(shared.select("band", "node").join(members.select("node", "class"), "node"), texts, threshold)
+    members = merged(members, stored(rest, f"{folder}/links-rest"), "rest")
     classes = members.select("node", "class")
 
     named = rows.drop("bands", "sketch").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))

@@ -121,6 +121,15 @@ def test_near_copies_share_a_class(spark):
     assert sum(r.kept for r in found) == 21
 
 
+def test_near_copies_meet_among_texts_with_the_same_notice(spark):
+    notice = prose(900, 100)
+    # Made-up pairs of near copies; all texts share the notice, but different pairs are less than 0.8 similar.
+    rows = [(i, f"{notice} {prose(10_000 + i // 2, 3)} {prose(i, 11)}") for i in range(600)]
+    assert near_dedup.similarity(rows[0][1], rows[1][1]) >= near_dedup.SIMILARITY > near_dedup.similarity(rows[0][1], rows[2][1])
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(spark, rows)).collect()}
+    assert found == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_one_document_of_each_class_stays(odd):
     kept = near_dedup.keep_one_each(odd)
     assert kept.columns == odd.columns
