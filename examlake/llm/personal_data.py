@@ -1,9 +1,9 @@
 """Finds personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Deleting them may not be enough: a nickname or a room number that stands next to the
-same address wherever it occurs still tells whose it was. Counts over the
-corpus show which terms do. For an entity e and a term t near it,
+Deleting them may not be enough: a nickname or a room number that occurs in the
+same documents as an address still tells whose it was. Counts over the
+corpus show which terms do. For an entity e and a term t,
 
     disclosure = log2(n(e,t) N / (n(e) n(t))) / log2(N / n(e))
 
@@ -12,15 +12,18 @@ to learn about e; N counts documents and n those that hold e, t or both. It is 1
 for a term that never occurs without the entity. Terms above ``GENERALISE`` are
 replaced by what kind of word they are, terms above ``REMOVE`` are taken out.
 A pair needs ``CONTEXTS`` different surroundings, so copies of one text prove nothing.
+They are the words within ``REACH`` characters of the entity, wherever in the document
+the term stands. A disclosing term is marked at every place in the documents that hold
+its entity.
 
-A term is near an entity if it lies within ``REACH`` characters of it. Null and
-empty texts hold nothing. Rows that repeat id and text get the same spans. An empty
-table gives an empty result.
+Null and empty texts hold nothing. Rows that repeat id and text get the same spans. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -39,6 +42,7 @@ REACH = 100
 CONTEXTS = 3
 GENERALISE, REMOVE = 0.7, 0.9
 COUNTED = 500_000  # terms a task counts before it passes the counts on
+PAIRED = 100_000  # the same for pairs of entity and term
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -49,7 +53,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
 
 SPAN = "array<struct<kind: string, first: int, last: int>>"
-NEAR = "array<struct<entity: long, term: string, context: long, first: int, last: int>>"
+HELD = "array<struct<entity: long, context: long>>"
+TERMS = "array<struct<first: int, last: int, disclosure: double>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -89,39 +94,44 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def near_terms(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[int, str, int, int, int]]:
-    """Entity, term, surroundings and place of every word within reach of an entity."""
-    near = []
+def free_words(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Words outside all entities, with their places."""
+    taken = bytearray(len(text))
+    for _, first, last in entities:
+        taken[first:last] = b"\1" * (last - first)
+    return [(word[0].lower(), *word.span()) for word in WORD.finditer(text) if taken.find(1, *word.span()) < 0]
+
+
+def surroundings(text: str, entities: list[tuple[str, int, int]], words: list[tuple[str, int, int]]) -> list[tuple[int, int, set[str]]]:
+    """Entity, hash of the words within reach, and these words, for every place of an entity."""
+    found, starts = [], [first for _, first, _ in words]
     for kind, start, end in entities:
-        entity = xxhash.xxh3_64_intdigest(f"{kind}:{text[start:end].lower() if kind == 'email' else _digits(text[start:end]) if kind != 'ip' else text[start:end]}") - (1 << 63)
-        words = []
-        for low, high in ((max(0, start - REACH), start), (end, min(len(text), end + REACH))):
-            for word in WORD.finditer(text, low, high):
-                first, last = word.span()
-                cut = first == low > 0 and text[low - 1].isalnum() or last == high < len(text) and text[high].isalnum()
-                if not cut and not any(a < last and first < b for _, a, b in entities):
-                    words.append((word[0].lower(), first, last))
-        context = xxhash.xxh3_64_intdigest(" ".join(word for word, _, _ in words)) - (1 << 63)
-        near += [(entity, word, context, first, last) for word, first, last in words]
-    return near
+        own = text[start:end]
+        entity = xxhash.xxh3_64_intdigest(f"{kind}:{own.lower() if kind == 'email' else own if kind == 'ip' else _digits(own)}") - (1 << 63)
+        reached = words[bisect_left(starts, start - REACH) : bisect_left(starts, end + REACH)]
+        near = [word for word, _, last in reached if last <= end + REACH]
+        found.append((entity, xxhash.xxh3_64_intdigest(" ".join(near)) - (1 << 63), set(near)))
+    return found
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key``, its ``entities`` and the terms ``near`` them."""
+    """Per row: ``doc_id``, ``text_key``, its ``entities``, what it ``held`` of them and
+    their surroundings, and its ``text`` if it has any."""
 
-    @F.pandas_udf(f"entities {SPAN}, near {NEAR}")
+    @F.pandas_udf(f"entities {SPAN}, held {HELD}")
     def look(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             entities = find_entities(text)
-            near = near_terms(text, entities)
+            around = surroundings(text, entities, free_words(text, entities)) if entities else []
             rows.append((
                 [{"kind": kind, "first": a, "last": b} for kind, a, b in entities],
-                [{"entity": entity, "term": term, "context": context, "first": a, "last": b} for entity, term, context, a, b in near],
+                [{"entity": entity, "context": context} for entity, context in sorted({x[:2] for x in around})],
             ))
-        return pd.DataFrame(rows, columns=["entities", "near"])
+        return pd.DataFrame(rows, columns=["entities", "held"])
 
-    return keyed_texts(docs).select("doc_id", "text_key", look("text").alias("found")).select("doc_id", "text_key", "found.*")
+    found = keyed_texts(docs).withColumn("found", look("text"))
+    return found.select("doc_id", "text_key", "found.*", F.when(F.size("found.entities") > 0, F.col("text")).alias("text"))
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -140,28 +150,71 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def disclosing_terms(scanned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the terms that give an entity away."""
-    total = scanned.agg(F.count("*").cast("double").alias("n"))
-    pairs = scanned.select(F.xxhash64("doc_id", "text_key").alias("doc"), F.explode("near").alias("near")).select("doc", "near.entity", "near.term", "near.context").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.countDistinct("doc").alias("n_both"), F.countDistinct("context").alias("contexts"))
-    entities = pairs.groupBy("entity").agg(F.countDistinct("doc").alias("n_entity"))
-    known = together.filter(F.col("contexts") >= CONTEXTS).join(entities, "entity").join(counts, "term").join(F.broadcast(total))
-    told = F.log2(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    known = known.filter("n > n_entity").withColumn("disclosure", told / F.log2(F.col("n") / F.col("n_entity")))
-    return known.filter(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure")
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``entity``, ``term``, ``n_both`` (documents that hold both) and ``contexts`` of every pair.
+
+    ``texts``: ``text``, ``entities`` and ``recurring``, the entities to count.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met: Counter[tuple[int, str, int]] = Counter()
+        table = lambda: pd.DataFrame([(*key, n) for key, n in met.items()], columns=["entity", "term", "context", "n"])
+        for batch in batches:
+            for text, spans, recurring in zip(batch["text"], batch["entities"], batch["recurring"]):
+                entities = [(x["kind"], x["first"], x["last"]) for x in spans]
+                words = free_words(text, entities)
+                around, terms = surroundings(text, entities, words), {word for word, _, _ in words}
+                for entity in recurring:
+                    places = {context: near for own, context, near in around if own == entity}
+                    for term in terms:
+                        # A term out of reach counts with one of the entity's places.
+                        contexts = [context for context, near in places.items() if term in near] or [min(places)]
+                        for i, context in enumerate(contexts):
+                            met[entity, term, context] += i == 0
+                if len(met) > PAIRED:
+                    yield table()
+                    met.clear()
+        yield table()
+
+    # Surroundings first: they spread the pairs of a frequent entity over all tasks.
+    apart = texts.mapInPandas(count, "entity long, term string, context long, n long").groupBy("entity", "term", "context").agg(F.sum("n").alias("n"))
+    return apart.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_key``, the ``entities`` that the patterns
     find, and the ``terms`` that disclose one, with their ``disclosure``."""
-    scanned = stored(scan(docs), work_dir(docs.sparkSession, "personal-data"))
-    telling = disclosing_terms(scanned, document_counts(docs))
-    near = scanned.select("doc_id", "text_key", F.explode("near").alias("near")).select("doc_id", "text_key", "near.*")
-    spans = near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_key", "first", "last").agg(F.max("disclosure").alias("disclosure"))
-    terms = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.sort_array(F.collect_list(F.struct("first", "last", "disclosure"))).alias("terms"))
+    folder = work_dir(docs.sparkSession, "personal-data")
+    scanned = stored(scan(docs), f"{folder}/scanned")
+    total = scanned.agg(F.count("*").cast("double").alias("n"))
+    contexts = scanned.select(F.explode("held").alias("held")).select("held.*").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
+    holders = scanned.select("doc_id", "text_key", F.explode(F.array_distinct("held.entity")).alias("entity"))
+    # No pair has more surroundings than its entity.
+    recurring = contexts.filter(F.col("contexts") >= CONTEXTS).join(holders.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
+    recurring = stored(recurring.select("entity", "n_entity"), f"{folder}/recurring")
+    holders = stored(holders.distinct().join(recurring, "entity").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "entity"), f"{folder}/holders")
     same = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    return scanned.join(terms, same, "left").select("doc_id", "text_key", "entities", F.coalesce("terms", F.array().cast("array<struct<first: int, last: int, disclosure: double>>")).alias("terms"))
+
+    held = scanned.join(holders.groupBy("id", "key").agg(F.collect_list("entity").alias("recurring")), same)
+    known = pair_counts(held.select("text", "entities", "recurring")).filter(F.col("contexts") >= CONTEXTS)
+    known = known.join(recurring, "entity").join(document_counts(docs), "term").join(F.broadcast(total)).filter("n > n_entity")
+    told = F.log2(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    known = known.withColumn("disclosure", told / F.log2(F.col("n") / F.col("n_entity")))
+    telling = stored(known.filter(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"), f"{folder}/telling")
+
+    @F.pandas_udf(TERMS)
+    def mark(texts: pd.Series, entities: pd.Series, telling: pd.Series) -> pd.Series:
+        out = []
+        for text, spans, pairs in zip(texts, entities, telling):
+            most: dict[str, float] = {}
+            for x in pairs if pairs is not None else ():
+                most[x["term"]] = max(x["disclosure"], most.get(x["term"], 0.0))
+            words = free_words(text, [(x["kind"], x["first"], x["last"]) for x in spans]) if most else []
+            out.append([{"first": a, "last": b, "disclosure": most[word]} for word, a, b in words if word in most])
+        return pd.Series(out, dtype=object)
+
+    own = holders.join(telling, "entity").groupBy("id", "key").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling"))
+    return scanned.join(own, same, "left").select("doc_id", "text_key", "entities", mark("text", "entities", "telling").alias("terms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

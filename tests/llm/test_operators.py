@@ -262,6 +262,14 @@ def test_terms_that_give_an_entity_away(spark):
     assert "zanzibar" not in clean[0] and "[email]" in clean[0] and clean[10] == rows[5][1]
 
 
+def test_terms_far_from_their_entity(spark):
+    rows = [(i, f"zanzibar {prose(i, 60)} a.b@example.com {prose(50 + i, 60)} Zanzibar") for i in range(5)] + [(10 + i, prose(10 + i, 30)) for i in range(40)]
+    found = {r.doc_id: [rows[r.doc_id][1][x.first : x.last] for x in r.terms] for r in personal_data.find_personal_data(documents(spark, rows)).collect() if r.terms}
+    assert all({"zanzibar", "Zanzibar"} <= set(found[i]) for i in range(5))
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, rows)).collect()}
+    assert not any("zanzibar" in text.lower() for text in clean.values())
+
+
 # Licences
 
 def test_licence_families(spark):
