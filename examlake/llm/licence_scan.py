@@ -7,6 +7,11 @@ and ``unknown`` one as well. The probabilities are calibrated by a temperature f
 on examples kept out of training. A prediction counts only if the paragraph
 also matches one of the family's templates.
 
+A long line may hold a notice among other words, and any line may name several
+licences. So overlapping runs of its words are classified and confirmed as well, and
+every family found is returned with its place. A run counts for a further family only if
+no family found before explains it as well: part of an LGPL notice is no GPL notice.
+
 N-grams of nothing but common words are no features, so ordinary prose has none and
 is ``unknown`` without being scored.
 
@@ -34,6 +39,7 @@ COMMON = frozenset(
 )
 LARGEST_NGRAM = 3
 CONFIRMED = 0.6  # share of n-grams in common with a template
+WINDOWS = (6, 12, 24)  # words of the runs that are looked at within a line
 EXAMPLES = 12  # shortened copies of each template or sentence, a quarter of them kept out
 STEPS, RATE, PENALTY = 400, 2.0, 1e-4
 
@@ -68,14 +74,18 @@ class LicenceModel:
     temperature: float
     templates: dict[str, list[set[str]]]
     signs: frozenset[str]  # telling words of all features
+    names: dict[str, set[str]]  # telling words of a family that only its kin share, as LGPL and GPL do
 
     def probabilities(self, features: set[str]) -> np.ndarray:
         known = [self.features[x] for x in features if x in self.features]
         return _softmax((_scaled(len(features)) * self.weights[known].sum(0) + self.bias)[None] / self.temperature)[0]
 
-    def name(self, paragraph: str) -> tuple[str, float, float]:
-        """Family, probability and best template match of a paragraph."""
-        words = words_of(paragraph)
+    def shared(self, found: set[str], family: str) -> int:
+        """Most n-grams in common with a template of the family."""
+        return max((len(found & own) for own in self.templates.get(family, ())), default=0)
+
+    def name(self, words: list[str]) -> tuple[str, float, float]:
+        """Family, probability and best template match of a run of words."""
         if self.signs.isdisjoint(words):
             return UNKNOWN, 1.0, 0.0
         found = ngrams(words)
@@ -85,15 +95,36 @@ class LicenceModel:
         match = max((len(found & own) / min(len(found), len(own)) for own in self.templates.get(family, ())), default=0.0)
         return family if match >= CONFIRMED else UNKNOWN, float(chances[best]), match
 
+    def families_in(self, paragraph: str) -> list[tuple[int, int, str, float, float]]:
+        """First and last character, family, probability and match of every family in a paragraph."""
+        places = [match.span() for match in WORD.finditer(paragraph)]
+        words = [paragraph[a:b].lower() for a, b in places]
+        if self.signs.isdisjoint(words):
+            return []
+        family, probability, match = self.name(words)
+        found = [(0, len(paragraph), family, probability, match)] if family != UNKNOWN else []
+        runs = []
+        for size in WINDOWS:
+            for at in range(0, len(words) - size // 2, size // 3) if len(words) > size else ():
+                run = words[at : at + size]
+                family, probability, match = self.name(run)
+                # Only names tell short runs apart; the words around them are in many notices.
+                if family != UNKNOWN and not self.names[family].isdisjoint(run):
+                    grams = ngrams(run)
+                    runs.append((self.shared(grams, family), match, -at, size, family, probability, grams))
+        for hits, match, at, size, family, probability, grams in sorted(runs, key=lambda run: run[:4], reverse=True):
+            if all(family != known[2] and self.shared(grams, known[2]) < hits for known in found):
+                found.append((places[-at][0], places[min(size - at, len(places)) - 1][1], family, probability, match))
+        return sorted(found)
+
     def notices(self, text: str) -> list[dict]:
-        """Every paragraph of a known family."""
+        """Every known family of every paragraph."""
         found, at = [], 0
         if self.signs.isdisjoint(words_of(text)):
             return found
         for number, paragraph in enumerate(text.split("\n")):
-            family, probability, match = self.name(paragraph)
-            if family != UNKNOWN:
-                found.append({"paragraph": number, "first": at, "last": at + len(paragraph), "family": family, "probability": probability, "match": match})
+            for first, last, family, probability, match in self.families_in(paragraph):
+                found.append({"paragraph": number, "first": at + first, "last": at + last, "family": family, "probability": probability, "match": match})
             at += len(paragraph) + 1
         return found
 
@@ -144,7 +175,10 @@ def train(seed: int = 1) -> LicenceModel:
     temperature = min(np.geomspace(0.05, 5, 60), key=loss)
     templates = {family: [ngrams(words_of(x)) for x in own] for family, own in TEMPLATES.items()}
     signs = frozenset(w for family in TEMPLATES.values() for x in family for w in words_of(x) if telling(w))
-    return LicenceModel(families, features, weights, bias, float(temperature), templates, signs)
+    own_words = {family: {w for x in own for w in words_of(x) if telling(w)} for family, own in TEMPLATES.items()}
+    kin = lambda a, b: a.split()[0] == b.split()[0] or a.endswith(b) or b.endswith(a)
+    names = {a: own - set().union(*(other for b, other in own_words.items() if not kin(a, b))) for a, own in own_words.items()}
+    return LicenceModel(families, features, weights, bias, float(temperature), templates, signs, names)
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:

@@ -278,6 +278,17 @@ def test_licence_families(spark):
     assert found == {1: [(1, 6, 37, "MIT")], 2: [], 3: [], 4: [(0, 0, 28, "CC BY-NC")]}
 
 
+def test_licences_within_long_lines():
+    model = licence_scan.train()
+    families = lambda text: {x["family"] for x in model.notices(text)}
+    assert families(f"{prose(1, 200)} Released under the MIT License. {prose(2, 200)}") == {"MIT"}
+    assert families("Released under the MIT License or the Apache License, Version 2.0.") == {"MIT", "Apache"}
+    for family, notices in licence_scan.TEMPLATES.items():
+        assert all(families(notice) == {family} for notice in notices)
+        assert all(families(f"{prose(3, 40)} {notice} {prose(4, 40)}") == {family} for notice in notices)
+    assert families(" ".join(licence_scan.NOT_LICENCES)) == set()
+
+
 # Source mixing
 
 def test_cells_reach_given_targets(spark):
