@@ -223,11 +223,12 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_key``, ``class_id`` (the smallest id of
-    its class; null ids come last), ``class_size`` in rows, and ``kept``, true for the rows of
-    that id with the first text key."""
+    its class; null ids come last), ``class_size`` in rows, and ``kept``, true for one row of
+    each class: one of that id with the first text key."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
-    rows = stored(sketches(docs), f"{folder}/sketches")
+    # Stored with the rows, the numbers tell apart those that repeat id and text.
+    rows = stored(sketches(docs).withColumn("number", F.monotonically_increasing_id()), f"{folder}/sketches")
 
     # Rows with equal words have equal bands, so any of them can stand for the others.
     nodes = rows.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "bands", "sketch")).alias("row")).select("node", "row.*")
@@ -265,23 +266,28 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     classes = members.select("node", "class")
 
     named = rows.drop("bands", "sketch").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "number"))
     heads = named.groupBy("class").agg(first.alias("first"), F.count("*").alias("class_size"))
     return named.join(heads, "class").select(
         "doc_id",
         "text_key",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
-        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))).alias("kept"),
+        (F.col("number") == F.col("first.number")).alias("kept"),
     )
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class; rows that repeat its id and text all stay."""
-    gone = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    """``docs`` with one row of each class."""
+    found = near_duplicates(docs).groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    decided = stored(found.filter("not kept or n > 1"), f"{work_dir(docs.sparkSession, 'near-duplicates')}/decided")
     columns = [F.col(f"`{name}`").alias(name) for name in docs.columns]
     keyed = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
-    return keyed.join(gone, (F.col("key") == F.col("gone_key")) & F.col("id").eqNullSafe(F.col("gone_id")), "left_anti").select("row.*")
+    same = (F.col("key") == F.col("own_key")) & F.col("id").eqNullSafe(F.col("own_id"))
+    single, repeated = keyed.join(decided, same, "left_anti"), decided.filter("kept")
+    if not repeated.isEmpty():
+        single = single.union(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "key"]))
+    return single.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

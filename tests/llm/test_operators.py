@@ -134,10 +134,16 @@ def test_one_document_of_each_class_stays(odd):
     kept = near_dedup.keep_one_each(odd)
     assert kept.columns == odd.columns
     assert sorted((str(r.doc_id), r.text or "") for r in kept.collect() if (r.text or "") != "" and len(r.text) < 99 and r.text.strip()) == sorted(
-        [("None", "no id"), ("6", "other"), ("6", "tie"), ("6", "tie"), ("8", "é漢字 ж")])
+        [("None", "no id"), ("6", "other"), ("6", "tie"), ("8", "é漢字 ж")])
     assert kept.filter("length(text) > 99").count() == 1
 
 
+def test_one_row_stays_of_copies_that_repeat_an_id(spark):
+    docs = documents(spark, [(None, prose(1, 30))] * 3 + [(7, prose(2, 30))] * 2 + [(8, prose(3, 30))]).repartition(3)
+    assert sorted(str(r.doc_id) for r in near_dedup.keep_one_each(docs).collect()) == ["7", "8", "None"]
+    assert near_dedup.near_duplicates(docs).filter("kept").count() == 3
+
+
 # Repeated passages
 
 def removed_by_hand(rows, length=100):
