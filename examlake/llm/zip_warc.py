@@ -198,7 +198,8 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
         if writer is not None:
             writer.close()
             done.append(writer)
-        yield pd.DataFrame({"path": [x.path for x in done], "n_records": [len(x.index) for x in done]})
+        if done:
+            yield pd.DataFrame({"path": [x.path for x in done], "n_records": [len(x.index) for x in done]})
 
     # Ids travel as text: pandas would turn a column with nulls into inexact floats.
     rows = with_originals(pages).withColumns({name: F.col(name).cast("string") for name in ("page_id", "original")})
