@@ -212,4 +212,6 @@ def search(queries: DataFrame, segments: DataFrame, find: Callable[[pd.DataFrame
     dealt = dealt.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
     files = segments.select("path", F.pmod("number", F.lit(runs)).cast("int").alias("run"))
     files = files.withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))))
+    # A set number of partitions, as the few bytes of a pack say nothing about its work.
+    dealt, files = (side.repartition(packs * runs, "pack", "run") for side in (dealt, files))
     return dealt.groupBy("pack", "run").cogroup(files.groupBy("pack", "run")).applyInPandas(task, schema)
