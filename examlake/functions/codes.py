@@ -48,7 +48,7 @@ INTERNET_ACCESS: tuple[tuple[str, str], ...] = (
 )
 HAS_INTERNET, NO_INTERNET = "Sim", "Nao"
 
-# Text that delivery files use for a missing value (compared after trimming).
+# Text that delivery files use for a missing value. Numbers are trimmed before the comparison, text is not.
 NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 # Charset names accepted for a delivery file (trimmed, compared case-insensitively).

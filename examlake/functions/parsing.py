@@ -28,18 +28,18 @@ def trimmed_text(c: Column | str) -> Column:
 
 
 def null_tokens_to_null(c: Column | str) -> Column:
-    """The text unchanged, or null when, trimmed, it is empty or a null token."""
+    """The text unchanged, or null when it is exactly a null token; ``' '`` and ``' NA '`` stay."""
     c = _col(c)
-    return F.when(~trimmed_text(c).isin(*NULL_TOKENS), c)
+    return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def _number(trimmed: Column) -> Column:
-    """Text as a double, null when it is not written as a number.
+    """Text as a double, null when it is not a finite decimal number.
 
-    Casts also take ``500d``, ``NaN`` and ``Infinity``. A number as delivered
-    ends in a digit or a point, which sort before all letters.
+    Casts also take ``500d``, ``0x1p3``, ``NaN`` and ``Infinity``, and read ``1e400`` as infinite.
     """
-    return F.when(F.substring(trimmed, -1, 1) <= F.lit("9"), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike("^[0-9.eE+-]+$") & (F.abs(number) < float("inf")), number)
 
 
 def number_or_null(c: Column | str) -> Column:
@@ -73,7 +73,7 @@ def parse_integral(c: Column | str, name: str | None = None, strict: bool = True
 
 
 def parse_text(c: Column | str) -> Column:
-    """Text kept as delivered (untrimmed), null for missing-value tokens."""
+    """Text kept as delivered, never trimmed; null only where it is exactly a missing-value token."""
     return null_tokens_to_null(c)
 
 

@@ -48,7 +48,7 @@ TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
 
 
 def text_sql(c: str) -> str:
-    return f"CASE WHEN trim({c}) IN ({TOKENS_SQL}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {c} IN ({TOKENS_SQL}) THEN NULL ELSE {c} END"
 
 
 def double_sql(c: str) -> str:

@@ -81,14 +81,14 @@ def refresh_state_partitions(spark: SparkSession, data_dir: str, path: str, tabl
 
 
 def incremental_publish(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int = 8
+    spark: SparkSession, data_dir: str, path: str | None = None, rows_per_batch: int = 50_000_000
 ) -> DataFrame:
     """Publish pending delivery files in reception order, each exactly once.
 
     Returns the published rows read back (``file_id`` then the curated columns).
     """
     target = path or work_dir(spark, "incremental")
-    plan.incremental_publish(spark, entries(spark, data_dir), files(spark, data_dir), target, files_per_batch)
+    plan.incremental_publish(spark, entries(spark, data_dir), files(spark, data_dir), target, rows_per_batch=rows_per_batch)
     return plan.read_incremental(spark, target)
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
+from ..session import shared_dir
 from ..sources.delivery import require_columns, typed_entries
 from .audits import latest_entry_per_candidate, quarantined_rows
 from .curation import (
@@ -33,7 +35,7 @@ PARTITION_COLUMN = "uf"
 
 @dataclass(frozen=True)
 class PublishResult:
-    """Where the table went and how many rows passed each curation step."""
+    """Where the table went and how many rows passed each curation step, as ``published_runs`` keeps them."""
 
     path: str
     table: str
@@ -46,6 +48,16 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def read_if_any(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet rows under ``path``; none before anything was written there."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create the catalog database unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
@@ -125,6 +137,21 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", overwri
     )
 
 
+RUNS_DDL = "published_at timestamp, table string, rows_read bigint, rows_present bigint, rows_complete bigint"
+
+
+def _runs_path(path: str) -> str:
+    return f"{path.rstrip('/')}_runs"
+
+
+def published_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The funnel counts of every run that published the table at ``path``.
+
+    They lie beside the table, so a full overwrite of it keeps them.
+    """
+    return read_if_any(spark, _runs_path(path), RUNS_DDL)
+
+
 def publish_exam_table(
     spark: SparkSession,
     raw: DataFrame,
@@ -137,7 +164,7 @@ def publish_exam_table(
     """The batch job: read deliveries by name, curate, publish, register.
 
     The funnel counts are observed during the single write pass, so no extra
-    scan is needed to audit the run. With ``quarantine_path`` (a folder that
+    scan is needed to audit the run, and kept beside the table. With ``quarantine_path`` (a folder that
     must not exist yet) and ``states`` the rows that cannot be used as
     delivered are also written apart, with all their fields and their reasons.
     """
@@ -151,13 +178,12 @@ def publish_exam_table(
     name = register_table(spark, database, table, path)
     if quarantine_path is not None and states is not None:
         quarantined_rows(raw, states).write.mode("errorifexists").parquet(quarantine_path)
-    return PublishResult(
-        path=path,
-        table=name,
-        rows_read=int(counts.get("rows_read", 0)),
-        rows_present=int(counts.get("rows_present", 0)),
-        rows_complete=int(counts.get("rows_complete", 0)),
-    )
+    passed = [int(counts.get(step, 0)) for step in ("rows_read", "rows_present", "rows_complete")]
+    run = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(name).alias("table"), *[
+        F.lit(n).cast("bigint").alias(step) for step, n in zip(("rows_read", "rows_present", "rows_complete"), passed)
+    ])
+    run.write.mode("append").parquet(_runs_path(path))
+    return PublishResult(path, name, *passed)
 
 
 def refresh_state_partitions(spark: SparkSession, new_rows: DataFrame, path: str, table: str | None = None) -> None:
@@ -186,24 +212,19 @@ def _ledger_path(path: str) -> str:
 LEDGER_DDL = "file_id bigint, committed_at timestamp"
 
 
-def _ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
-    """Create an empty Parquet table at ``path`` unless one is there (appending nothing)."""
-    spark.createDataFrame([], ddl).write.mode("append").parquet(path)
-
-
 def committed_files(spark: SparkSession, path: str) -> DataFrame:
     """File ids recorded as fully published at ``path`` (empty at first)."""
-    _ensure_table(spark, _ledger_path(path), LEDGER_DDL)
-    return spark.read.schema(LEDGER_DDL).parquet(_ledger_path(path)).select("file_id")
+    return read_if_any(spark, _ledger_path(path), LEDGER_DDL).select("file_id")
 
 
 def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every delivery file with its reception time: the manifest's files plus
-    files that only appear in the rows. One row per file."""
-    seen = raw.groupBy("file_id").agg(F.max("received_at").alias("_seen_at"))
+    """Every delivery file with its reception time and number of rows: the manifest's
+    files plus files that only appear in the rows. One row per file."""
+    seen = raw.groupBy("file_id").agg(F.max("received_at").alias("_seen_at"), F.count(F.lit(1)).alias("n_rows"))
     listed = manifest.select("file_id", "received_at")
     both = listed.join(seen, "file_id", "full_outer")
-    return both.select("file_id", F.coalesce("received_at", "_seen_at").alias("received_at"))
+    received_at = F.coalesce("received_at", "_seen_at").alias("received_at")
+    return both.select("file_id", received_at, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def incremental_publish(
@@ -211,11 +232,14 @@ def incremental_publish(
     raw: DataFrame,
     manifest: DataFrame,
     path: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = 1_000,
     max_batches: int | None = None,
+    rows_per_batch: int = 50_000_000,
 ) -> int:
     """Publish pending delivery files in reception order, each exactly once.
 
+    A batch takes files until it has ``rows_per_batch`` rows or ``files_per_batch``
+    files, so small files share a scan and a stop repeats a bounded amount of work.
     Each batch of files is curated and written with dynamic partition
     overwrite into ``uf=<state>/file_id=<file>`` folders, then its file ids
     are appended to a ledger. A restart skips files in the ledger; a file
@@ -228,7 +252,12 @@ def incremental_publish(
     try:
         while max_batches is None or batches < max_batches:
             pending = order.join(committed_files(spark, path), "file_id", "left_anti")
-            batch = [r.file_id for r in pending.orderBy("received_at", "file_id").limit(files_per_batch).collect()]
+            batch, n_rows = [], 0
+            for file in pending.orderBy("received_at", "file_id").limit(files_per_batch).collect():
+                if batch and n_rows + file.n_rows > rows_per_batch:
+                    break
+                batch.append(file.file_id)
+                n_rows += file.n_rows
             if not batch:
                 break
             # The batch's ids are a short literal list, pushed into the scan so
@@ -292,106 +321,40 @@ KEYED_DDL = (
 )
 
 
-SNAPSHOT_LOG = "_snapshots"
-
+# The keyed table is split by registration into this many folders; it must stay the
+# same for as long as a table is in use.
+KEYED_PARTS = 64
+KEYED_PART = "parte"
 
-def _snapshot_log(path: str) -> str:
-    return f"{path.rstrip('/')}/{SNAPSHOT_LOG}"
 
+def _keyed_part(registration: str) -> Column:
+    return F.pmod(F.xxhash64(registration), F.lit(KEYED_PARTS)).cast("int")
 
-# ``since``: the folder holds the merges after this one; null for a complete table.
-SNAPSHOT_LOG_DDL = "version bigint, committed_at timestamp, since bigint"
 
+def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) -> DataFrame:
+    """The newest version of every registration in the keyed table at ``path``."""
+    rows = read_if_any(spark, path, f"{KEYED_DDL}, {KEYED_PART} int")
+    return rows if include_deleted else rows.where(~F.col("deleted"))
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest committed snapshot, read from the snapshot log."""
-    _ensure_table(spark, _snapshot_log(path), SNAPSHOT_LOG_DDL)
-    log = spark.read.schema(SNAPSHOT_LOG_DDL).parquet(_snapshot_log(path))
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
 
+def upsert_latest(spark: SparkSession, raw: DataFrame, path: str) -> None:
+    """Merge raw deliveries into the keyed table at ``path``.
 
-def _snapshot_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/v={number:08d}"
-
-
-def write_snapshot(df: DataFrame, path: str, number: int, since: int | None = None) -> None:
-    """Write ``df`` as snapshot ``number`` of the table at ``path``, then log it.
-
-    Readers take the newest logged snapshot, so they never see a snapshot
-    that is still being written; rewriting an unlogged or replayed snapshot
-    number replaces it whole.
-    """
-    df.write.mode("overwrite").parquet(_snapshot_path(path, number))
-    spark = df.sparkSession
-    log_row = spark.createDataFrame([(number, since)], "version bigint, since bigint").withColumn("committed_at", F.current_timestamp())
-    log_row.write.mode("append").parquet(_snapshot_log(path))
-
-
-def read_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    """The newest logged snapshot of the table at ``path``, or None."""
-    number = _latest_snapshot(spark, path)
-    if number is None:
-        return None
-    return spark.read.schema(ddl).parquet(_snapshot_path(path, number))
-
-
-def _merge_folders(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the folders that together hold the keyed table, newest first."""
-    _ensure_table(spark, _snapshot_log(path), SNAPSHOT_LOG_DDL)
-    log = spark.read.schema(SNAPSHOT_LOG_DDL).parquet(_snapshot_log(path)).select("version", "since").collect()
-    since = {row.version: row.since or 0 for row in log}
-    folders = []
-    number = max(since, default=0)
-    while number:
-        folders.append(number)
-        number = max((v for v in since if v <= since[number]), default=0)
-    return folders
-
-
-def _read_folders(spark: SparkSession, path: str, folders: list[int]) -> DataFrame:
-    return spark.read.schema(KEYED_DDL).parquet(*[_snapshot_path(path, number) for number in folders])
-
-
-def read_keyed(spark: SparkSession, path: str, include_deleted: bool = False) -> DataFrame | None:
-    """The newest version of every registration in the keyed table at ``path``, or None."""
-    folders = _merge_folders(spark, path)
-    if not folders:
-        return None
-    rows = _read_folders(spark, path, folders)
-    df = rows if len(folders) == 1 else latest_keyed(rows)
-    return df if include_deleted else df.where(~F.col("deleted"))
-
-
-def upsert_latest(spark: SparkSession, raw: DataFrame, path: str, number: int | None = None) -> int:
-    """Merge raw deliveries into the keyed table at ``path``; returns the merge's number.
-
-    Merge ``n`` writes a folder with the newest versions of its own batch and of
-    the merges since ``n`` with its lowest set bit cleared. Every second merge so
-    writes its batch alone, every fourth two batches and so on: after ``n`` merges
-    a version was written about log2(n) times, and a reader combines at most
-    log2(n) + 1 folders. A merge counts once it is in the log; one that fails
-    part-way changes nothing. With ``number`` (such as a stream's batch id plus
-    one) a merge that is already logged is skipped. Replaced folders stay on disk
-    for readers that still use them.
+    Only the parts that hold a delivered registration are read, merged and
+    replaced. The merged rows are checkpointed first, since a table cannot be read
+    while it is overwritten. A newer version always wins, so batches may come in any
+    order, and merging a batch again after a stop changes nothing.
     """
-    folders = _merge_folders(spark, path)
-    latest = folders[0] if folders else 0
-    if number is not None and latest >= number:
-        return latest
-    number = number if number is not None else latest + 1
-    since = number & (number - 1)
-    rows = keyed_versions(raw)
-    absorbed = [folder for folder in folders if folder > since]
-    if absorbed:
-        rows = latest_keyed(rows.unionByName(_read_folders(spark, path, absorbed)))
-    write_snapshot(rows, path, number, since)
-    return number
+    delivered = _keyed_part("NU_INSCRICAO").alias(KEYED_PART)
+    parts = [row[0] for row in raw.select(delivered).distinct().collect()]
+    if not parts:
+        return
+    shared_dir(spark)
+    stored = read_keyed(spark, path, include_deleted=True).where(F.col(KEYED_PART).isin(parts)).drop(KEYED_PART)
+    merged = latest_keyed(stored.unionByName(keyed_versions(raw))).withColumn(KEYED_PART, _keyed_part("inscricao"))
+    write_partitioned(merged.checkpoint().hint("rebalance", KEYED_PART), path, overwrite="dynamic", by=(KEYED_PART,))
 
 
 def keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Live registrations of the keyed table: ``inscricao`` plus the curated columns."""
-    df = read_keyed(spark, path)
-    if df is None:
-        return spark.createDataFrame([], "inscricao bigint, " + CURATED_DDL)
-    return df.select("inscricao", *CURATED_COLUMNS)
+    return read_keyed(spark, path).select("inscricao", *CURATED_COLUMNS)

@@ -80,10 +80,11 @@ def union_batches(frames) -> DataFrame:
 def typed_entries(raw: DataFrame, keep=("NU_INSCRICAO", "file_id"), strict: bool = True) -> DataFrame:
     """Typed view of raw deliveries: ``keep`` columns plus the 17 source fields.
 
-    Text that, trimmed, is empty or a missing-value token becomes null; integral
-    codes accept a fractional zero (``'1.0'``) and null a real fraction; text
-    fields keep their delivered spelling. With ``strict`` any other text in a
-    numeric field fails the job, naming the field.
+    A numeric field that, trimmed, is empty or a missing-value token becomes null;
+    integral codes accept a fractional zero (``'1.0'``) and null a real fraction.
+    A text field keeps its delivered spelling, blanks included, and is null only
+    where it is exactly such a token. With ``strict`` any other text in a numeric
+    field fails the job, naming the field.
     """
     names = [c for c, _ in SOURCE_COLUMNS]
     require_columns(raw, [*keep, *names], "delivery")

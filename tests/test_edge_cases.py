@@ -114,8 +114,9 @@ def test_quarantine_reasons(spark):
         raw_row(5, SG_UF_PROVA="sp"),
         raw_row(6, SG_UF_PROVA=None, Q006="Z"),
         raw_row(7, Q025="C", TP_PRESENCA_CN="3", NU_NOTA_CH="-1"),
-        raw_row(8, NU_NOTA_CN="NA", Q006=" ", TP_ESCOLA=""),  # tokens are no problem
+        raw_row(8, NU_NOTA_CN="NA", Q006="", TP_ESCOLA=" "),  # tokens are no problem
         raw_row(9, NU_ANO="x", NU_NOTA_LC="2000", SG_UF_PROVA="XX", Q025="a"),
+        raw_row(10, Q006=" "),  # text fields are not trimmed
     ]
     got = {r.NU_INSCRICAO: r.reasons for r in audits.quarantine_bad_entries(raw_frame(spark, rows), states).collect()}
     assert got == {
@@ -126,6 +127,7 @@ def test_quarantine_reasons(spark):
         6: ["unknown_state", "unlisted_code"],
         7: ["score_out_of_range", "unlisted_code"],
         9: ["bad_number", "score_out_of_range", "unknown_state", "unlisted_code"],
+        10: ["unlisted_code"],
     }
     clean = {r.NU_INSCRICAO for r in audits.clean_entries(raw_frame(spark, rows), states).collect()}
     assert clean == {1, 8}

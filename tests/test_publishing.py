@@ -99,15 +99,37 @@ def test_upsert_keeps_latest_version_in_any_merge_order(spark, scratch):
         assert got == expected == [(1, 800.0), (3, 500.0)]
 
 
-def test_merges_write_in_proportion_to_their_batches(spark, scratch):
+def test_merge_replaces_only_parts_it_touches(spark, scratch):
     path = os.path.join(scratch, "keyed")
-    for n in range(1, 9):
-        publishing.upsert_latest(spark, raw_frame(spark, [raw_row(n, file_id=n), raw_row(0, file_id=n, hours=n)]), path)
-    written = [spark.read.parquet(f"{path}/v={n:08d}").count() for n in range(1, 9)]
-    assert written == [2, 3, 2, 5, 2, 3, 2, 9]  # registration 0 is in every batch
-    assert publishing.keyed_table(spark, path).count() == 9
-    assert publishing.upsert_latest(spark, raw_frame(spark, [raw_row(99)]), path, number=8) == 8
-    assert publishing.keyed_table(spark, path).count() == 9
+    publishing.upsert_latest(spark, raw_frame(spark, [raw_row(n) for n in range(500)]), path)
+    before = {part: os.listdir(os.path.join(path, part)) for part in os.listdir(path) if "=" in part}
+    correction = raw_frame(spark, [raw_row(7, hours=1, NU_NOTA_MT="900.0")])
+    for _ in range(2):  # a batch repeated after a stop changes nothing
+        publishing.upsert_latest(spark, correction, path)
+        table = publishing.keyed_table(spark, path)
+        assert table.count() == 500 and table.where("nota_matematica = 900").count() == 1
+    changed = [part for part, files in before.items() if os.listdir(os.path.join(path, part)) != files]
+    assert len(before) == publishing.KEYED_PARTS and len(changed) == 1
+    publishing.upsert_latest(spark, raw_frame(spark, []), path)
+    assert publishing.keyed_table(spark, os.path.join(scratch, "new")).count() == 0
+
+
+def test_funnel_counts_of_every_run_are_kept(spark, scratch):
+    path = os.path.join(scratch, "store")
+    assert publishing.published_runs(spark, path).count() == 0
+    for rows in ([raw_row(1), raw_row(2, TP_PRESENCA_CN="0"), raw_row(3, NU_NOTA_CN="NA")], [raw_row(1)]):
+        publishing.publish_exam_table(spark, raw_frame(spark, rows), path, "test_db", "with_runs")
+    runs = publishing.published_runs(spark, path).orderBy("published_at").collect()
+    assert [tuple(run)[1:] for run in runs] == [("test_db.with_runs", 3, 2, 1), ("test_db.with_runs", 1, 1, 1)]
+    assert publishing.read_registered(spark, "test_db.with_runs").count() == 1
+
+
+def test_batches_of_files_are_sized_by_rows(spark, scratch):
+    raw = raw_frame(spark, [raw_row(i, file_id=i // 10, hours=i // 10) for i in range(60)])
+    manifest = spark.createDataFrame([], "file_id bigint, received_at timestamp")
+    path = os.path.join(scratch, "inc")
+    assert publishing.incremental_publish(spark, raw, manifest, path, rows_per_batch=25) == 3
+    assert publishing.read_incremental(spark, path).count() == 60
 
 
 def test_publish_writes_quarantine_apart(spark, scratch):
