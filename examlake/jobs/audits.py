@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.codes import DEFAULT_STATE, INCOME_BANDS, RAW_COLUMNS, SOURCE_COLUMN_NAMES
+from ..functions.codes import DEFAULT_STATE, INCOME_BANDS, RAW_COLUMNS, RAW_TEXT_COLUMNS, SOURCE_COLUMN_NAMES
 from ..plans import audits as plan
 from ..sources.tables import entries, files, municipalities, states
 from .ingest import CURATE_ENTRIES_SQL, bigint_sql, double_sql, text_sql
@@ -29,6 +29,11 @@ def latest_entry_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.latest_entry_per_candidate(entries(spark, data_dir))
 
 
+def candidate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each candidate's entry, with its period and what changed."""
+    return plan.candidate_version_history(entries(spark, data_dir))
+
+
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations delivered more than once."""
     return plan.duplicate_registrations(entries(spark, data_dir))
@@ -230,3 +235,22 @@ SELECT code, CASE code WHEN 'A' THEN 'Sim' WHEN 'B' THEN 'Nao' ELSE 'Nao respond
        count(*) AS n_rows
 FROM (SELECT {text_sql('Q025')} AS code FROM exam_entries) AS t GROUP BY 1, 2
 """
+
+_CHANGES = ", ".join(f"CASE WHEN line.{c} IS DISTINCT FROM before.{c} THEN '{c}' END" for c in sorted(RAW_TEXT_COLUMNS))
+CANDIDATE_VERSION_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT NU_INSCRICAO, received_at, file_id, {{{", ".join(f"'{c}': {c}" for c in RAW_TEXT_COLUMNS)}}} AS line
+  FROM exam_entries
+  QUALIFY row_number() OVER (PARTITION BY NU_INSCRICAO, received_at, file_id ORDER BY {", ".join(f"{c} NULLS FIRST" for c in RAW_TEXT_COLUMNS)}) = 1
+), compared AS (
+  SELECT *, lag(line) OVER w AS before, row_number() OVER w = 1 AS first FROM lines
+  WINDOW w AS (PARTITION BY NU_INSCRICAO ORDER BY received_at, file_id)
+), changes AS (
+  SELECT *, CASE WHEN first THEN []::VARCHAR[] ELSE list_filter([{_CHANGES}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM compared
+)
+SELECT NU_INSCRICAO, row_number() OVER w AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       changed_columns, file_id, {", ".join(f"line.{c} AS {c}" for c in RAW_TEXT_COLUMNS)}
+FROM changes WHERE first OR len(changed_columns) > 0
+WINDOW w AS (PARTITION BY NU_INSCRICAO ORDER BY received_at, file_id)
+"""

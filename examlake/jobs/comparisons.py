@@ -58,6 +58,21 @@ def candidate_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.report_cards(spark.read.schema(latest.schema).parquet(path))
 
 
+def like_for_like_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each state's score gaps between candidates of the same family background."""
+    return plan.like_for_like_gaps(published(spark, data_dir))
+
+
+def municipality_year_shifts(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
+    """Municipalities' changes between exam years against those of the rest of their state."""
+    return plan.municipality_year_shifts(read_table(spark, data_dir, HISTORY), min_count)
+
+
+def municipality_peers(spark: SparkSession, data_dir: str, k: int = 5, min_count: int = 50) -> DataFrame:
+    """For every municipality the ones with the most similar candidates, with their mean scores."""
+    return plan.municipality_peers(published(spark, data_dir), k, min_count)
+
+
 ADJUSTED_STATE_RANKING_SQL = """
 WITH profiles AS (
   SELECT uf, media_geral,
@@ -154,3 +169,62 @@ SELECT inscricao, uf, media_geral, CASE WHEN uf IS NOT NULL THEN count(*) OVER (
        100 * cume_dist() OVER (ORDER BY media_geral) AS pct_geral_pais
 FROM ({UPSERT_LATEST_ENTRIES_SQL}) AS latest
 """
+
+_ALIKE = "uf, faixa_renda, escolaridade_pai, escolaridade_mae"
+LIKE_FOR_LIKE_GAPS_SQL = f"""
+WITH sides AS (
+  SELECT 'tipo_escola' AS fator, tipo_escola = 'Privada' AS first, internet AS other, {_ALIKE}, media_geral
+  FROM exam_published WHERE uf IS NOT NULL AND tipo_escola IN ('Privada', 'Publica')
+  UNION ALL
+  SELECT 'internet', internet = 'Sim', tipo_escola, {_ALIKE}, media_geral
+  FROM exam_published WHERE uf IS NOT NULL AND internet IN ('Sim', 'Nao')
+), groups AS (
+  SELECT fator, uf, avg(media_geral) FILTER (first) - avg(media_geral) FILTER (NOT first) AS gap, count(*) FILTER (NOT first) AS n
+  FROM sides GROUP BY fator, other, {_ALIKE}
+), alike AS (
+  SELECT fator, uf, sum(gap * n) / sum(n) AS diferenca_iguais, sum(n)::BIGINT AS comparados
+  FROM groups WHERE gap IS NOT NULL GROUP BY fator, uf
+)
+SELECT uf, fator, count(*) AS candidatos, avg(media_geral) FILTER (first) - avg(media_geral) FILTER (NOT first) AS diferenca,
+       any_value(diferenca_iguais) AS diferenca_iguais, coalesce(any_value(comparados), 0) AS comparados
+FROM sides LEFT JOIN alike USING (fator, uf) GROUP BY uf, fator
+"""
+
+MUNICIPALITY_YEAR_SHIFTS_SQL = """
+WITH places AS (
+  SELECT ano, uf, municipio, count(*) AS n, avg(media_geral) AS mean, var_samp(media_geral) AS var
+  FROM exam_history WHERE ano IS NOT NULL AND uf IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL
+), sides AS (
+  SELECT p.*, r.n AS rest_n, r.mean AS rest_mean, r.var AS rest_var
+  FROM places AS p, LATERAL (
+    SELECT count(*) AS n, avg(media_geral) AS mean, var_samp(media_geral) AS var
+    FROM exam_history AS h WHERE h.ano = p.ano AND h.uf = p.uf AND h.municipio <> p.municipio) AS r
+  WHERE p.n >= 50 AND r.n >= 50
+)
+SELECT b.ano, b.uf, b.municipio, b.n AS candidatos, b.mean - a.mean AS variacao, b.rest_mean - a.rest_mean AS variacao_resto,
+       ((b.mean - a.mean) - (b.rest_mean - a.rest_mean))
+         / nullif(sqrt(b.var / b.n + a.var / a.n + b.rest_var / b.rest_n + a.rest_var / a.rest_n), 0) AS z
+FROM sides AS b JOIN sides AS a ON a.uf = b.uf AND a.municipio = b.municipio AND a.ano = b.ano - 1
+"""
+
+MUNICIPALITY_PEERS_SQL = f"""
+WITH places AS (
+  SELECT uf, municipio, count(*) AS n, avg(media_geral) AS media
+  FROM exam_published WHERE uf IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL HAVING count(*) >= 50
+), shares AS (
+  {" UNION ALL ".join(f"SELECT uf, municipio, '{c}' AS q, {c} AS a, count(*) / any_value(n) AS share FROM exam_published JOIN places USING (uf, municipio) GROUP BY ALL" for c in plan.ANSWER_COLUMNS)}
+), pairs AS (
+  SELECT o.uf, o.municipio, o.media, t.uf AS uf_par, t.municipio AS municipio_par, t.media AS media_par
+  FROM places AS o, places AS t WHERE (o.uf, o.municipio) <> (t.uf, t.municipio)
+), common AS (  -- half the summed difference of shares is 1 less the common part
+  SELECT o.uf, o.municipio, t.uf AS uf_par, t.municipio AS municipio_par, sum(least(o.share, t.share)) AS part
+  FROM shares AS o JOIN shares AS t ON o.q = t.q AND o.a IS NOT DISTINCT FROM t.a GROUP BY ALL
+), distances AS (
+  SELECT *, 1 - coalesce(part, 0) / {len(plan.ANSWER_COLUMNS)} AS distancia
+  FROM pairs LEFT JOIN common USING (uf, municipio, uf_par, municipio_par)
+)
+SELECT uf, municipio, row_number() OVER nearest AS posicao, uf_par, municipio_par, distancia, media AS media_geral, media_par
+FROM distances
+WINDOW nearest AS (PARTITION BY uf, municipio ORDER BY round(distancia, 9), uf_par, municipio_par)
+QUALIFY posicao <= 5
+"""

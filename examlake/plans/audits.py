@@ -24,6 +24,7 @@ from ..functions.codes import (
     PRESENCE_COLUMNS,
     PRESENT,
     RAW_COLUMNS,
+    RAW_TEXT_COLUMNS,
     SCHOOL_TYPES,
     SCORE_COLUMNS,
     SOURCE_COLUMN_NAMES,
@@ -102,6 +103,31 @@ def earliest_entry_per_candidate(raw: DataFrame) -> DataFrame:
     return earliest.select(*RAW_COLUMNS)
 
 
+def candidate_version_history(raw: DataFrame) -> DataFrame:
+    """Every version of each candidate's delivered entry, with the time it was valid.
+
+    Rows go by reception time, then file. A version starts where any delivered field
+    differs from the row before; repeated lines and unchanged re-deliveries start none.
+    Repeated lines are reduced within the scan's tasks, before any row moves.
+    """
+    fields = F.struct(*RAW_TEXT_COLUMNS)
+    lines = raw.groupBy("NU_INSCRICAO", "received_at", "file_id").agg(F.min(fields).alias("line"))
+    order = Window.partitionBy("NU_INSCRICAO").orderBy("received_at", "file_id")
+    seen = lines.withColumns({"before": F.lag("line").over(order), "first": F.row_number().over(order) == 1})
+    differs = F.array(*[F.when(~F.col(f"line.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(RAW_TEXT_COLUMNS)])
+    changed = F.when(F.col("first"), F.array().cast("array<string>")).otherwise(F.array_compact(differs))
+    versions = seen.withColumn("changed_columns", changed).where(F.col("first") | (F.size("changed_columns") > 0))
+    return versions.select(
+        "NU_INSCRICAO",
+        F.row_number().over(order).cast("bigint").alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(order).alias("valid_to"),
+        "changed_columns",
+        "file_id",
+        "line.*",
+    )
+
+
 def duplicate_registrations(raw: DataFrame) -> DataFrame:
     """Registrations delivered more than once, with rows, versions and files.
 
@@ -287,9 +313,8 @@ def with_problems(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Raw rows with a ``reasons`` column (empty for clean rows).
 
     The row-level reasons are computed once, in projections below the join
-    to the state list; the state list is broadcast after a size check, so the
-    hot states of the raw table are matched inside the scan tasks without a
-    shuffle, and only the small state reason is merged in after the join.
+    to the state list, which has one row per state; only the small state reason
+    is merged in after the join.
     """
     known = states.select(F.col("uf").alias("_known_uf")).distinct()
     checked = with_row_reasons(raw)

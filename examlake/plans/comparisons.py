@@ -7,12 +7,15 @@ candidates there are.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, HAS_INTERNET, NO_INTERNET, PRIVATE, PUBLIC
 from ..operators.distribution import running_counts
 from ..operators.ranking import rank_rows
+from ..session import shared_dir
 
 ANSWER_COLUMNS = ("faixa_renda", "tipo_escola", "internet", "escolaridade_pai", "escolaridade_mae")
 EXPECTATION_COLUMNS = ("faixa_renda_ordem", "tipo_escola", "internet")
@@ -199,3 +202,133 @@ def report_cards(candidates: DataFrame) -> DataFrame:
         F.max(F.when(F.col("card") == "pct_geral", F.col("_n"))).alias("candidatos_uf"),
         *[F.max(F.when(F.col("card") == name, F.col("pct"))).alias(name) for name in (*CARD_SCORES, "pct_geral_pais")],
     )
+
+
+def like_for_like_gaps(published: DataFrame) -> DataFrame:
+    """Score gaps by school type and home internet in each state, as they are and between like candidates.
+
+    Candidates are alike when they share state, income, parents' schooling and the other
+    factor. ``diferenca_iguais`` averages the gap inside each group of alike candidates that
+    has both sides, weighted by its candidates of the second side.
+    """
+    factors = {"tipo_escola": (PRIVATE, PUBLIC, "internet"), "internet": (HAS_INTERNET, NO_INTERNET, "tipo_escola")}
+    family = ("faixa_renda", "escolaridade_pai", "escolaridade_mae")
+    cells = published.where("uf IS NOT NULL").groupBy("uf", *family, *factors).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("media_geral").alias("total")
+    )
+    sides = F.array(*[
+        F.struct(
+            F.lit(name).alias("fator"), F.col(other).alias("other"),
+            F.when(F.col(name) == first, 1).when(F.col(name) == second, 2).alias("side"),
+        )
+        for name, (first, second, other) in factors.items()
+    ])
+
+    def of(side: int, column: str):
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(column))), F.lit(0))
+
+    compared = cells.withColumn("s", F.explode(sides)).select("uf", *family, "n", "total", "s.*").where("side IS NOT NULL")
+    alike = compared.groupBy("uf", "fator", "other", *family).agg(
+        of(1, "n").alias("n1"), of(2, "n").alias("n2"), of(1, "total").alias("t1"), of(2, "total").alias("t2")
+    )
+    gap = F.try_divide("t1", "n1") - F.try_divide("t2", "n2")  # null where a side is empty
+    weight = F.when(gap.isNotNull(), F.col("n2"))
+    return alike.groupBy("uf", "fator").agg(
+        F.sum(F.col("n1") + F.col("n2")).alias("candidatos"),
+        (F.try_divide(F.sum("t1"), F.sum("n1")) - F.try_divide(F.sum("t2"), F.sum("n2"))).alias("diferenca"),
+        F.try_divide(F.sum(gap * weight), F.sum(weight)).alias("diferenca_iguais"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("comparados"),
+    )
+
+
+def municipality_year_shifts(history: DataFrame, min_count: int = 50) -> DataFrame:
+    """How each municipality's mean moved from one year to the next, against the rest of its state.
+
+    ``z`` is the difference of both movements over its standard error. The rest's mean and
+    variance follow from those of the state and the municipality, so no row is counted
+    once per municipality. Only places and rests with ``min_count`` rows in both years count.
+    """
+    places = history.where("ano IS NOT NULL AND uf IS NOT NULL AND municipio IS NOT NULL").groupBy("ano", "uf", "municipio").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("media_geral").alias("mean"), F.var_pop("media_geral").alias("var")
+    )
+    state = Window.partitionBy("ano", "uf")
+    n, mean = F.col("n"), F.col("mean")
+    whole = places.withColumns({"state_n": F.sum("n").over(state), "state_mean": F.sum(n * mean).over(state) / F.sum("n").over(state)})
+    spread = n * (F.col("var") + F.pow(mean - F.col("state_mean"), F.lit(2)))  # squared distances from the state's mean
+    whole = whole.withColumns({"spread": spread, "rest_n": F.col("state_n") - n}).withColumn("rest_spread", F.sum("spread").over(state) - F.col("spread"))
+    away = -n * (mean - F.col("state_mean")) / F.col("rest_n")  # the rest's mean less the state's
+    rest_var = F.col("rest_spread") / F.col("rest_n") - away * away
+    enough = whole.where((n >= min_count) & (F.col("rest_n") >= min_count)).select(
+        "ano", "uf", "municipio", "n", "mean",
+        (F.col("state_mean") + away).alias("rest"),
+        # Sums of squares leave a trace of rounding where all scores are equal.
+        (F.col("var") / (n - 1) + F.when(rest_var > 1e-9, rest_var).otherwise(0) / (F.col("rest_n") - 1)).alias("error"),
+    )
+    years = Window.partitionBy("uf", "municipio").orderBy("ano")
+    before = {c: F.lag(c).over(years) for c in ("ano", "mean", "rest", "error")}
+    moved = enough.withColumns({f"last_{c}": value for c, value in before.items()}).where("last_ano = ano - 1")
+    return moved.select(
+        "ano", "uf", "municipio", n.alias("candidatos"),
+        (mean - F.col("last_mean")).alias("variacao"), (F.col("rest") - F.col("last_rest")).alias("variacao_resto"),
+        F.try_divide(mean - F.col("last_mean") - F.col("rest") + F.col("last_rest"), F.sqrt(F.col("error") + F.col("last_error"))).alias("z"),
+    )
+
+
+PEER_BLOCK = 1_024  # municipalities that a task compares with as many others
+TIE = 1e-9
+
+
+def municipality_peers(published: DataFrame, k: int = 5, min_count: int = 50) -> DataFrame:
+    """For each municipality the ``k`` others whose candidates answer most alike, with both means.
+
+    The distance of two municipalities is, for each question, half the summed difference
+    of the answers' shares, averaged over the questions. Municipalities are dealt into
+    blocks, and tasks compare one block with another; each keeps its nearest places only.
+    """
+    named = published.where("uf IS NOT NULL AND municipio IS NOT NULL")
+    answers = F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in ANSWER_COLUMNS]))
+    counts = named.select("uf", "municipio", "media_geral", answers.alias("a")).groupBy("uf", "municipio", "a.coluna", "a.valor").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("media_geral").alias("total")
+    )
+    rows = F.sum("n") / len(ANSWER_COLUMNS)
+    parts = F.collect_list(F.struct(F.to_json(F.struct("coluna", "valor")).alias("answer"), "n"))
+    places = counts.groupBy("uf", "municipio").agg(rows.alias("rows"), (F.sum("total") / F.sum("n")).alias("media"), parts.alias("parts"))
+    shared_dir(published.sparkSession)
+    places = places.where(F.col("rows") >= min_count).checkpoint()
+    blocks = max(1, -(-places.count() // PEER_BLOCK))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    block = F.pmod(F.xxhash64("uf", "municipio"), F.lit(blocks)).cast("int")
+
+    def nearest(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        known: dict[str, int] = {}
+
+        def shares(side: pd.DataFrame) -> np.ndarray:
+            cells = [(at, known.setdefault(part["answer"], len(known)), part["n"] / rows) for at, (rows, parts) in enumerate(zip(side["rows"], side["parts"])) for part in parts]
+            table = np.zeros((len(side), len(known)))
+            for at, answer, share in cells:
+                table[at, answer] = share
+            return table
+
+        left, right = shares(ours), shares(theirs)
+        left = np.pad(left, ((0, 0), (0, right.shape[1] - left.shape[1])))
+        names = list(zip(theirs["uf"], theirs["municipio"], theirs["media"]))
+        found = []
+        for own, row in zip(zip(ours["uf"], ours["municipio"], ours["media"]), left):
+            distance = np.abs(right - row).sum(axis=1) / (2 * len(ANSWER_COLUMNS))
+            distance[[name[:2] == own[:2] for name in names]] = np.inf
+            limit = np.partition(distance, min(k, len(distance)) - 1)[min(k, len(distance)) - 1] + TIE
+            found += [(*own, *names[at], distance[at]) for at in np.flatnonzero((distance <= limit) & np.isfinite(distance))]
+        return pd.DataFrame(found, columns=["uf", "municipio", "media_geral", "uf_par", "municipio_par", "media_par", "distancia"])
+
+    theirs = places.toDF(*places.columns)  # names of its own, so that both sides can meet
+    pairs = places.withColumn("ours", block).withColumn("theirs", every).groupBy("ours", "theirs").cogroup(
+        theirs.withColumn("theirs", block).withColumn("ours", every).groupBy("ours", "theirs")
+    ).applyInPandas(nearest, "uf string, municipio string, media_geral double, uf_par string, municipio_par string, media_par double, distancia double")
+    # Distances that differ by rounding only are ties: a new step begins where the next one is clearly larger.
+    own = Window.partitionBy("uf", "municipio")
+    step = F.coalesce(F.col("distancia") - F.lag("distancia").over(own.orderBy("distancia")) >= TIE, F.lit(False)).cast("int")
+    steps = pairs.withColumn("step", step).withColumn("step", F.sum("step").over(own.orderBy("distancia")))
+    place = F.row_number().over(own.orderBy("step", "uf_par", "municipio_par")).cast("bigint")
+    return steps.withColumn("posicao", place).where(F.col("posicao") <= k).select(
+        "uf", "municipio", "posicao", "uf_par", "municipio_par", "distancia", "media_geral", "media_par"
+    )

@@ -112,9 +112,9 @@ def register_table(
     return name
 
 
-def read_registered(spark: SparkSession, name: str) -> DataFrame:
-    """The registered table, curated columns in publishing order."""
-    return spark.table(name).select(*CURATED_COLUMNS)
+def read_registered(spark: SparkSession, name: str, extra=()) -> DataFrame:
+    """The registered table, curated columns in publishing order, then ``extra`` ones."""
+    return spark.table(name).select(*CURATED_COLUMNS, *extra)
 
 
 def rebalance_by_state(df: DataFrame) -> DataFrame:

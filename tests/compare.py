@@ -6,18 +6,16 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ("exam_entries", "exam_files", "exam_published", "exam_history", "municipalities", "federation_units")
-
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{data_dir}/{file}')")
     return con.execute(sql).fetchdf()
 
 
@@ -26,6 +24,8 @@ def _normal(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if isinstance(value, np.ndarray):
+        return tuple(_normal(v) for v in value.tolist())
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _normal(value.item())
@@ -37,8 +37,6 @@ def _normal(value):
         return None
     if isinstance(value, (list, tuple)):
         return tuple(_normal(v) for v in value)
-    if hasattr(value, "tolist"):
-        return tuple(_normal(v) for v in value.tolist())
     return value
 
 

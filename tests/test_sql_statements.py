@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from examlake.jobs import audits, comparisons, distributions, ingest, national_reports, publishing, state_reports
+from examlake.jobs import audits, comparisons, distributions, ingest, national_reports, publishing, releases, state_reports
 
 from .compare import assert_same_rows, duckdb_result
 from .conftest import data_root
@@ -53,6 +53,13 @@ CASES = [
     (national_reports.region_summary, national_reports.REGION_SUMMARY_SQL, False),
     (national_reports.national_category_means, national_reports.NATIONAL_CATEGORY_MEANS_SQL, False),
     (national_reports.published_mean_check, national_reports.PUBLISHED_MEAN_CHECK_SQL, False),
+    (comparisons.like_for_like_gaps, comparisons.LIKE_FOR_LIKE_GAPS_SQL, False),
+    (comparisons.municipality_year_shifts, comparisons.MUNICIPALITY_YEAR_SHIFTS_SQL, False),
+    (comparisons.municipality_peers, comparisons.MUNICIPALITY_PEERS_SQL, False),
+    (audits.candidate_version_history, audits.CANDIDATE_VERSION_HISTORY_SQL, False),
+    (releases.publish_accepted_files, releases.PUBLISH_ACCEPTED_FILES_SQL, False),
+    (releases.publish_repaired_places, releases.PUBLISH_REPAIRED_PLACES_SQL, False),
+    (releases.publish_anonymous_copy, releases.PUBLISH_ANONYMOUS_COPY_SQL, False),
     (ingest.typed_entries, ingest.TYPED_ENTRIES_SQL, False),
     (ingest.curate_entries, ingest.CURATE_ENTRIES_SQL, False),
     (ingest.ingest_funnel, ingest.INGEST_FUNNEL_SQL, False),
