@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,13 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examlake.llm.files import new_name, one_task_each, open_input, open_output, read_range, stored
-from examlake.llm.rows import keyed_texts, shuffle_partitions
+from examlake.llm.rows import keyed_texts, prefix_hash, shuffle_partitions, slice_hash
 from examlake.session import work_dir
 from examlake.sources.tables import read_table
 
 MARK = b"TOK1"
 SAMPLE = 256  # ones between two entries of the select structure
 CACHED_PIECES = 800_000  # pieces whose ids a task remembers at once
+JOINED_BYTES = 4_000_000  # text whose pieces are looked up together
 READ_IDS = 4_000_000  # ids read from a shard at once
 
 MANIFEST = "part int, path string, n_docs long, n_tokens long"
@@ -173,26 +175,46 @@ class ShardReader:
         return [None] * self.n_null + [self.first_id + int(x) for x in self.ids.decode()]
 
 
-def unusual_space(text: str) -> bool:
-    """Whether there is other space than single blanks and line ends between visible characters."""
-    if text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")):
-        return True
-    return bool(text) and len(text.split()) != text.count(" ") + text.count("\n") + 1
+# Bytes that start a character which is surely visible. Some characters that start with
+# C2, E1, E2 or E3 are white space, so nothing is decided by these.
+VISIBLE = np.zeros(256, dtype=bool)
+VISIBLE[33:127] = VISIBLE[0xC3:0xE1] = VISIBLE[0xE4:0xF5] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[65:91] = LETTER[97:123] = True
+LETTER_LEAD = np.zeros(256, dtype=bool)  # two-byte characters that are letters, but for the signs of multiplication and division
+LETTER_LEAD[[0xC3, 0xC4, 0xC5, 0xD0, 0xD1]] = True
+SAFE_BLANK = re.compile(rb" (?=[!-~])")
+WORD = re.compile(rb" ?(?:[!-~]|[\xc3-\xdf][\x80-\xbf]|[\xe4-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})+")
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Where a byte-level tokenizer's pattern always cuts UTF-8 text: before a blank that a
+    visible character follows, around a single line end, and before a comma or point after a letter."""
+    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    third, second, before, after = padded[:-4], padded[1:-3], padded[2:-2], padded[4:]
+    letter = LETTER[before] | (LETTER_LEAD[second] & (before >= 0x80) & (before != 0x97) & (before != 0xB7))
+    seen = (before < 127) & VISIBLE[before] | (before >= 0x80) & (
+        (second >= 0xC3) & (second < 0xE0) | (third >= 0xE4) & (third < 0xF0) & (second >= 0x80)
+    )
+    line_end = (data == 10) & seen
+    starts = (data == 32) & VISIBLE[after] | line_end | ((data == 44) | (data == 46)) & letter
+    starts[1:] |= line_end[:-1] & VISIBLE[data[1:]]
+    return starts
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer, remembering the ids of repeated pieces.
 
     A byte-level tokenizer first splits texts by a fixed pattern, and never merges
-    across its cuts. The text can be cut at some of the same places and every piece
-    encoded on its own, with the same ids. Other tokenizers encode whole texts.
+    across its cuts. Texts can be cut at some of the same places and every distinct
+    piece encoded once, with the same ids. Other tokenizers encode whole texts.
     """
 
     def __init__(self, definition: str, dtype: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), np.dtype(dtype)
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -200,65 +222,92 @@ class PieceEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in parts.get("added_tokens", []))
+            and not any(set(" ,.\n") & set(t["content"]) or t.get("lstrip") or t.get("rstrip") for t in parts.get("added_tokens", []))
         )
         alone = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.by_piece &= len(alone) == 1
         self.line_end = alone[0] if alone else None
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
-    def _encode_words(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces with at most a leading blank, from one text with a piece a line."""
-        lines = [x for x in pieces if x != "\n"]
-        ids = np.frombuffer(self._encode(["\n".join([*lines, ""])])[0], self.dtype)
-        ends = np.flatnonzero(ids == self.line_end)
-        starts = [0, *(ends[:-1] + 1).tolist()]
-        found = {x: ids[a:b].tobytes() for x, a, b in zip(lines, starts, ends.tolist())}
-        found["\n"] = ids[ends[-1] : ends[-1] + 1].tobytes() if len(ends) else self._encode(["\n"])[0]
-        return [found[x] for x in pieces]
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of new pieces. Words are encoded in one text, one a line."""
+        words = [x for x in pieces if WORD.fullmatch(x)]
+        if words:
+            ids = np.frombuffer(self._encode([b"\n".join([*words, b""]).decode()])[0], self.dtype)
+            ends = np.flatnonzero(ids == self.line_end).tolist()
+            self.known.update((x, ids[a:b].tobytes()) for x, a, b in zip(words, [0, *(end + 1 for end in ends)], ends))
+        others = [x for x in pieces if x not in self.known]
+        self.known.update(zip(others, self._encode([x.decode() for x in others])))
+
+    def _encode_joined(self, data: bytes, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts that start at ``firsts`` in ``data``, each followed by a byte that
+        does not count, and the number of ids of each."""
+        values = np.frombuffer(data, dtype=np.uint8)
+        starts = piece_starts(values)
+        closing = np.append(firsts[1:], len(values)) - 1
+        starts[closing] = starts[firsts] = True
+        starts = np.flatnonzero(starts)
+        ends = np.append(starts[1:], len(values))
+        # Within these few megabytes equal hashes mean equal pieces; beyond them bytes are compared.
+        hashes = slice_hash(prefix_hash(values.astype(np.uint64) + np.uint64(1)), starts, ends)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        pieces = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        self._learn([x for x in pieces if x not in self.known])
+        found = [self.known[x] for x in pieces]
+        ids = np.frombuffer(b"".join(found), self.dtype)
+        sizes = np.array([len(x) for x in found]) // self.dtype.itemsize
+        places = np.cumsum(sizes) - sizes
+        counts = sizes[which]
+        counts[np.searchsorted(starts, closing)] = 0
+        total = np.cumsum(counts)
+        out = ids[np.repeat(places[which] - total + counts, counts) + np.arange(total[-1])]
+        return out, np.add.reduceat(counts, np.searchsorted(starts, firsts))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text; at most about ``JOINED_BYTES`` are at work at once."""
+        if not self.by_piece:
+            for text in texts:
+                yield self._encode([text])[0]
+            return
+        waiting, size = [], 0
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            if len(data) > JOINED_BYTES:
+                yield from self._encode_waiting(waiting)
+                waiting, size = [], 0
+                yield b"".join(found for part in self._parts(data) for found in self._encode_waiting([part]))
+                continue
+            waiting.append(data)
+            size += len(data)
+            if size > JOINED_BYTES:
+                yield from self._encode_waiting(waiting)
+                waiting, size = [], 0
+        yield from self._encode_waiting(waiting)
 
     @staticmethod
-    def pieces(text: str) -> list[str]:
-        """``text`` cut where the tokenizer's pattern always cuts: before a blank and around
-        a line end between visible characters, and before a comma or point that ends a word."""
-        if unusual_space(text):
-            words = text.split(" ")
-            out = [words[0]]
-            for word in words[1:]:
-                before = out[-1]
-                if word and before and not word[0].isspace() and not before[-1].isspace():
-                    out.append(" " + word)
-                else:
-                    out[-1] = before + " " + word
-            return out
-        out = []
-        for number, line in enumerate(text.split("\n")):
-            if number:
-                out.append("\n")
-            blank = ""
-            for word in line.split(" "):
-                if word[-1:] in (",", ".") and word[-2:-1].isalpha():
-                    out += (blank + word[:-1], word[-1])
-                else:
-                    out.append(blank + word)
-                blank = " "
-        return out
+    def _parts(data: bytes) -> Iterator[bytes]:
+        """A long text cut before blanks at which its pieces end anyway."""
+        start = 0
+        while cut := SAFE_BLANK.search(data, start + JOINED_BYTES):
+            yield data[start : cut.start()]
+            start = cut.start()
+        yield data[start:]
+
+    def _encode_waiting(self, texts: list[bytes]) -> Iterator[bytes]:
+        if texts:
+            lengths = np.array([len(text) + 1 for text in texts])
+            ids, counts = self._encode_joined(b"\0".join([*texts, b""]), np.cumsum(lengths) - lengths)
+            ends = np.cumsum(counts).tolist()
+            yield from (ids[a:b].tobytes() for a, b in zip([0, *ends], ends))
 
     def encode(self, text: str) -> bytes:
-        if not self.by_piece:
-            return self._encode([text])[0]
-        pieces = self.pieces(text)
-        new = list({x for x in pieces if x not in self.known})
-        if new:
-            if len(self.known) + len(new) > CACHED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new) if unusual_space(text) else self._encode_words(new)))
-        return b"".join([self.known[x] for x in pieces])
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=1)
@@ -281,10 +330,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, encoder = None, _encoder(definition, dtype)
         for batch in batches:
-            for doc_id, missing, text in zip(batch["doc_id"], batch["missing"], batch["text"]):
+            for doc_id, missing, ids in zip(batch["doc_id"], batch["missing"], encoder.encode_all(batch["text"])):
                 if writer is None:
                     writer = ShardWriter(new_name(folder, "shard", ".tok"), dtype)
-                writer.append(None if missing else int(doc_id), encoder.encode(text) + end)
+                writer.append(None if missing else int(doc_id), ids + end)
         if writer is not None:
             writer.close()
             part = TaskContext.get().partitionId()

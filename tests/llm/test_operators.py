@@ -63,6 +63,23 @@ def test_pieces_encode_like_the_whole_text(text):
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+@given(st.lists(st.text(alphabet=" \n\0\x1c\x85\xa0\u3000\u2028ab,.'é×ж—’漢", max_size=60), max_size=6))
+@settings(max_examples=800, deadline=None)
+def test_texts_encoded_together_keep_their_ids(texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    if not hasattr(token_files, "_test_encoder"):
+        token_files._test_encoder = token_files.PieceEncoder(open(path, encoding="utf-8").read(), "<u2"), Tokenizer.from_file(path)
+    encoder, whole = token_files._test_encoder
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    for size in (25, 4_000_000):  # texts are also cut where they are too long to be joined
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(token_files, "JOINED_BYTES", size)
+            assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode_all(texts)] == expected
+
+
 def test_token_files_hold_every_document(odd, tokenizer_file):
     from tokenizers import Tokenizer
 
