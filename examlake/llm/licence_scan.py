@@ -4,8 +4,10 @@ A paragraph (a line of the text) is described by its word n-grams of one to thre
 words. A logistic regression over these sparse features, trained on public notices
 and on sentences that only share their words, gives each family a probability,
 and ``unknown`` one as well. The probabilities are calibrated by a temperature fitted
-on examples kept out of training. A prediction counts only if the paragraph
-also matches one of the family's templates.
+on examples kept out of training, among them licences that the classifier never saw.
+A prediction counts only if the paragraph also matches one of the family's templates,
+and shares with them an n-gram that no other licence has: words that stand around any
+licence's name say nothing about the family.
 
 A long line may hold a notice among other words, and any line may name several
 licences. So overlapping runs of its words are classified and confirmed as well, and
@@ -15,7 +17,8 @@ no family found before explains it as well: part of an LGPL notice is no GPL not
 N-grams of nothing but common words are no features, so ordinary prose has none and
 is ``unknown`` without being scored.
 
-Null and empty texts hold no notice. An empty table gives an empty result.
+Null and empty texts hold no notice. Repeated rows each get their own result, and an
+empty table gives an empty one. A column named ``notices`` is replaced.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.llm.licence_texts import NOT_LICENCES, TEMPLATES
+from examlake.llm.licence_texts import FRAMES, LEFT_OUT_LICENCES, NOT_LICENCES, OTHER_LICENCES, TEMPLATES
 from examlake.sources.tables import read_table
 
 UNKNOWN = "unknown"
@@ -74,7 +77,7 @@ class LicenceModel:
     temperature: float
     templates: dict[str, list[set[str]]]
     signs: frozenset[str]  # telling words of all features
-    names: dict[str, set[str]]  # telling words of a family that only its kin share, as LGPL and GPL do
+    names: dict[str, set[str]]  # n-grams that only the family's templates have
 
     def probabilities(self, features: set[str]) -> np.ndarray:
         known = [self.features[x] for x in features if x in self.features]
@@ -93,7 +96,8 @@ class LicenceModel:
         best = int(chances.argmax())
         family = self.families[best]
         match = max((len(found & own) / min(len(found), len(own)) for own in self.templates.get(family, ())), default=0.0)
-        return family if match >= CONFIRMED else UNKNOWN, float(chances[best]), match
+        confirmed = match >= CONFIRMED and not self.names[family].isdisjoint(found)
+        return family if confirmed else UNKNOWN, float(chances[best]), match
 
     def families_in(self, paragraph: str) -> list[tuple[int, int, str, float, float]]:
         """First and last character, family, probability and match of every family in a paragraph."""
@@ -108,8 +112,7 @@ class LicenceModel:
             for at in range(0, len(words) - size // 2, size // 3) if len(words) > size else ():
                 run = words[at : at + size]
                 family, probability, match = self.name(run)
-                # Only names tell short runs apart; the words around them are in many notices.
-                if family != UNKNOWN and not self.names[family].isdisjoint(run):
+                if family != UNKNOWN:
                     grams = ngrams(run)
                     runs.append((self.shared(grams, family), match, -at, size, family, probability, grams))
         for hits, match, at, size, family, probability, grams in sorted(runs, key=lambda run: run[:4], reverse=True):
@@ -139,30 +142,34 @@ def _softmax(values: np.ndarray) -> np.ndarray:
     return values / values.sum(1, keepdims=True)
 
 
-def _examples(seed: int) -> tuple[list[set[str]], list[int], list[str]]:
-    """Whole paragraphs and shortened copies, as n-grams with their class."""
+def _examples(seed: int) -> tuple[list[set[str]], list[int], list[bool], list[str]]:
+    """Whole paragraphs and shortened copies as n-grams, with their class and whether they are kept out of training."""
     chance = np.random.default_rng(seed)
     families = [*TEMPLATES, UNKNOWN]
-    rows, classes = [set()] * EXAMPLES, [len(families) - 1] * EXAMPLES
-    for number, paragraphs in enumerate([*TEMPLATES.values(), NOT_LICENCES]):
+    unknown = len(families) - 1
+    rows, classes, kept_out = [set()] * EXAMPLES, [unknown] * EXAMPLES, [False] * EXAMPLES
+    sources = [(number, own, False) for number, own in enumerate(TEMPLATES.values())]
+    sources += [(unknown, (*NOT_LICENCES, *OTHER_LICENCES, *FRAMES), False), (unknown, LEFT_OUT_LICENCES, True)]
+    for number, paragraphs, unseen in sources:
         for paragraph in paragraphs:
             words = words_of(paragraph)
             for turn in range(EXAMPLES):
                 kept = words if turn % 4 == 0 else [w for w in words if chance.random() < 0.85]
                 rows.append(ngrams(kept))
                 classes.append(number)
-    return rows, classes, families
+                kept_out.append(unseen or turn % 4 == 3)
+    return rows, classes, kept_out, families
 
 
 def train(seed: int = 1) -> LicenceModel:
     """Fit the classifier on the notices of ``licence_texts`` and calibrate it."""
-    rows, classes, families = _examples(seed)
-    features = {x: i for i, x in enumerate(sorted(set().union(*rows)))}
+    rows, classes, out, families = _examples(seed)
+    kept_out = np.array(out)
+    features = {x: i for i, x in enumerate(sorted(set().union(*(row for row, unseen in zip(rows, out) if not unseen))))}
     table = np.zeros((len(rows), len(features)))
     for i, row in enumerate(rows):
-        table[i, [features[x] for x in row]] = _scaled(len(row))
+        table[i, [features[x] for x in row if x in features]] = _scaled(len(row))
     target = np.eye(len(families))[classes]
-    kept_out = np.arange(len(rows)) % 4 == 3
     own, wanted = table[~kept_out], target[~kept_out]
     balance = (1 / wanted.sum(0))[wanted.argmax(1)][:, None] / len(families)
     weights, bias = np.zeros((len(features), len(families))), np.zeros(len(families))
@@ -175,9 +182,9 @@ def train(seed: int = 1) -> LicenceModel:
     temperature = min(np.geomspace(0.05, 5, 60), key=loss)
     templates = {family: [ngrams(words_of(x)) for x in own] for family, own in TEMPLATES.items()}
     signs = frozenset(w for family in TEMPLATES.values() for x in family for w in words_of(x) if telling(w))
-    own_words = {family: {w for x in own for w in words_of(x) if telling(w)} for family, own in TEMPLATES.items()}
-    kin = lambda a, b: a.split()[0] == b.split()[0] or a.endswith(b) or b.endswith(a)
-    names = {a: own - set().union(*(other for b, other in own_words.items() if not kin(a, b))) for a, own in own_words.items()}
+    elsewhere = set().union(*(ngrams(words_of(x)) for x in (*FRAMES, *OTHER_LICENCES, *NOT_LICENCES)))
+    phrases = {family: set().union(*own) for family, own in templates.items()}
+    names = {a: own - elsewhere - set().union(*(other for b, other in phrases.items() if b != a)) for a, own in phrases.items()}
     return LicenceModel(families, features, weights, bias, float(temperature), templates, signs, names)
 
 
