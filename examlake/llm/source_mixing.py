@@ -20,6 +20,7 @@ Everything here is built from Spark's own functions; nothing runs in Python.
 from __future__ import annotations
 
 import itertools
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,7 +67,9 @@ def default_targets(cells: DataFrame, margin: str, power: float = POWER) -> Data
 
 
 def fit_cells(cells: DataFrame, targets: dict[str, DataFrame] | None = None, share_drawn: float = SHARE_DRAWN) -> DataFrame:
-    """``cells`` (the margins and ``tokens``) with ``probability``.
+    """``cells`` (the margins and ``tokens``) with ``probability``, and ``gap``, by which share
+    a cell's weight still moved in the last round. Targets that cannot all be met may never
+    settle; after ``MOST_PASSES`` the last weights count, with a warning.
 
     ``targets`` gives ``share`` by category for some or all margins. Categories that a given
     target leaves out are not drawn.
@@ -87,9 +90,12 @@ def fit_cells(cells: DataFrame, targets: dict[str, DataFrame] | None = None, sha
                 scaled = F.when(held > 0, F.col("weight") * F.col(f"{margin}_share") * F.col("drawn") / held).otherwise(0.0)
                 fitted = fitted.withColumn("weight", F.least(scaled, F.col("tokens").cast("double")))
         fitted = stored(fitted, f"{folder}/pass-{turn}")
-        moving = fitted.filter(F.abs(F.col("weight") - F.col("before")) > SETTLED * F.col("before"))
-        if turn == MOST_PASSES or moving.isEmpty():
-            return fitted.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("probability"))
+        gap = F.coalesce(F.try_divide(F.abs(F.col("weight") - F.col("before")), "before"), F.lit(0.0))
+        settled = fitted.filter(gap > SETTLED).isEmpty()
+        if settled or turn == MOST_PASSES:
+            if not settled:
+                warnings.warn(f"the target shares have not settled after {turn * ROUNDS_A_PASS} rounds", stacklevel=2)
+            return fitted.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("probability"), gap.alias("gap"))
 
 
 def draw_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share_drawn: float = SHARE_DRAWN, seed: int = 1) -> DataFrame:
