@@ -171,9 +171,9 @@ def pair_counts(texts: DataFrame) -> DataFrame:
                         contexts = [context for context, near in places.items() if term in near] or [min(places)]
                         for i, context in enumerate(contexts):
                             met[entity, term, context] += i == 0
-                if len(met) > PAIRED:
-                    yield table()
-                    met.clear()
+                    if len(met) > PAIRED:  # a long list of addresses has many pairs of its own
+                        yield table()
+                        met.clear()
         yield table()
 
     # Surroundings first: they spread the pairs of a frequent entity over all tasks.
