@@ -101,16 +101,21 @@ def verify_chunks(recipes: DataFrame) -> None:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``keep_id`` (the row of its group that
     stays), ``group_size``, ``kept`` and ``text_sha256`` of the stripped text."""
-    recipes = stored(chunk_recipes(docs), work_dir(docs.sparkSession, "chunk-recipes"))
+    folder = work_dir(docs.sparkSession, "exact-duplicates")
+    recipes = stored(chunk_recipes(docs), f"{folder}/recipes")
     verify_chunks(recipes)
     rows = recipes.select("doc_id", "n_chars", "text_sha256", F.sha2("recipe", 256).alias("recipe_key"))
     first = F.min(F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("doc_id")))
-    groups = rows.groupBy("recipe_key").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return rows.join(groups, "recipe_key").select(
+    # Only repeated recipes are joined. Spark knows the size of the stored groups, so it can
+    # send them to the rows, or else split the rows of a large group over several tasks.
+    groups = rows.groupBy("recipe_key").agg(first.alias("first"), F.count("*").alias("group_size")).filter("group_size > 1")
+    placed = rows.join(stored(groups, f"{folder}/groups"), "recipe_key", "left")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return placed.select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("n_chars") == -F.col("first.order"))).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("group_size").isNull() | (F.col("doc_id").eqNullSafe(keep_id) & (F.col("n_chars") == -F.col("first.order")))).alias("kept"),
         "text_sha256",
     )
 

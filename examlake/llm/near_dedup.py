@@ -267,13 +267,16 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
     named = rows.drop("bands", "sketch").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "number"))
-    heads = named.groupBy("class").agg(first.alias("first"), F.count("*").alias("class_size"))
-    return named.join(heads, "class").select(
+    heads = named.groupBy("class").agg(first.alias("first"), F.count("*").alias("class_size")).filter("class_size > 1")
+    # Stored, the classes of several rows are sent to the rows, or the rows of a large class are split.
+    placed = named.join(stored(heads, f"{folder}/heads"), "class", "left")
+    alone = F.col("class_size").isNull()
+    return placed.select(
         "doc_id",
         "text_key",
-        F.col("first.doc_id").alias("class_id"),
-        "class_size",
-        (F.col("number") == F.col("first.number")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (alone | (F.col("number") == F.col("first.number"))).alias("kept"),
     )
 
 

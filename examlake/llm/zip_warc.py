@@ -173,12 +173,17 @@ class PackageReader:
             yield zlib.decompress(read_range(self.source, first + entry["offset"], entry["length"]), 31)
 
 
-def with_originals(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``html`` (null: empty), and the id that stands for its payload."""
+def with_originals(pages: DataFrame, folder: str) -> DataFrame:
+    """``page_id``, ``url``, ``html`` (null: empty), and the id that stands for its payload.
+
+    Only the digests of repeated payloads are joined. Spark knows the size of their stored
+    list, so it can send it to the pages, or else split the pages of a frequent payload.
+    """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("payload_key"))
-    originals = rows.groupBy("payload_key").agg(F.max("page_id").alias("original"))
-    return rows.join(originals, "payload_key").drop("payload_key")
+    repeated = rows.groupBy("payload_key").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).filter("n > 1")
+    placed = rows.join(stored(repeated, f"{folder}/repeated"), "payload_key", "left")
+    return placed.select("page_id", "url", "html", F.when(F.col("n").isNull(), F.col("page_id")).otherwise(F.col("latest")).alias("original"))
 
 
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
@@ -202,7 +207,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
             yield pd.DataFrame({"path": [x.path for x in done], "n_records": [len(x.index) for x in done]})
 
     # Ids travel as text: pandas would turn a column with nulls into inexact floats.
-    rows = with_originals(pages).withColumns({name: F.col(name).cast("string") for name in ("page_id", "original")})
+    rows = with_originals(pages, folder).withColumns({name: F.col(name).cast("string") for name in ("page_id", "original")})
     return stored(rows.mapInPandas(write, MANIFEST), f"{folder}/manifest")
 
 

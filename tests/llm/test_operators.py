@@ -312,6 +312,23 @@ def test_licences_within_long_lines():
     assert families(" ".join(licence_scan.NOT_LICENCES)) == set()
 
 
+@pytest.mark.parametrize("notice,family", [
+    ("GNU Affero General Public License, version 3", "AGPL"), ("Eclipse Public License 2.0", "EPL"), ("SPDX-License-Identifier: EPL-2.0", "EPL"),
+    ("Creative Commons Attribution-NoDerivatives 4.0", "CC BY-ND"), ("CC BY-NC-SA 4.0", "CC BY-NC-SA"), ("MIT licensed.", "MIT"), ("ISC License", "ISC"),
+    ("Released under CC0", "CC0"), ("GPLv3", "GPL"), ("Licensed under the Mylar Public License 2.0.", None), ("SPDX-License-Identifier: Sleepycat", None),
+])
+def test_short_notices_keep_their_own_family(notice, family):
+    assert {x["family"] for x in licence_scan.train().notices(notice)} == ({family} if family else set())
+
+
+def test_licences_never_seen_are_unknown():
+    model = licence_scan.train()
+    for notice in licence_scan.LEFT_OUT_LICENCES:
+        assert model.notices(notice) == []
+        chances = model.probabilities(licence_scan.ngrams(licence_scan.words_of(notice)))
+        assert model.families[int(chances.argmax())] == licence_scan.UNKNOWN or chances.max() < 0.9
+
+
 # Source mixing
 
 def test_cells_reach_given_targets(spark):
