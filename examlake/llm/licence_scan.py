@@ -24,6 +24,7 @@ empty table gives an empty one. A column named ``notices`` is replaced.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,7 @@ COMMON = frozenset(
 )
 LARGEST_NGRAM = 3
 CONFIRMED = 0.6  # share of n-grams in common with a template
+SHORTEST_NAME = 4  # characters of an n-gram that can name a family
 WINDOWS = (6, 12, 24)  # words of the runs that are looked at within a line
 EXAMPLES = 12  # shortened copies of each template or sentence, a quarter of them kept out
 STEPS, RATE, PENALTY = 400, 2.0, 1e-4
@@ -76,8 +78,9 @@ class LicenceModel:
     bias: np.ndarray
     temperature: float
     templates: dict[str, list[set[str]]]
-    signs: frozenset[str]  # telling words of all features
+    signs: frozenset[str]  # one word of each n-gram in ``names``; a text without them has no notice
     names: dict[str, set[str]]  # n-grams that only the family's templates have
+    phrases: frozenset[str]  # all of them
 
     def probabilities(self, features: set[str]) -> np.ndarray:
         known = [self.features[x] for x in features if x in self.features]
@@ -87,6 +90,16 @@ class LicenceModel:
         """Most n-grams in common with a template of the family."""
         return max((len(found & own) for own in self.templates.get(family, ())), default=0)
 
+    def named(self, words: list[str]) -> list[int]:
+        """Places of the words that belong to an n-gram which only one licence has."""
+        found = []
+        for at, word in enumerate(words):
+            if word in self.signs:
+                around = ((first, last) for first in range(max(0, at - LARGEST_NGRAM + 1), at + 1) for last in range(at + 1, first + LARGEST_NGRAM + 1))
+                if any(" ".join(words[first:last]) in self.phrases for first, last in around):
+                    found.append(at)
+        return found
+
     def name(self, words: list[str]) -> tuple[str, float, float]:
         """Family, probability and best template match of a run of words."""
         if self.signs.isdisjoint(words):
@@ -103,13 +116,16 @@ class LicenceModel:
         """First and last character, family, probability and match of every family in a paragraph."""
         places = [match.span() for match in WORD.finditer(paragraph)]
         words = [paragraph[a:b].lower() for a, b in places]
-        if self.signs.isdisjoint(words):
+        named = self.named(words)
+        if not named:
             return []
         family, probability, match = self.name(words)
         found = [(0, len(paragraph), family, probability, match)] if family != UNKNOWN else []
         runs = []
         for size in WINDOWS:
             for at in range(0, len(words) - size // 2, size // 3) if len(words) > size else ():
+                if bisect_left(named, at) == bisect_left(named, at + size):
+                    continue
                 run = words[at : at + size]
                 family, probability, match = self.name(run)
                 if family != UNKNOWN:
@@ -181,11 +197,14 @@ def train(seed: int = 1) -> LicenceModel:
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
     temperature = min(np.geomspace(0.05, 5, 60), key=loss)
     templates = {family: [ngrams(words_of(x)) for x in own] for family, own in TEMPLATES.items()}
-    signs = frozenset(w for family in TEMPLATES.values() for x in family for w in words_of(x) if telling(w))
     elsewhere = set().union(*(ngrams(words_of(x)) for x in (*FRAMES, *OTHER_LICENCES, *NOT_LICENCES)))
     phrases = {family: set().union(*own) for family, own in templates.items()}
-    names = {a: own - elsewhere - set().union(*(other for b, other in phrases.items() if b != a)) for a, own in phrases.items()}
-    return LicenceModel(families, features, weights, bias, float(temperature), templates, signs, names)
+    short = {phrase for own in phrases.values() for phrase in own if len(phrase) < SHORTEST_NAME}  # such as the German word "mit"
+    names = {a: own - elsewhere - short - set().union(*(other for b, other in phrases.items() if b != a)) for a, own in phrases.items()}
+    plain = {word for phrase in elsewhere for word in phrase.split()}
+    # Words that other texts have as well are the last choice, so few texts are looked at closely.
+    signs = frozenset(min(filter(telling, phrase.split()), key=lambda word: (word in plain, -len(word), word)) for own in names.values() for phrase in own)
+    return LicenceModel(families, features, weights, bias, float(temperature), templates, signs, names, frozenset().union(*names.values()))
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD 3-Clause License.",
+        "Released under the BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
@@ -107,7 +108,7 @@ FRAMES: tuple[str, ...] = (
     "This program or library is free software: you can redistribute it and/or modify it under the terms of the license as published by the foundation, either version 2 or version 3 of the license, or (at your option) any later version.",
     "You should have received a copy of the license along with this program or library.",
     "Use of this source code is governed by a license that can be found in the LICENSE file.",
-    "SPDX-License-Identifier: 1.0 1.1 2.0 2.1 3.0 4.0 only or later",
+    "SPDX-License-Identifier: 1.0-only 1.1-only 2.0-only 2.1-only 3.0-only 4.0-only 1.0-or-later 2.0-or-later 2.1-or-later 3.0-or-later",
     "To view a copy of this license, visit http://www.org/licenses/ 1.0 2.0 3.0 4.0",
     "You may obtain a copy of the license at http://www.org/licenses/LICENSE-2.0",
     "Text is available under the license; additional terms may apply.",
