@@ -11,7 +11,8 @@ Training reads every labelled row, but only sums of the vectors and their
 products leave the executors. Null and empty texts get the vector of zeros and a
 score like any other. Rows without a usable label do not train. Where a class
 has no labelled rows, all texts get the other class; without any labels the
-score is 0.5.
+score is 0.5. Repeated rows get equal scores and each of them trains. An empty table
+gives an empty result. A column named ``statistics`` is replaced.
 """
 
 from __future__ import annotations
@@ -163,17 +164,17 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on(measured: DataFrame, labels: DataFrame) -> Discriminant | float:
-    """The model learnt from the rows of ``measured`` whose label is not kept back."""
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may train, with their ``label``; a row with several labels counts once for each."""
     known = labels.select("doc_id", F.col("quality").alias("label")).filter("doc_id IS NOT NULL AND label IS NOT NULL")
-    return fit_quality(measured.filter(~held_out()).join(known, "doc_id"))
+    return docs.filter(~held_out()).join(known, "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of ``documents``: its score, the predicted label and whether its own label was kept back."""
     docs = with_statistics(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     measured = stored(docs.select("doc_id", "statistics"), work_dir(spark, "text-statistics"))
-    model = train_on(measured, read_table(spark, data_dir, "labels"))
+    model = fit_quality(with_labels(measured, read_table(spark, data_dir, "labels")))
     scored = measured.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -181,7 +182,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score below one half."""
     columns = [F.col(f"`{name}`").alias(name) for name in docs.columns]
-    texts = with_statistics(docs.select("doc_id", "text"))
-    model = train_on(stored(texts.select("doc_id", "statistics"), work_dir(docs.sparkSession, "text-statistics")), labels)
+    model = fit_quality(with_statistics(with_labels(docs.select("doc_id", "text"), labels)))
     scored = with_statistics(docs.select(F.struct(*columns).alias("row"), F.col("text")))
     return scored.filter(quality_score(model) >= 0.5).select("row.*")
