@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go o
 with the columns of the table ``documents``; the last returns what the token files
 hold. Between stages the documents are written as Parquet and read again, so a lost
 executor repeats at most one stage.
+
+Null texts count as empty, and rows without an id are documents like any other. Where
+near duplicates tie, one row stays: that of the smallest id. The same documents are drawn
+again in a second run. Without documents every stage, and the result, is empty. Columns
+beyond those of ``documents`` are carried through to the token files.
 """
 
 from __future__ import annotations
