@@ -40,7 +40,7 @@ from examlake.sources.tables import read_table
 MARK = b"TOK1"
 SAMPLE = 256  # ones between two entries of the select structure
 CACHED_PIECES = 800_000  # pieces whose ids a task remembers at once
-JOINED_BYTES = 4_000_000  # text whose pieces are looked up together
+JOINED_BYTES = 1_000_000  # text whose pieces are looked up together
 READ_IDS = 4_000_000  # ids read from a shard at once
 
 MANIFEST = "part int, path string, n_docs long, n_tokens long"
