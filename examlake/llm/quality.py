@@ -182,6 +182,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score below one half."""
     columns = [F.col(f"`{name}`").alias(name) for name in docs.columns]
-    model = fit_quality(with_statistics(with_labels(docs.select("doc_id", "text"), labels)))
+    # All texts are measured where they are read: joining the labels first would move the texts.
+    measured = stored(with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics"), work_dir(docs.sparkSession, "text-statistics"))
+    model = fit_quality(with_labels(measured, labels))
     scored = with_statistics(docs.select(F.struct(*columns).alias("row"), F.col("text")))
     return scored.filter(quality_score(model) >= 0.5).select("row.*")
