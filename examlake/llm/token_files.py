@@ -30,7 +30,6 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from examlake.llm.files import new_name, one_task_each, open_input, open_output, read_range, stored
 from examlake.llm.rows import keyed_texts, prefix_hash, shuffle_partitions, slice_hash
