@@ -18,9 +18,11 @@ Steps:
    others in all its buckets. This links most copies at little cost.
    Pairs whose signatures are clearly apart go; for the rest the similarity is
    computed from the texts themselves and must reach the threshold.
-4. In buckets that still hold several classes, all texts of different classes are
-   compared, so no two similar texts that share a bucket stay apart. Large buckets are
-   cut into chunks, and each two chunks meet in a group of their own.
+4. Texts of buckets that still hold several classes are compared where they share a
+   rare shingle. Two similar texts share one of their rarest, for the rest is too small
+   for the threshold; so none of these pairs is missed, and texts that have only a common
+   notice in common never meet. Large groups are cut into chunks, and each two chunks
+   meet in a group of their own.
 5. Linked texts form classes, named by their smallest member.
 
 Texts with fewer than five words are one shingle. Texts without words are equal
@@ -32,6 +34,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,7 +52,8 @@ BANDS, BAND_ROWS = 26, 5
 COORDINATES = BANDS * BAND_ROWS
 # Signatures of texts at the threshold agree less than this once in 10^7 times.
 CLEARLY_APART = 0.6
-CHUNK = 256  # texts of a bucket that meet another chunk at once
+CHUNK = 256  # texts of a group that meet another chunk at once
+SLOTS = 1 << 20  # size of the table of shingle counts, whatever the number of texts
 BLOCK = 1 << 16  # shingles whose darts are thrown, or that are compared, at once
 
 # Chance that a unit of strip and rank holds at most 0, 1, 2, ... darts.
@@ -151,13 +155,17 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
+def occurrences(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first, second, ... occurrence of every shingle as elements of their own."""
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(elements, counts) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+
 def shared_weight(bags: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Summed smaller weights of every text of ``left`` with every text of ``right``, as positions in ``bags``."""
     elements, counts = (np.concatenate(x) for x in zip(*bags))
     owner = np.repeat(np.repeat(np.arange(len(bags)), [len(x) for x, _ in bags]), counts)
-    # The first, second, ... occurrence of a shingle are elements of their own.
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    elements = mix(np.repeat(elements, counts) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    elements = occurrences(elements, counts)
     both = np.zeros((len(left), len(right)))
     parts = 1 + len(elements) // BLOCK
     part = elements % np.uint64(parts)
@@ -172,16 +180,73 @@ def shared_weight(bags: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, r
     return both
 
 
-def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` fall into each of ``SLOTS`` slots."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            if len(batch):
+                slots = np.concatenate([occurrences(*shingles(text)) % np.uint64(SLOTS) for text in batch["text"]])
+                total += np.bincount(slots.astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    found = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(text: str | None, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """Of the shingles that any similar text must share one of, those that occur elsewhere too."""
+    own = occurrences(*shingles(text))
+    seen = counts[(own % np.uint64(SLOTS)).astype(np.int64)]
+    first = np.lexsort((own, seen))[: len(own) - int(np.ceil(threshold * len(own) - 1e-6)) + 1]
+    return own[first[seen[first] > 1]].view(np.int64)
+
+
+def rare_groups(opened: DataFrame, texts: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """``shingle``, ``node``, ``class`` and ``main`` (the largest class there) of texts that share a
+    rare shingle with a text of another class.
+
+    ``opened``: ``node``, ``class`` and ``kin``, the size of the class; ``texts``: ``node`` and ``text``.
+    """
+    counts = opened.sparkSession.sparkContext.broadcast(shingle_counts(texts.join(opened, "node", "left_semi")))
+
+    @F.pandas_udf("array<long>")
+    def rarest(column: pd.Series) -> pd.Series:
+        return pd.Series([rarest_shingles(text, counts.value, threshold) for text in column], dtype=object)
+
+    held = texts.join(opened, "node").select("node", "class", "kin", F.explode(rarest("text")).alias("shingle"))
+    held = stored(held, f"{folder}/rare-shingles")
+    members = F.bit_xor(F.xxhash64("node")).alias("members")
+    spread = (F.min("class").alias("low"), F.max("class").alias("high"), F.max(F.struct("kin", "class")).alias("main"))
+    mixed = held.groupBy("shingle").agg(F.count("*").alias("size"), members, *spread).filter("low != high")
+    # Shingles held by the same texts make one group.
+    groups = mixed.groupBy("size", "members").agg(F.min(F.struct("shingle", "main.class")).alias("one")).select("one.shingle", F.col("one.class").alias("main"))
+    return held.drop("kin").join(stored(groups, f"{folder}/rare-groups"), "shingle")
+
+
+def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, folder: str, chunk: int = CHUNK) -> DataFrame:
     """Classes ``a`` and ``b`` of all similar texts that share a bucket but not a class.
 
     ``shared``: ``band``, ``node`` and ``class``; ``texts``: ``node`` and ``text``.
     """
-    chunks = F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
-    still_open = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), chunks).filter("low != high")
-    dealt = shared.join(still_open.select("band", "chunks"), "band").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    met = met.select("band", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
+    still_open = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    opened = stored(shared.join(stored(still_open.select("band"), f"{folder}/open-buckets"), "band").select("node", "class").distinct(), f"{folder}/open")
+    kin = stored(opened.groupBy("class").agg(F.count("*").alias("kin")), f"{folder}/kin")
+    grouped = stored(rare_groups(opened.join(kin, "class"), texts, threshold, folder), f"{folder}/rare-members")
+
+    # Texts of the largest class need not meet each other, so they have chunks of their own, after the others'.
+    is_main = F.col("class") == F.col("main")
+    sizes = grouped.groupBy("shingle").agg(F.count("*").alias("size"), F.ceil(F.count_if(~is_main) / chunk).cast("int").alias("others"), F.ceil(F.count_if(is_main) / chunk).cast("int").alias("mains"))
+    dealt = grouped.join(stored(sizes, f"{folder}/rare-sizes"), "shingle").withColumn("small", F.col("size") <= chunk)
+    drawn = F.xxhash64("node")
+    place = F.when(F.col("small"), 0).when(is_main, F.col("others") + F.pmod(drawn, "mains")).otherwise(F.pmod(drawn, "others")).cast("int")
+    last = F.when(F.col("small"), 0).when(is_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
+    met = dealt.withColumn("chunk", place).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    met = met.select("shingle", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
 
     def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         left, right = (np.flatnonzero(group["chunk"] == chunk) for chunk in key[1:])
@@ -196,7 +261,7 @@ def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float) ->
             links = np.unique(np.sort(np.stack([numbers[left[a]], numbers[right[b]]], 1), 1), axis=0)
         return pd.DataFrame({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    return met.join(texts, "node").groupBy("band", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
+    return met.join(texts, "node").groupBy("shingle", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -261,7 +326,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         # Only classes are linked further on, so each step's links are fewer.
         found = similar.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
         members = merged(members, stored(found, f"{folder}/links-{step}"), step)
-    rest = open_bucket_links(shared.select("band", "node").join(members.select("node", "class"), "node"), texts, threshold)
+    rest = open_bucket_links(shared.select("band", "node").join(members.select("node", "class"), "node"), texts, threshold, folder)
     members = merged(members, stored(rest, f"{folder}/links-rest"), "rest")
     classes = members.select("node", "class")
 

@@ -44,6 +44,33 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert found == dict(enumerate(classes)) and len(set(classes)) < len(rows) - 10
 
 
+def test_links_of_open_buckets_match_all_pairs_in_any_chunks(spark):
+    base = prose(5, 120)
+    texts = [changed(base, 0.004 * (i % 12), i) for i in range(60)]
+    # Two thirds are one class already, as if linked before; the others stand alone.
+    classes = [b"main" if i % 3 else b"%04d" % i for i in range(60)]
+    expected = {
+        tuple(sorted((classes[a], classes[b])))
+        for a, b in itertools.combinations(range(60), 2)
+        if classes[a] != classes[b] and near_dedup.similarity(texts[a], texts[b]) >= 0.8
+    }
+    nodes = [bytes([i]) for i in range(60)]
+    shared = spark.createDataFrame([(1, *row) for row in zip(nodes, classes)], "band long, node binary, class binary")
+    held = spark.createDataFrame(list(zip(nodes, texts)), "node binary, text string")
+    for chunk in (7, 100):
+        links = near_dedup.open_bucket_links(shared, held, 0.8, work_dir(spark, "links"), chunk)
+        assert {tuple(sorted((bytes(r.a), bytes(r.b)))) for r in links.collect()} == expected
+    assert 0 < len(expected) < 20 * 40
+
+
+def test_texts_with_only_a_notice_in_common_never_meet(spark):
+    notice = prose(98, 90)
+    rows = [(bytes([i]), b"class %03d" % i, 1, f"{notice} {prose(1000 + i, 60)}") for i in range(200)]
+    table = spark.createDataFrame(rows, "node binary, class binary, kin long, text string")
+    met = near_dedup.rare_groups(table.drop("text"), table.select("node", "text"), 0.8, work_dir(spark, "groups"))
+    assert met.count() < 20  # all 200 texts would meet by the notice
+
+
 def test_hit_words_match_every_window(spark):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     items = [("a", prose(1, 30)), ("b", "Só três palavras"), ("c", prose(3, 13)), ("d", None), ("e", "..."), ("a", prose(4, 20))]
