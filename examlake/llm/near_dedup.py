@@ -22,7 +22,8 @@ Steps:
    rare shingle. Two similar texts share one of their rarest, for the rest is too small
    for the threshold; so none of these pairs is missed, and texts that have only a common
    notice in common never meet. Large groups are cut into chunks, and each two chunks
-   meet in a group of their own.
+   meet in a group of their own. Signatures meet first; only texts whose signature is not
+   clearly apart from all others are moved.
 5. Linked texts form classes, named by their smallest member.
 
 Texts with fewer than five words are one shingle. Texts without words are equal
@@ -228,10 +229,40 @@ def rare_groups(opened: DataFrame, texts: DataFrame, threshold: float, folder: s
     return held.drop("kin").join(stored(groups, f"{folder}/rare-groups"), "shingle")
 
 
-def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, folder: str, chunk: int = CHUNK) -> DataFrame:
+def with_likely_partner(met: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose signature is not clearly apart from one of another class in the other chunk.
+
+    Chunks bound the size of a group, so its sketches are gathered in one row.
+    """
+
+    @F.pandas_udf("array<int>")
+    def likely(ones: pd.Series, twos: pd.Series, groups: pd.Series) -> pd.Series:
+        found = []
+        for one, two, group in zip(ones, twos, groups):
+            chunks = np.array([row["chunk"] for row in group])
+            classes = np.unique([row["class"].hex() for row in group], return_inverse=True)[1]
+            sketches = np.stack([np.frombuffer(row["sketch"], "<u2") for row in group])
+            left, right = np.flatnonzero(chunks == one), np.flatnonzero(chunks == two)
+            partner = np.zeros(len(group), bool)
+            for at in left:
+                others = right[classes[right] != classes[at]]
+                near = others[(sketches[others] == sketches[at]).mean(1) >= CLEARLY_APART]
+                partner[near] = True
+                partner[at] |= len(near) > 0
+            found.append(np.flatnonzero(partner).astype(np.int32))
+        return pd.Series(found, dtype=object)
+
+    key = ["shingle", "one", "two"]
+    groups = met.groupBy(*key).agg(F.collect_list(F.struct("chunk", "class", "sketch", "node")).alias("rows")).filter(F.size("rows") > 1)
+    chosen = groups.select(*key, "rows", F.explode(likely("one", "two", "rows")).alias("at"))
+    return chosen.select(*key, F.col("rows")[F.col("at")].alias("row")).select(*key, "row.chunk", "row.node", "row.class")
+
+
+def open_bucket_links(shared: DataFrame, sketched: DataFrame, texts: DataFrame, threshold: float, folder: str, chunk: int = CHUNK) -> DataFrame:
     """Classes ``a`` and ``b`` of all similar texts that share a bucket but not a class.
 
-    ``shared``: ``band``, ``node`` and ``class``; ``texts``: ``node`` and ``text``.
+    ``shared``: ``band``, ``node`` and ``class``; ``sketched``: ``node`` and ``sketch``;
+    ``texts``: ``node`` and ``text``.
     """
     still_open = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
     opened = stored(shared.join(stored(still_open.select("band"), f"{folder}/open-buckets"), "band").select("node", "class").distinct(), f"{folder}/open")
@@ -247,6 +278,7 @@ def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, fol
     last = F.when(F.col("small"), 0).when(is_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
     met = dealt.withColumn("chunk", place).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     met = met.select("shingle", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
+    likely = stored(with_likely_partner(met.join(sketched, "node")), f"{folder}/likely")
 
     def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         left, right = (np.flatnonzero(group["chunk"] == chunk) for chunk in key[1:])
@@ -261,7 +293,7 @@ def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, fol
             links = np.unique(np.sort(np.stack([numbers[left[a]], numbers[right[b]]], 1), 1), axis=0)
         return pd.DataFrame({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    return met.join(texts, "node").groupBy("shingle", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
+    return likely.join(texts, "node").groupBy("shingle", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -326,7 +358,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         # Only classes are linked further on, so each step's links are fewer.
         found = similar.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
         members = merged(members, stored(found, f"{folder}/links-{step}"), step)
-    rest = open_bucket_links(shared.select("band", "node").join(members.select("node", "class"), "node"), texts, threshold, folder)
+    rest = open_bucket_links(shared.select("band", "node").join(members.select("node", "class"), "node"), partners.select("node", "sketch"), texts, threshold, folder)
     members = merged(members, stored(rest, f"{folder}/links-rest"), "rest")
     classes = members.select("node", "class")
 

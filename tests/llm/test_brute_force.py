@@ -57,8 +57,10 @@ def test_links_of_open_buckets_match_all_pairs_in_any_chunks(spark):
     nodes = [bytes([i]) for i in range(60)]
     shared = spark.createDataFrame([(1, *row) for row in zip(nodes, classes)], "band long, node binary, class binary")
     held = spark.createDataFrame(list(zip(nodes, texts)), "node binary, text string")
+    sketched = near_dedup.sketches(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    sketched = spark.createDataFrame([(nodes[r.doc_id], r.sketch) for r in sketched], "node binary, sketch binary")
     for chunk in (7, 100):
-        links = near_dedup.open_bucket_links(shared, held, 0.8, work_dir(spark, "links"), chunk)
+        links = near_dedup.open_bucket_links(shared, sketched, held, 0.8, work_dir(spark, "links"), chunk)
         assert {tuple(sorted((bytes(r.a), bytes(r.b)))) for r in links.collect()} == expected
     assert 0 < len(expected) < 20 * 40
 
