@@ -21,8 +21,9 @@ Steps:
 4. Texts of buckets that still hold several classes are compared where they share a
    rare shingle. Two similar texts share one of their rarest, for the rest is too small
    for the threshold; so none of these pairs is missed, and texts that have only a common
-   notice in common never meet. Large groups are cut into chunks, and each two chunks
-   meet in a group of their own.
+   notice in common never meet. Texts with many rare shingles in common would meet once for
+   each, so shingles whose holders overlap share one group. Large groups are cut into
+   chunks, and each two chunks meet in a group of their own.
 5. Linked texts form classes, named by their smallest member.
 
 Texts with fewer than five words are one shingle. Texts without words are equal
@@ -207,9 +208,13 @@ def rarest_shingles(text: str | None, counts: np.ndarray, threshold: float) -> n
 
 
 def rare_groups(opened: DataFrame, texts: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """``shingle``, ``node``, ``class`` and ``main`` (the largest class there) of texts that share a
+    """``team``, ``node``, ``class`` and ``main`` (the largest class there) of texts that share a
     rare shingle with a text of another class.
 
+    The holders of a shingle join the team of their smallest hash. Two shingles have that in
+    common as often as their holders overlap, so texts that share much meet once, and
+    others stay in teams of their own.
+
     ``opened``: ``node``, ``class`` and ``kin``, the size of the class; ``texts``: ``node`` and ``text``.
     """
     counts = opened.sparkSession.sparkContext.broadcast(shingle_counts(texts.join(opened, "node", "left_semi")))
@@ -220,12 +225,12 @@ def rare_groups(opened: DataFrame, texts: DataFrame, threshold: float, folder: s
 
     held = texts.join(opened, "node").select("node", "class", "kin", F.explode(rarest("text")).alias("shingle"))
     held = stored(held, f"{folder}/rare-shingles")
-    members = F.bit_xor(F.xxhash64("node")).alias("members")
-    spread = (F.min("class").alias("low"), F.max("class").alias("high"), F.max(F.struct("kin", "class")).alias("main"))
-    mixed = held.groupBy("shingle").agg(F.count("*").alias("size"), members, *spread).filter("low != high")
-    # Shingles held by the same texts make one group.
-    groups = mixed.groupBy("size", "members").agg(F.min(F.struct("shingle", "main.class")).alias("one")).select("one.shingle", F.col("one.class").alias("main"))
-    return held.drop("kin").join(stored(groups, f"{folder}/rare-groups"), "shingle")
+    spread = (F.min("class").alias("low"), F.max("class").alias("high"))
+    teams = held.groupBy("shingle").agg(F.min(F.xxhash64("node")).alias("team"), *spread).filter("low != high")
+    joined = held.join(stored(teams.select("shingle", "team"), f"{folder}/rare-teams"), "shingle")
+    members = stored(joined.select("team", "node", "class", "kin").distinct(), f"{folder}/team-members")
+    mains = members.groupBy("team").agg(F.max(F.struct("kin", "class")).alias("main")).select("team", F.col("main.class").alias("main"))
+    return members.drop("kin").join(stored(mains, f"{folder}/team-mains"), "team")
 
 
 def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, folder: str, chunk: int = CHUNK) -> DataFrame:
@@ -236,17 +241,17 @@ def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, fol
     still_open = shared.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
     opened = stored(shared.join(stored(still_open.select("band"), f"{folder}/open-buckets"), "band").select("node", "class").distinct(), f"{folder}/open")
     kin = stored(opened.groupBy("class").agg(F.count("*").alias("kin")), f"{folder}/kin")
-    grouped = stored(rare_groups(opened.join(kin, "class"), texts, threshold, folder), f"{folder}/rare-members")
+    grouped = stored(rare_groups(opened.join(kin, "class"), texts, threshold, folder), f"{folder}/teams")
 
     # Texts of the largest class need not meet each other, so they have chunks of their own, after the others'.
     is_main = F.col("class") == F.col("main")
-    sizes = grouped.groupBy("shingle").agg(F.count("*").alias("size"), F.ceil(F.count_if(~is_main) / chunk).cast("int").alias("others"), F.ceil(F.count_if(is_main) / chunk).cast("int").alias("mains"))
-    dealt = grouped.join(stored(sizes, f"{folder}/rare-sizes"), "shingle").withColumn("small", F.col("size") <= chunk)
+    sizes = grouped.groupBy("team").agg(F.count("*").alias("size"), F.ceil(F.count_if(~is_main) / chunk).cast("int").alias("others"), F.ceil(F.count_if(is_main) / chunk).cast("int").alias("mains"))
+    dealt = grouped.join(stored(sizes, f"{folder}/team-sizes"), "team").withColumn("small", F.col("size") <= chunk)
     drawn = F.xxhash64("node")
     place = F.when(F.col("small"), 0).when(is_main, F.col("others") + F.pmod(drawn, "mains")).otherwise(F.pmod(drawn, "others")).cast("int")
     last = F.when(F.col("small"), 0).when(is_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
     met = dealt.withColumn("chunk", place).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    met = met.select("shingle", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
+    met = met.select("team", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "node", "class")
 
     def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         left, right = (np.flatnonzero(group["chunk"] == chunk) for chunk in key[1:])
@@ -261,7 +266,7 @@ def open_bucket_links(shared: DataFrame, texts: DataFrame, threshold: float, fol
             links = np.unique(np.sort(np.stack([numbers[left[a]], numbers[right[b]]], 1), 1), axis=0)
         return pd.DataFrame({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    return met.join(texts, "node").groupBy("shingle", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
+    return met.join(texts, "node").groupBy("team", "one", "two").applyInPandas(link, "a binary, b binary").distinct()
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:

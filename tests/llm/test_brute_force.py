@@ -71,6 +71,15 @@ def test_texts_with_only_a_notice_in_common_never_meet(spark):
     assert met.count() < 20  # all 200 texts would meet by the notice
 
 
+def test_texts_with_many_rare_shingles_in_common_meet_once(spark):
+    base = prose(97, 200)
+    rows = [(bytes([i]), b"class %03d" % i, 1, f"{base} {prose(2000 + i, 70)}") for i in range(40)]
+    table = spark.createDataFrame(rows, "node binary, class binary, kin long, text string")
+    met = near_dedup.rare_groups(table.drop("text"), table.select("node", "text"), 0.5, work_dir(spark, "groups"))
+    assert {bytes(r.node) for r in met.select("node").collect()} == {row[0] for row in rows}
+    assert met.count() == len(rows)
+
+
 def test_hit_words_match_every_window(spark):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     items = [("a", prose(1, 30)), ("b", "Só três palavras"), ("c", prose(3, 13)), ("d", None), ("e", "..."), ("a", prose(4, 20))]
