@@ -33,6 +33,7 @@ from ..functions.codes import (
 from ..functions.parsing import number_or_null, parse_double, parse_integral, parse_text, trimmed_text
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
+from ..operators.packing import pack_text, unpack_text
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
@@ -92,9 +93,13 @@ def essay_status_by_state(raw: DataFrame) -> DataFrame:
 
 
 def latest_entry_per_candidate(raw: DataFrame) -> DataFrame:
-    """Each registration's newest delivered row, all columns as delivered."""
-    latest = latest_per_key(raw, "NU_INSCRICAO", VERSION_ORDER, columns=RAW_COLUMNS)
-    return latest.select(*RAW_COLUMNS)
+    """Each registration's newest delivered row, all columns as delivered.
+
+    The texts are packed while rows are sorted and moved.
+    """
+    packed = raw.select("NU_INSCRICAO", *VERSION_ORDER, pack_text(RAW_TEXT_COLUMNS).alias("_line"))
+    latest = latest_per_key(packed, "NU_INSCRICAO", VERSION_ORDER)
+    return latest.select("NU_INSCRICAO", *unpack_text("_line", RAW_TEXT_COLUMNS), "file_id", "received_at")
 
 
 def earliest_entry_per_candidate(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from examlake.jobs import distributions, national_reports, state_reports
+from examlake.plans import audits
+
+from .rows import raw_frame, raw_row
 
 
 def _plan(df) -> str:
@@ -81,3 +84,14 @@ def test_delivered_csv_scan_prunes_extra_columns(spark, scratch):
     text = _formatted(curated)
     assert "TX_RESPOSTAS_CN" not in text.split("ReadSchema:")[1].split("\n")[0]
     assert curated.count() == 1
+
+
+def _aggregated(df) -> str:
+    """The lines of the plan that aggregate."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Aggregate(" in line)
+
+
+def test_newest_rows_are_sorted_and_moved_packed(spark):
+    found = _aggregated(audits.latest_entry_per_candidate(raw_frame(spark, [raw_row(1)])))
+    assert "max(struct(" in found and "NU_NOTA_MT" not in found
