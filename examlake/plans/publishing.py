@@ -342,7 +342,8 @@ def upsert_latest(spark: SparkSession, raw: DataFrame, path: str) -> None:
 
     Only the parts that hold a delivered registration are read, merged and
     replaced. The merged rows are checkpointed first, since a table cannot be read
-    while it is overwritten. A newer version always wins, so batches may come in any
+    while it is overwritten; where nothing is stored yet, the delivered versions are
+    written as they are. A newer version always wins, so batches may come in any
     order, and merging a batch again after a stop changes nothing.
     """
     delivered = _keyed_part("NU_INSCRICAO").alias(KEYED_PART)
@@ -351,8 +352,11 @@ def upsert_latest(spark: SparkSession, raw: DataFrame, path: str) -> None:
         return
     shared_dir(spark)
     stored = read_keyed(spark, path, include_deleted=True).where(F.col(KEYED_PART).isin(parts)).drop(KEYED_PART)
-    merged = latest_keyed(stored.unionByName(keyed_versions(raw))).withColumn(KEYED_PART, _keyed_part("inscricao"))
-    write_partitioned(merged.checkpoint().hint("rebalance", KEYED_PART), path, overwrite="dynamic", by=(KEYED_PART,))
+    merged = keyed_versions(raw)
+    if not stored.isEmpty():
+        merged = latest_keyed(stored.unionByName(merged)).checkpoint()
+    parted = merged.withColumn(KEYED_PART, _keyed_part("inscricao")).hint("rebalance", KEYED_PART)
+    write_partitioned(parted, path, overwrite="dynamic", by=(KEYED_PART,))
 
 
 def keyed_table(spark: SparkSession, path: str) -> DataFrame:

@@ -99,6 +99,14 @@ def test_upsert_keeps_latest_version_in_any_merge_order(spark, scratch):
         assert got == expected == [(1, 800.0), (3, 500.0)]
 
 
+def test_first_merge_writes_the_versions_as_they_are(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "keyed")
+    with monkeypatch.context() as patched:
+        patched.setattr(publishing, "latest_keyed", None)  # nothing is stored to merge with
+        publishing.upsert_latest(spark, raw_frame(spark, [raw_row(1), raw_row(1, hours=1, NU_NOTA_MT="900.0")]), path)
+    assert [r.nota_matematica for r in publishing.keyed_table(spark, path).collect()] == [900.0]
+
+
 def test_merge_replaces_only_parts_it_touches(spark, scratch):
     path = os.path.join(scratch, "keyed")
     publishing.upsert_latest(spark, raw_frame(spark, [raw_row(n) for n in range(500)]), path)
