@@ -155,6 +155,16 @@ def high_score_classifier(
 
 # --- clustering -----------------------------------------------------------------
 
+# Training keeps the rows in memory and reads a task's whole share in every iteration.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in enough partitions that each has about ``rows_per_task`` at most; unchanged if they are already."""
+    needed = -(-rows.count() // rows_per_task)
+    return rows.repartition(needed) if rows.rdd.getNumPartitions() < needed else rows
+
+
 PROFILE_CENTER_NAMES = ("centro_cn", "centro_ch", "centro_lc", "centro_mt", "centro_redacao")
 
 
@@ -168,8 +178,9 @@ def kmeans_score_profiles(
     the profile and its share of the profile.
     """
     rows = published.select("uf", *CURATED_SCORES)
-    features = VectorAssembler(inputCols=list(CURATED_SCORES), outputCol="features").transform(rows)
-    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    assembler = VectorAssembler(inputCols=list(CURATED_SCORES), outputCol="features")
+    features, training = assembler.transform(rows), assembler.transform(spread_rows(rows.select(*CURATED_SCORES)))
+    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(training)
     path = model_path or work_dir(published.sparkSession, "score_profiles")
     model = _saved(fitted, KMeansModel, path)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from examlake.jobs import models, national_reports, state_reports
+from examlake.plans.models import spread_rows
 
 from .compare import duckdb_result
 
@@ -93,3 +94,10 @@ def test_models_run_after_an_observed_write(spark, small_dir, scratch):
     metrics = {r.metric for r in models.high_score_classifier(spark, small_dir).collect()}
     assert metrics == {"rows_train", "rows_test", "accuracy", "majority_baseline", "auc"}
     assert models.kmeans_score_profiles(spark, small_dir, k=3).count() > 0
+
+
+def test_training_rows_are_spread(spark):
+    rows = spark.range(1000, numPartitions=2)
+    spread = spread_rows(rows, rows_per_task=100)
+    assert spread.rdd.getNumPartitions() == 10 and spread.distinct().count() == 1000
+    assert spread_rows(rows, rows_per_task=500) is rows
