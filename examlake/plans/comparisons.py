@@ -195,10 +195,9 @@ def report_cards(candidates: DataFrame) -> DataFrame:
     ranks = running_counts(long, ["card", "area"], "score").select(
         "card", "area", "score", "_n", (100 * (F.col("_before") + F.col("_c")) / F.col("_n")).alias("pct")
     )
-    cards = long.join(ranks, ["card", "area", "score"]).groupBy("inscricao")
-    return cards.agg(
-        F.max("uf").alias("uf"),
-        F.max("media_geral").alias("media_geral"),
+    # Moved before they are aggregated: a row of one card is much smaller than a row with room for all.
+    ranked = long.join(ranks, ["card", "area", "score"]).select("inscricao", "uf", "media_geral", "card", "_n", "pct").repartition("inscricao")
+    return ranked.groupBy("inscricao", "uf", "media_geral").agg(
         F.max(F.when(F.col("card") == "pct_geral", F.col("_n"))).alias("candidatos_uf"),
         *[F.max(F.when(F.col("card") == name, F.col("pct"))).alias(name) for name in (*CARD_SCORES, "pct_geral_pais")],
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from examlake.jobs import distributions, national_reports, state_reports
-from examlake.plans import audits
+from examlake.plans import audits, comparisons
 
 from .rows import raw_frame, raw_row
 
@@ -95,3 +95,11 @@ def _aggregated(df) -> str:
 def test_newest_rows_are_sorted_and_moved_packed(spark):
     found = _aggregated(audits.latest_entry_per_candidate(raw_frame(spark, [raw_row(1)])))
     assert "max(struct(" in found and "NU_NOTA_MT" not in found
+
+
+def test_report_cards_move_before_they_are_put_together(spark):
+    columns = ", ".join(f"{score} double" for score in comparisons.CARD_SCORES.values())
+    candidates = spark.createDataFrame([(1, "SE", *[500.0] * len(comparisons.CARD_SCORES))], f"inscricao bigint, uf string, {columns}")
+    plan = _plan(comparisons.report_cards(candidates)).splitlines()
+    moved = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(inscricao" in line)
+    assert not any("Aggregate(key=[inscricao" in line for line in plan[moved:])
