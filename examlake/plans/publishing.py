@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
-from ..session import shared_dir
+from ..session import compiled_stages, shared_dir
 from ..sources.delivery import require_columns, typed_entries
 from .audits import latest_entry_per_candidate, quarantined_rows
 from .curation import (
@@ -129,12 +129,13 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", overwri
     new rows disappear); ``'dynamic'`` replaces only the partitions the new
     rows touch.
     """
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    with compiled_stages(df.sparkSession):
+        (
+            df.write.mode(mode)
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(*by)
+            .parquet(path)
+        )
 
 
 RUNS_DDL = "published_at timestamp, table string, rows_read bigint, rows_present bigint, rows_complete bigint"
@@ -202,14 +203,16 @@ def refresh_state_partitions(spark: SparkSession, new_rows: DataFrame, path: str
 # --- incremental publishing ----------------------------------------------------
 
 LEDGER = "_committed_files"
-INCREMENTAL_DDL = "file_id bigint, " + CURATED_DDL
+# A row's own delivery file; its folder is named after the first file of the batch.
+OWN_FILE = "arquivo"
+INCREMENTAL_DDL = f"file_id bigint, {OWN_FILE} bigint, {CURATED_DDL}"
 
 
 def _ledger_path(path: str) -> str:
     return f"{path.rstrip('/')}/{LEDGER}"
 
 
-LEDGER_DDL = "file_id bigint, committed_at timestamp"
+LEDGER_DDL = "file_id bigint, committed_at timestamp, folder bigint"
 
 
 def committed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -241,10 +244,13 @@ def incremental_publish(
     A batch takes files until it has ``rows_per_batch`` rows or ``files_per_batch``
     files, so small files share a scan and a stop repeats a bounded amount of work.
     Each batch of files is curated and written with dynamic partition
-    overwrite into ``uf=<state>/file_id=<file>`` folders, then its file ids
-    are appended to a ledger. A restart skips files in the ledger; a file
-    whose rows were partly written before a stop is not in the ledger, so it
-    is redone and its folders are replaced rather than appended to. Returns
+    overwrite into ``uf=<state>/file_id=<first file of the batch>`` folders, so
+    their number grows with the batches, not with the files. Then its file ids
+    are appended to a ledger, with the folder that holds them. A restart skips
+    files in the ledger; files whose rows were partly written before a stop are
+    not in the ledger, so they are redone. That replaces the folders they were in,
+    or, where the files now fall into another batch, leaves the old rows in a folder
+    that the ledger does not name for them: see :func:`read_incremental`. Returns
     the number of batches written in this run.
     """
     order = delivery_order(raw, manifest).cache()
@@ -263,12 +269,15 @@ def incremental_publish(
             # The batch's ids are a short literal list, pushed into the scan so
             # that row groups of other files are skipped by their statistics.
             rows = raw.where(F.col("file_id").isin(*batch))
-            curated = curate_entries(rows, keep=("file_id",))
+            curated = curate_entries(rows, keep=("file_id",)).withColumnRenamed("file_id", OWN_FILE)
+            folder = F.lit(batch[0]).cast("bigint")
             ids = spark.createDataFrame([(i,) for i in batch], "file_id bigint")
             write_partitioned(
-                rebalance_by_state(curated), path, mode="overwrite", overwrite="dynamic", by=(PARTITION_COLUMN, "file_id")
+                rebalance_by_state(curated.withColumn("file_id", folder)),
+                path, mode="overwrite", overwrite="dynamic", by=(PARTITION_COLUMN, "file_id"),
             )
-            ids.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(_ledger_path(path))
+            committed = ids.select("file_id", F.current_timestamp().alias("committed_at"), folder.alias("folder"))
+            committed.coalesce(1).write.mode("append").parquet(_ledger_path(path))
             batches += 1
     finally:
         order.unpersist()
@@ -276,8 +285,16 @@ def incremental_publish(
 
 
 def read_incremental(spark: SparkSession, path: str) -> DataFrame:
-    """Rows published incrementally at ``path``: ``file_id`` then the curated columns."""
-    return spark.read.schema(INCREMENTAL_DDL).parquet(path).select("file_id", *CURATED_COLUMNS)
+    """Rows published incrementally at ``path``: ``file_id`` then the curated columns.
+
+    Only rows in the folder that the ledger names for their file count, so nothing that
+    a stopped run left behind is read. Stores with one folder per file are read as well.
+    """
+    rows = spark.read.schema(INCREMENTAL_DDL).parquet(path).withColumnRenamed("file_id", "folder")
+    ledger = read_if_any(spark, _ledger_path(path), LEDGER_DDL)
+    committed = ledger.select("file_id", F.coalesce("folder", "file_id").alias("folder"))
+    own = rows.withColumn("file_id", F.coalesce(OWN_FILE, "folder"))
+    return own.join(committed, ["file_id", "folder"], "left_semi").select("file_id", *CURATED_COLUMNS)
 
 
 # --- registration-keyed table of latest versions ------------------------------

@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method with more bytecode than this but interprets it for every
+# row. Spark then runs a stage operator by operator instead, in methods of their own.
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+COMPILED_METHOD = "8000"
+
 # Settings every job of the library relies on. Adaptive execution re-plans
 # shuffles at run time (coalescing small partitions, splitting skewed ones);
 # timestamps are read and written in UTC; checkpoint files are removed once
@@ -21,6 +27,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    METHOD_LIMIT: COMPILED_METHOD,
 }
 
 
@@ -47,6 +54,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def compiled_stages(spark: SparkSession):
+    """What runs inside keeps its generated methods small enough to be compiled; the session's own limit comes back afterwards."""
+    before = spark.conf.get(METHOD_LIMIT)
+    spark.conf.set(METHOD_LIMIT, min(before, COMPILED_METHOD, key=int))
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

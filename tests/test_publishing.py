@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from examlake.plans import publishing
 from examlake.plans.curation import curate_entries
+from examlake.session import COMPILED_METHOD, METHOD_LIMIT
 from examlake.sources.published import read_published
 
 from .rows import raw_frame, raw_row
@@ -140,6 +142,29 @@ def test_batches_of_files_are_sized_by_rows(spark, scratch):
     assert publishing.read_incremental(spark, path).count() == 60
 
 
+def test_files_of_a_batch_share_a_folder_per_state(spark, scratch):
+    raw = raw_frame(spark, [raw_row(i, file_id=i // 10, hours=i // 10, SG_UF_PROVA="SE" if i % 2 else "SP") for i in range(10, 70)])
+    manifest = spark.createDataFrame([], "file_id bigint, received_at timestamp")
+    path = os.path.join(scratch, "inc")
+    # A run that took other files together was stopped: its folder of file 2 stays, and is not read.
+    stopped = curate_entries(raw.where("file_id IN (2, 3)"), keep=("file_id",)).withColumnRenamed("file_id", publishing.OWN_FILE)
+    publishing.write_partitioned(stopped.withColumn("file_id", F.lit(2)), path, by=("uf", "file_id"))
+    assert publishing.incremental_publish(spark, raw, manifest, path, files_per_batch=3) == 2
+    for state in ("uf=SE", "uf=SP"):
+        assert sorted(os.listdir(os.path.join(path, state))) == ["file_id=1", "file_id=2", "file_id=4"]
+    expected = curate_entries(raw, keep=("file_id",))
+    assert sorted(map(tuple, publishing.read_incremental(spark, path).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_writes_run_in_methods_that_get_compiled(spark, scratch, monkeypatch):
+    before, seen = spark.conf.get(METHOD_LIMIT), []
+    given = curate_entries(raw_frame(spark, [raw_row(1)]))
+    partition_by = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *by: seen.append(spark.conf.get(METHOD_LIMIT)) or partition_by(self, *by))
+    publishing.write_partitioned(given, os.path.join(scratch, "store"))
+    assert seen == [COMPILED_METHOD] and spark.conf.get(METHOD_LIMIT) == before
+
+
 def test_publish_writes_quarantine_apart(spark, scratch):
     states = spark.createDataFrame([("SE", "Nordeste")], "uf string, regiao string")
     raw = raw_frame(spark, [raw_row(1), raw_row(2, SG_UF_PROVA="ZZ"), raw_row(3, NU_NOTA_CN="abc", TP_PRESENCA_CN="0")])
