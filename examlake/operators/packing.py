@@ -38,12 +38,12 @@ def packed_fields(packed: str) -> Column:
 
 def unpack_text(packed: str, columns) -> list[Column]:
     """The ``columns`` that :func:`pack_text` packed into the column ``packed``."""
-    fields = packed_fields(packed)
 
-    def plain(i: int) -> Column:
-        text = F.substring(fields[i], 2, 2**31 - 1)
+    def plain(field: Column) -> Column:
+        text = F.substring(field, 2, 2**31 - 1)
         for plain, written in reversed(ESCAPED.items()):
             text = F.replace(text, F.lit(written), F.lit(plain))
-        return F.when(fields[i] != "", text)
+        return F.when(field != "", text)
 
-    return [plain(i).alias(c) for i, c in enumerate(columns)]
+    fields = F.transform(packed_fields(packed), plain)
+    return [fields[i].alias(c) for i, c in enumerate(columns)]

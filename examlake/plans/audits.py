@@ -33,7 +33,7 @@ from ..functions.codes import (
 from ..functions.parsing import number_or_null, parse_double, parse_integral, parse_text, trimmed_text
 from ..functions.decoding import decode_income, decode_internet, decode_school, label_ordinal
 from ..operators.grouping import count_if
-from ..operators.packing import pack_text, unpack_text
+from ..operators.packing import pack_text, packed_fields, unpack_text
 from ..operators.ranking import top_k
 from ..operators.versions import earliest_per_key, latest_per_key
 from ..sources.delivery import typed_entries
@@ -113,23 +113,27 @@ def candidate_version_history(raw: DataFrame) -> DataFrame:
 
     Rows go by reception time, then file. A version starts where any delivered field
     differs from the row before; repeated lines and unchanged re-deliveries start none.
-    Repeated lines are reduced within the scan's tasks, before any row moves.
+    Rows move once, with their texts packed, straight from the scan: sorting them there
+    would take memory for a whole split of the input.
     """
-    fields = F.struct(*RAW_TEXT_COLUMNS)
-    lines = raw.groupBy("NU_INSCRICAO", "received_at", "file_id").agg(F.min(fields).alias("line"))
-    order = Window.partitionBy("NU_INSCRICAO").orderBy("received_at", "file_id")
-    seen = lines.withColumns({"before": F.lag("line").over(order), "first": F.row_number().over(order) == 1})
-    differs = F.array(*[F.when(~F.col(f"line.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(RAW_TEXT_COLUMNS)])
-    changed = F.when(F.col("first"), F.array().cast("array<string>")).otherwise(F.array_compact(differs))
-    versions = seen.withColumn("changed_columns", changed).where(F.col("first") | (F.size("changed_columns") > 0))
+    packed = raw.select("NU_INSCRICAO", *VERSION_ORDER, pack_text(RAW_TEXT_COLUMNS).alias("line"))
+    lines = packed.repartition("NU_INSCRICAO").groupBy("NU_INSCRICAO", *VERSION_ORDER).agg(F.min("line").alias("line"))
+    order = Window.partitionBy("NU_INSCRICAO").orderBy(*VERSION_ORDER)
+    seen = lines.withColumn("before", F.lag("line").over(order))
+    versions = seen.where(F.col("before").isNull() | (F.col("line") != F.col("before"))).select(
+        "*", F.row_number().over(order).cast("bigint").alias("version"), F.lead("received_at").over(order).alias("valid_to")
+    )
+    now, before = packed_fields("line"), packed_fields("before")
+    places = sorted((c, i) for i, c in enumerate(RAW_TEXT_COLUMNS))
+    differs = F.array_compact(F.array(*[F.when(now[i] != before[i], F.lit(c)) for c, i in places]))
     return versions.select(
         "NU_INSCRICAO",
-        F.row_number().over(order).cast("bigint").alias("version"),
+        "version",
         F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(order).alias("valid_to"),
-        "changed_columns",
+        "valid_to",
+        F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(differs).alias("changed_columns"),
         "file_id",
-        "line.*",
+        *unpack_text("line", RAW_TEXT_COLUMNS),
     )
 
 

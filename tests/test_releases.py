@@ -101,6 +101,13 @@ def test_versions_do_not_depend_on_the_order_of_rows(spark):
         assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]
 
 
+def test_versions_are_not_sorted_before_they_move(spark):
+    """A sort in the scan's tasks would hold a whole split of the input in memory."""
+    history = audits.candidate_version_history(raw_frame(spark, [raw_row(1)]))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange") :]
+
+
 def test_gaps_between_like_candidates_ignore_what_they_share(spark, small_dir):
     published = spark.read.parquet(f"{small_dir}/exam_published.parquet")
     lifted = published.withColumn("media_geral", F.col("media_geral") + F.when(F.col("faixa_renda_ordem") > 5, 100).otherwise(0))
