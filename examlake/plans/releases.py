@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, NULL_TOKENS, PRESENCE_COLUMNS, PRESENT, SCORE_COLUMNS
 from ..functions.parsing import WHITE_SPACE, number_or_null, trimmed_text
-from ..session import shared_dir
+from ..session import compiled_stages, shared_dir
 from .audits import NUMERIC_FIELDS, file_layout_check
 from .comparisons import IDENTIFYING_COLUMNS
 from .curation import curate_entries
@@ -99,8 +99,11 @@ def publish_exam_year(spark: SparkSession, raw: DataFrame, path: str, year: int,
     """
     shared_dir(spark)
     ano = F.col("ano")
-    latest = keyed_versions(raw).where(~F.col("deleted") & (ano.isNull() | ano.isin(year, year % 100)))
-    rows = latest.select(*[c for c in CURATED_COLUMNS if c != "ano"]).checkpoint()
+    # Stored before they are filtered: a filter would repeat the parsing of every field it looks at.
+    with compiled_stages(spark):
+        latest = keyed_versions(raw).select("deleted", *CURATED_COLUMNS).checkpoint()
+    of_year = latest.where(~F.col("deleted") & (ano.isNull() | ano.isin(year, year % 100)))
+    rows = of_year.select(*[c for c in CURATED_COLUMNS if c != "ano"])
     if rows.isEmpty():
         return
     write_partitioned(rebalance_by_state(rows), f"{path.rstrip('/')}/ano={year}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from examlake.functions.codes import CURATED_COLUMNS, CURATED_DDL, SOURCE_COLUMN_NAMES
 from examlake.plans import audits, comparisons, publishing, releases
 from examlake.plans.curation import curate_entries
+from examlake.session import COMPILED_METHOD, METHOD_LIMIT
 
 from .rows import BASE_TIME, raw_frame, raw_row
 
@@ -62,6 +63,14 @@ def test_one_year_is_replaced_in_every_state(spark, scratch):
     assert files == {folder: names for folder, _, names in os.walk(path) if "2023" not in folder and folder != path}
 
 
+def test_a_year_is_parsed_in_methods_that_get_compiled(spark, scratch, monkeypatch):
+    raw, seen = raw_frame(spark, [raw_row(1)]), []
+    checkpoint = type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda self, *given: seen.append(spark.conf.get(METHOD_LIMIT)) or checkpoint(self, *given))
+    releases.publish_exam_year(spark, raw, os.path.join(scratch, "years"), 2023)
+    assert seen == [COMPILED_METHOD]
+
+
 def test_places_are_repaired(spark):
     places = spark.createDataFrame(
         [(10, "São João", "SE"), (11, "São João", "SP"), (12, "Única", "SP"), (13, "Dois", "SE"), (14, "DOIS", "SE")], "co_municipio bigint, nome string, uf string"
