@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import CURATED_COLUMNS, CURATED_DDL, NULL_TOKENS, PRESENCE_COLUMNS, PRESENT, SCORE_COLUMNS
 from ..functions.parsing import WHITE_SPACE, number_or_null, trimmed_text
-from ..session import compiled_stages, shared_dir
+from ..session import compiled_stages, shared_dir, stored
 from .audits import NUMERIC_FIELDS, file_layout_check
 from .comparisons import IDENTIFYING_COLUMNS
 from .curation import curate_entries
@@ -73,10 +73,10 @@ def publish_accepted_files(
 ) -> DataFrame:
     """Publish the rows of all files without a fault; returns what was decided on each file.
 
-    Without any accepted file the table at ``path`` stays as it was.
+    Without any accepted file the table at ``path`` stays as it was. The verdicts, one row
+    per file, are stored first: the raw rows then need not move to meet them.
     """
-    shared_dir(spark)
-    verdicts = file_verdicts(raw, manifest).checkpoint()
+    verdicts = stored(file_verdicts(raw, manifest), "file_verdicts")
     accepted = verdicts.where("accepted").select("file_id")
     if not accepted.isEmpty():
         publish_exam_table(spark, raw.join(accepted, "file_id", "left_semi"), path, database, table)

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The JVM never compiles a method with more bytecode than this but interprets it for every
 # row. Spark then runs a stage operator by operator instead, in methods of their own.
@@ -98,6 +98,17 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written to a new folder under the shared folder and read back.
+
+    Spark then knows their real size, and a join sends them to every task only while
+    they are below its own broadcast limit.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str | None:
     """The local file-system path of a ``file:`` URI or plain path, else None."""
     if uri.startswith("file:"):

@@ -45,6 +45,22 @@ def test_only_sound_files_are_published(spark, scratch):
     assert publishing.read_registered(spark, "test_db.sound").collect() == table
 
 
+def test_rows_of_sound_files_are_picked_where_they_are_read(spark, scratch, monkeypatch):
+    limit, picked = "spark.sql.autoBroadcastJoinThreshold", []
+    publish = releases.publish_exam_table
+    monkeypatch.setattr(releases, "publish_exam_table", lambda spark, raw, *given: picked.append(raw) or publish(spark, raw, *given))
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "64k")
+    try:
+        raw, manifest = raw_frame(spark, [raw_row(1), raw_row(2, file_id=2)]), manifest_of(spark, (1, 1, "latin1", HEADER), (2, 5, "latin1", HEADER))
+        releases.publish_accepted_files(spark, raw, manifest, os.path.join(scratch, "store"), "test_db", "picked")
+        plan = picked[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert publishing.read_registered(spark, "test_db.picked").count() == 1
+
+
 def test_one_year_is_replaced_in_every_state(spark, scratch):
     path = os.path.join(scratch, "years")
     old = curate_entries(raw_frame(spark, [raw_row(i, SG_UF_PROVA=uf, NU_ANO=ano) for i, (uf, ano) in enumerate([("SE", "2022"), ("SP", "2023"), (None, "2023"), ("SE", None)])]))
